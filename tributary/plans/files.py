@@ -292,3 +292,8 @@ SELECT "partition", "offset", username, ws, we,
   count(*) OVER (PARTITION BY username, ws ORDER BY "offset", "partition" ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS filecounts
 FROM hc
 """
+
+FILE_TUMBLING_STREAM_SQL = _FILE_EVENTS_SQL + """
+SELECT username, (ms // 600000) * 600000 AS ws, (ms // 600000) * 600000 + 600000 AS we, count(*) AS filecounts
+FROM st WHERE (ms // 600000) * 600000 + 600000 + 86400000 > stream_ms GROUP BY ALL
+"""
