@@ -6,30 +6,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import json_values as J
-from .instants import parse_iso_instant_z
+from .instants import ISO_INSTANT_Z, floor_millis
 
-# Reasons a transfer cannot be folded, in the order they are tested.
+# Reasons a transfer cannot be folded, in the order they are tested; code 0 is accepted.
 REJECT_REASONS = ("null_value", "bad_json", "missing_amount", "bad_time")
 
 
-def with_transfer_fields(records: DataFrame, value: str = "value") -> DataFrame:
-    """Add name, amount, time and reject reason (null when accepted) to records."""
-    v = J.parse(F.col(value))
-    amount_f = J.field(v, "amount")
-    time_text = J.text_or_null(J.field(v, "time"))
-    ts = parse_iso_instant_z(time_text)
-    reason = (
-        F.when(F.col(value).isNull(), F.lit("null_value"))
-        .when(~J.is_object(v), F.lit("bad_json"))
-        .when(amount_f.isNull(), F.lit("missing_amount"))
-        .when(ts.isNull(), F.lit("bad_time"))
-    )
-    return records.withColumns({
+def reason_text(code: Column) -> Column:
+    """Reject reason for a code (null for 0, accepted)."""
+    return F.get(F.array(*[F.lit(r) for r in REJECT_REASONS]), code - 1)
+
+
+def transfer_facts(records: DataFrame, value: str = "value") -> DataFrame:
+    """Add name, amount, time (microseconds), time_ms and a reject code (0 when accepted).
+
+    Each value is parsed once into a VARIANT column and its fields are read
+    from that column; later steps filter on the aggregated code, so the
+    parse is never copied into a pushed-down filter.
+    """
+    parsed = records.withColumn("_v", J.parse(F.col(value)))
+    v = F.col("_v")
+    fields = parsed.withColumns({
+        "_amount": J.field(v, "amount"),
+        "_time_text": J.text_or_null(J.field(v, "time")),
+        "_is_object": J.is_object(v),
         "name": J.text_or_null(J.field(v, "name")),
-        "amount": J.lenient_int(amount_f),
-        "time": ts,
-        "reason": reason,
     })
+    timed = fields.withColumn(
+        "_base", F.try_to_timestamp(F.concat(F.substring("_time_text", 1, 19), F.lit("+0000")),
+                                    F.lit("yyyy-MM-dd'T'HH:mm:ssZ")))
+    frac = F.regexp_extract(F.col("_time_text"), r"\.(\d{1,9})Z$", 1)
+    micros = F.substring(F.rpad(frac, 6, "0"), 1, 6).cast("long")
+    time_ok = F.col("_time_text").rlike(ISO_INSTANT_Z) & F.col("_base").isNotNull()
+    out = timed.withColumns({
+        "time": F.when(time_ok, F.timestamp_micros(F.unix_micros("_base") + micros)),
+        "amount": J.lenient_int(F.col("_amount")),
+        "code": (F.when(F.col(value).isNull(), F.lit(1))
+                 .when(~F.col("_is_object"), F.lit(2))
+                 .when(F.col("_amount").isNull(), F.lit(3))
+                 .when(~F.coalesce(time_ok, F.lit(False)), F.lit(4))
+                 .otherwise(F.lit(0))),
+    })
+    out = out.withColumn("time_ms", floor_millis(F.col("time")))
+    return out.drop("_v", "_amount", "_time_text", "_is_object", "_base")
 
 
 def transfer_json(name: Column, amount: Column, time_text: Column) -> Column:

@@ -11,11 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.instants import floor_millis, instant_text_micros, instant_text_millis
-from ..functions.transfers import balance_json, transfer_json, with_transfer_fields
+from ..functions.instants import instant_text_micros, instant_text_millis
+from ..functions.transfers import balance_json, reason_text, transfer_facts, transfer_json
 from ..operators.scan import Running, running
 from ..session import use_utc
-from ..sources.records import distinct_records, offset_chunk, read_topic
+from ..sources.records import offset_chunk, once_per_record, read_topic
 
 TOPIC = "fund_transfers"
 # Offsets per chunk when emitting every change; bounds one task's share of a hot account.
@@ -27,17 +27,16 @@ def read_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_topic(spark, base_dir, TOPIC, ["key", "value", "partition", "offset"])
 
 
-def parsed_transfers(records: DataFrame) -> DataFrame:
-    """One row per record with name, amount, time and reject reason."""
-    return with_transfer_fields(records)
-
-
 def accepted_transfers(records: DataFrame, keyed_only: bool = True) -> DataFrame:
-    """Accepted transfers, one per record: partition, offset, key, amount, time_ms."""
+    """Accepted transfers, one per record: partition, offset, key, amount, time_ms.
+
+    Copies of a record collapse in a hash aggregate on the record id (combined
+    map-side); the accept test reads the aggregated code, so it stays above
+    the aggregate and the value is parsed once per row.
+    """
     d = records.filter(F.col("key").isNotNull()) if keyed_only else records
-    p = parsed_transfers(d).filter(F.col("reason").isNull())
-    p = p.select("partition", "offset", "key", "amount", floor_millis(F.col("time")).alias("time_ms"))
-    return distinct_records(p)
+    once = once_per_record(transfer_facts(d), ["partition", "offset", "key"], ["code", "amount", "time_ms"])
+    return once.filter(F.col("code") == 0).drop("code")
 
 
 def _time_text(max_ms: Column) -> Column:
@@ -78,15 +77,16 @@ def balance_changes(accepted: DataFrame, chunk_offsets: int = CHANGE_CHUNK_OFFSE
 
 def transfer_rejects(records: DataFrame) -> DataFrame:
     """Keyed records the balance job cannot fold, value unchanged, with the first reason."""
-    d = records.filter(F.col("key").isNotNull())
-    p = parsed_transfers(d).filter(F.col("reason").isNotNull())
-    return distinct_records(p.select("partition", "offset", "key", "value", "reason"))
+    d = transfer_facts(records.filter(F.col("key").isNotNull()))
+    once = once_per_record(d, ["partition", "offset", "key", "value"], ["code"])
+    return once.filter(F.col("code") > 0).select("partition", "offset", "key", "value",
+                                                  reason_text(F.col("code")).alias("reason"))
 
 
 def typed_transfers(records: DataFrame) -> DataFrame:
     """Accepted transfers typed: partition, offset, key (nulls kept), name, amount, time."""
-    p = parsed_transfers(records).filter(F.col("reason").isNull())
-    return distinct_records(p.select("partition", "offset", "key", "name", "amount", "time"))
+    once = once_per_record(transfer_facts(records), ["partition", "offset", "key", "name"], ["code", "amount", "time"])
+    return once.filter(F.col("code") == 0).select("partition", "offset", "key", "name", "amount", "time")
 
 
 def transfer_messages(typed: DataFrame) -> DataFrame:

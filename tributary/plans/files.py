@@ -23,7 +23,7 @@ from ..functions.instants import parse_space_datetime
 from ..operators.scan import Running, running
 from ..operators.windows import accepted_by_grace, event_millis, hopping_windows, tumbling_start, with_stream_time
 from ..session import use_utc
-from ..sources.records import distinct_records, offset_chunk, read_topic
+from ..sources.records import offset_chunk, once_per_record, read_topic
 
 TOPIC = "file_events"
 TUMBLE_MS = 10 * 60 * 1000
@@ -41,22 +41,39 @@ def read_file_events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parse_file_events(records: DataFrame) -> DataFrame:
-    """Typed file events, one per record: key, username, filename, filecount, event_time."""
-    v = J.parse(F.col("value"))
-    event_time = parse_space_datetime(J.text_or_null(J.field_any_case(v, "ACCENTUATE")))
-    typed = records.filter(F.col("value").isNotNull()).select(
+    """Typed file events, one per record: key, username, filename, filecount, event_time.
+
+    The value is parsed once into a VARIANT and its entries listed once;
+    fields are found in that list regardless of case. Copies collapse in a
+    hash aggregate on the record id, and the kept-record tests read
+    aggregated columns, so no filter drags the parse into the scan.
+    ``has_username`` marks records with a username for the per-user jobs.
+    """
+    live = records.filter(F.col("value").isNotNull()).withColumn("_v", J.parse(F.col("value")))
+    entries = live.withColumns({
+        "_e": F.map_entries(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")),
+        "_obj": J.is_object(F.col("_v")),
+    })
+
+    def pick(name):
+        return F.get(F.filter(F.col("_e"), lambda e: F.lower(e["key"]) == F.lit(name.lower())), 0)["value"]
+
+    typed = entries.select(
         "partition", "offset", "key",
-        J.as_text(J.field_any_case(v, "USERNAME")).alias("username"),
-        J.as_text(J.field_any_case(v, "FILENAME")).alias("filename"),
-        J.integer_or_null(J.field_any_case(v, "FILECOUNT")).alias("filecount"),
-        F.when(J.is_object(v), event_time).alias("event_time"),
-    ).filter(F.col("event_time").isNotNull())
-    return distinct_records(typed)
+        J.as_text(pick("USERNAME")).alias("username"),
+        J.as_text(pick("FILENAME")).alias("filename"),
+        J.integer_or_null(pick("FILECOUNT")).alias("filecount"),
+        F.when(F.col("_obj"), parse_space_datetime(J.text_or_null(pick("ACCENTUATE")))).alias("event_time"),
+    )
+    typed = typed.withColumn("has_username", F.col("username").isNotNull())
+    once = once_per_record(typed, ["partition", "offset", "key", "username", "filename"],
+                           ["filecount", "event_time", "has_username"])
+    return once.filter(F.col("event_time").isNotNull())
 
 
 def user_events(typed: DataFrame) -> DataFrame:
     """Events with a username, with event time in epoch milliseconds."""
-    return typed.filter(F.col("username").isNotNull()).select(
+    return typed.filter(F.col("has_username")).select(
         "partition", "offset", "username", "event_time", event_millis(F.col("event_time")).alias("event_ms"))
 
 
@@ -142,7 +159,7 @@ def _key_events(spark, base_dir):
 
 def file_event_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     """The declared file activity stream, typed, with event time from text."""
-    return parse_file_events(read_file_events(spark, base_dir))
+    return parse_file_events(read_file_events(spark, base_dir)).drop("has_username")
 
 
 def file_tumbling_by_user(spark: SparkSession, base_dir: str) -> DataFrame:

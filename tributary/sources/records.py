@@ -41,11 +41,35 @@ def arrival_struct(*extra: str) -> Column:
 def distinct_records(df: DataFrame, id_cols=RECORD_ID) -> DataFrame:
     """One row per record: drop exact copies of a (partition, offset).
 
-    Copies are identical, so any per-row filter or projection may run before
-    this step; doing so shrinks what the de-duplication shuffles. The shuffle
-    is hashed on the record id, which spreads evenly whatever the key skew.
+    Copies are identical in every column, so any per-row projection of them
+    is identical too, and a plain ``distinct`` over a projection that keeps
+    the record id removes exactly the copies. That runs as a hash aggregate
+    combined map-side (``dropDuplicates`` would keep text columns through a
+    sort-based aggregate), and the shuffle is hashed on whole rows, which
+    spreads evenly whatever the key skew. Project and filter first: it
+    shrinks what is shuffled.
     """
-    return df.dropDuplicates(list(id_cols))
+    missing = [c for c in id_cols if c not in df.columns]
+    if missing:
+        raise ValueError(f"record id columns missing: {missing}")
+    if df.isStreaming:
+        return df.dropDuplicates(list(id_cols))
+    return df.distinct()
+
+
+def once_per_record(df: DataFrame, group_cols: list[str], value_cols: list[str], id_cols=RECORD_ID) -> DataFrame:
+    """One row per record, keeping ``group_cols`` and ``value_cols``.
+
+    In batch this is a hash aggregate grouped by the record id and
+    ``group_cols`` (text columns go here), taking ``max`` of the fixed-width
+    ``value_cols``; copies are identical, so ``max`` is the value. Filters on
+    its value columns stay above the aggregate, so expensive per-row parsing
+    below it is never copied into a pushed-down filter. On a stream it is
+    Spark's streaming de-duplication on the record id.
+    """
+    if df.isStreaming:
+        return df.select(*group_cols, *value_cols).dropDuplicates(list(id_cols))
+    return df.groupBy(*group_cols).agg(*[F.max(c).alias(c) for c in value_cols])
 
 
 def offset_chunk(size: int, offset: str = "offset") -> Column:
