@@ -5,17 +5,20 @@ is a running aggregate per key. A plain window partitioned by the key puts a
 hot key, which may hold a third of all records, into one task. Here each
 key's history is cut into chunks of its order (offset or time ranges):
 
-1. per (key, chunk) totals, aggregated map-side before the shuffle;
-2. per key, the running total of earlier chunks (one row per chunk, small);
-3. per (key, chunk), the running value inside the chunk, plus the carry.
+1. per (key, chunk), the running value inside the chunk (a window over rows
+   hashed and sorted on key and chunk);
+2. per (key, chunk), the chunk's total, read off its last row;
+3. per key, the running total of earlier chunks (one row per chunk, small),
+   joined back onto the rows and combined with the in-chunk value.
 
-The only full-data shuffle is step 3's, hashed on (key, chunk), so a hot key
+The only full-data shuffle is step 1's, hashed on (key, chunk), so a hot key
 spreads over as many tasks as it has chunks.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,21 +42,7 @@ class Running:
     inclusive: bool = True
 
 
-def _chunk_agg(spec: Running, order: Column) -> Column:
-    if spec.kind == "count":
-        return F.count(F.lit(1)).alias(spec.name)
-    if spec.kind == "sum":
-        return F.sum(spec.expr).alias(spec.name)
-    if spec.kind == "max":
-        return F.max(spec.expr).alias(spec.name)
-    if spec.kind == "last":
-        present = spec.expr.isNotNull()
-        return F.max_by(F.when(present, spec.expr), F.when(present, order)).alias(spec.name)
-    raise ValueError(spec.kind)
-
-
-def _carry(spec: Running, w) -> Column:
-    c = F.col(spec.name)
+def _carry(spec: Running, c: Column, w) -> Column:
     if spec.kind in ("count", "sum"):
         return F.sum(c).over(w)
     if spec.kind == "max":
@@ -87,23 +76,34 @@ def running(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
     an offset range when the order starts with offset). Keys must not be null.
     """
     order_struct = F.struct(*[F.col(c) for c in order])
-    d = df.withColumn(_CHUNK, chunk)
-
-    per_chunk = d.groupBy(*keys, _CHUNK).agg(*[_chunk_agg(s, order_struct) for s in specs])
-    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_chunk.select(
-        *keys, _CHUNK, *[_carry(s, before).alias(f"_carry_{s.name}") for s in specs]
-    )
+    # The join below implies non-null keys; stating it here keeps both of its
+    # sides on the same input plan, so that input and its shuffle are computed
+    # once and reused, and the join needs no shuffle of the rows.
+    present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in keys])
+    d = df.filter(present).withColumn(_CHUNK, chunk).filter(F.col(_CHUNK).isNotNull())
 
     w = Window.partitionBy(*keys, _CHUNK).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prior = w.rowsBetween(Window.unboundedPreceding, -1)
-    rows = d.select(
-        "*", *[_in_chunk(s, upto if s.inclusive else prior).alias(f"_here_{s.name}") for s in specs]
-    )
+    cols = {}
+    for s in specs:
+        cols[f"_upto_{s.name}"] = _in_chunk(s, upto)
+        if not s.inclusive:
+            cols[f"_here_{s.name}"] = _in_chunk(s, prior)
+    rows = d.withColumns(cols)
+
+    # Chunk totals are the inclusive values on each chunk's last row. The rows
+    # are already clustered and sorted by (key, chunk), so this aggregate adds
+    # no shuffle, and the input is read once for both sides of the join below.
+    totals = rows.groupBy(*keys, _CHUNK).agg(
+        F.max_by(F.struct(*[F.col(f"_upto_{s.name}").alias(s.name) for s in specs]), order_struct).alias("_t"))
+    before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = totals.select(
+        *keys, _CHUNK, *[_carry(s, F.col(f"_t.{s.name}"), before).alias(f"_carry_{s.name}") for s in specs])
 
     out = rows.join(carry, on=[*keys, _CHUNK], how="left")
     return out.select(
-        *[c for c in df.columns],
-        *[_combine(s, F.col(f"_carry_{s.name}"), F.col(f"_here_{s.name}")).alias(s.name) for s in specs],
+        *df.columns,
+        *[_combine(s, F.col(f"_carry_{s.name}"),
+                   F.col(f"_upto_{s.name}" if s.inclusive else f"_here_{s.name}")).alias(s.name) for s in specs],
     )
