@@ -81,7 +81,14 @@ def start(stream_writer, checkpoint: str, available_now: bool = True) -> Streami
 
 def run_to_end(stream_writer, checkpoint: str) -> None:
     """Process all available input under the checkpoint, then return."""
-    q = start(stream_writer, checkpoint)
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
+    run_all_to_end([(stream_writer, checkpoint)])
+
+
+def run_all_to_end(writers) -> None:
+    """Start independent queries together, each under its own checkpoint, and wait for all."""
+    queries = [start(w, ckpt) for w, ckpt in writers]
+    for q in queries:
+        q.awaitTermination()
+    for q in queries:
+        if q.exception() is not None:
+            raise q.exception()

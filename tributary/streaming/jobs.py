@@ -14,25 +14,31 @@ from pyspark.sql import functions as F
 from ..functions.instants import instant_text_millis
 from ..plans import balances, customers, files, network, preferences, words
 from . import state as S
-from .io import ChangelogSink, latest_per_key, read_changelog, run_to_end
+from .io import ChangelogSink, latest_per_key, read_changelog, run_all_to_end
 
 HOP_RETENTION = "7 days"
 
 
-def _changelog_query(updates: DataFrame, out: str, ckpt: str, transform=None) -> None:
-    run_to_end(updates.writeStream.outputMode("update").foreachBatch(ChangelogSink(out, transform)), ckpt)
+def _changelog(updates: DataFrame, out: str, ckpt: str, transform=None):
+    """An update-mode query writing a changelog, with its checkpoint."""
+    return updates.writeStream.outputMode("update").foreachBatch(ChangelogSink(out, transform)), ckpt
+
 
+def _appended(rows: DataFrame, out: str, ckpt: str):
+    """An append-mode query into Parquet files (Spark's exactly-once file sink), with its checkpoint."""
+    return rows.writeStream.outputMode("append").format("parquet").option("path", out), ckpt
 
-def _append_query(rows: DataFrame, out: str, ckpt: str) -> None:
-    run_to_end(rows.writeStream.outputMode("append").format("parquet").option("path", out), ckpt)
+
+def _changelog_query(updates: DataFrame, out: str, ckpt: str, transform=None) -> None:
+    run_all_to_end([_changelog(updates, out, ckpt, transform)])
 
 
 # Balances ------------------------------------------------------------------------------------
 
 
 def run_balance_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
-    """Balances kept in state per key; rejects quarantined by a second query."""
-    _append_query(balances.transfer_rejects(records), f"{out_dir}/transfer_rejects", f"{ckpt_dir}/rejects")
+    """Balances kept in state per key; rejects quarantined by a second query running alongside."""
+    rejects = _appended(balances.transfer_rejects(records), f"{out_dir}/transfer_rejects", f"{ckpt_dir}/rejects")
     updates = balances.accepted_transfers(records).groupBy("key").agg(
         F.count(F.lit(1)).alias("count"),
         F.sum(F.col("amount").cast("long")).alias("balance"),
@@ -42,7 +48,7 @@ def run_balance_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
     def render(df):
         return df.select("key", "count", "balance", instant_text_millis(F.greatest("max_ms", F.lit(0))).alias("time"))
 
-    _changelog_query(updates, f"{out_dir}/balance_changes", f"{ckpt_dir}/balances", render)
+    run_all_to_end([rejects, _changelog(updates, f"{out_dir}/balance_changes", f"{ckpt_dir}/balances", render)])
 
 
 def balance_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -92,13 +98,13 @@ def run_preference_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> No
     """Cleaned votes written keyed by user; latest colour per user in state; counts with retraction."""
     s = preferences.split_votes(records)
     kept = s.filter(F.col("kept")).select("partition", "offset", "user", "colour")
-    _append_query(preferences.distinct_records(kept), f"{out_dir}/user_votes", f"{ckpt_dir}/user_votes")
-    rejects = s.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
-    _append_query(preferences.distinct_records(rejects), f"{out_dir}/color_vote_rejects", f"{ckpt_dir}/rejects")
+    votes = _appended(preferences.distinct_records(kept), f"{out_dir}/user_votes", f"{ckpt_dir}/user_votes")
+    rejected = s.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
+    rejects = _appended(preferences.distinct_records(rejected), f"{out_dir}/color_vote_rejects", f"{ckpt_dir}/rejects")
     moves = kept.groupBy("user").applyInPandasWithState(
         S.regroup_with_retraction, S.PREFERENCE_OUT, S.PREFERENCE_STATE, "append", "NoTimeout")
     counts = moves.groupBy("colour").agg(F.sum("weight").alias("users"))
-    _changelog_query(counts, f"{out_dir}/color_count", f"{ckpt_dir}/counts")
+    run_all_to_end([votes, rejects, _changelog(counts, f"{out_dir}/color_count", f"{ckpt_dir}/counts")])
 
 
 def preference_table(spark: SparkSession, out_dir: str) -> DataFrame:

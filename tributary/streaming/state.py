@@ -25,27 +25,35 @@ def _gather(pdfs) -> pd.DataFrame:
 
 
 def regroup_with_retraction(key, pdfs, state):
-    """A user's new colour: emit (old colour, -1) then (new colour, +1) per kept vote."""
-    rows = _gather(pdfs)
-    if rows.empty:
+    """A user's new colour: emit (old colour, -1) then (new colour, +1) per kept vote.
+
+    Groups are small and many, so the work per group stays in numpy and
+    plain lists rather than pandas operations.
+    """
+    frames = [p for p in pdfs if len(p)]
+    if not frames:
         return
-    rows = rows.sort_values(["offset", "partition"]).drop_duplicates(["offset", "partition"])
+    pdf = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+    offs = pdf["offset"].to_numpy()
+    parts = pdf["partition"].to_numpy()
+    cols = pdf["colour"].to_numpy()
     colour, last_o, last_p = (state.get if state.exists else (None, -1, -1))
-    after = (rows["offset"] > last_o) | ((rows["offset"] == last_o) & (rows["partition"] > last_p))
-    rows = rows[after.to_numpy()]
-    if rows.empty:
-        return
-    new = rows["colour"].tolist()
-    old = [colour] + new[:-1]
     out_c, out_w = [], []
-    for o, n in zip(old, new):
-        if o is not None:
-            out_c.append(o)
+    seen = (last_o, last_p)
+    for i in np.lexsort((parts, offs)):
+        pos = (int(offs[i]), int(parts[i]))
+        if pos <= seen:
+            continue
+        seen = pos
+        if colour is not None:
+            out_c.append(colour)
             out_w.append(-1)
-        out_c.append(n)
+        colour = cols[i]
+        out_c.append(colour)
         out_w.append(1)
-    last = rows.iloc[-1]
-    state.update((new[-1], int(last["offset"]), int(last["partition"])))
+    if not out_c:
+        return
+    state.update((colour, seen[0], seen[1]))
     yield pd.DataFrame({"colour": out_c, "weight": np.array(out_w, dtype="int64")})
 
 
