@@ -86,3 +86,11 @@ def test_join_stream_over_batches(spark, scratch, odd_dir):
         jobs.run_join_stream(read_log_stream(spark, f"{scratch}/cin", c_schema, max_files_per_trigger=1),
                              read_log_stream(spark, f"{scratch}/oin", o_schema, max_files_per_trigger=1), out, ckpt)
     assert_same(rows(jobs.join_table(spark, out)), rows(customers.customer_quantity(spark, odd_dir)))
+
+
+def test_balance_stream_with_bounded_copy_state(spark, scratch, odd_dir):
+    def run(stream, out, ckpt):
+        jobs.run_balance_stream(stream, out, ckpt, copies_horizon="30 days")
+
+    out = _run_in_two_parts(spark, scratch, odd_dir, "fund_transfers", run)
+    assert_same(rows(jobs.balance_table(spark, out)), rows(balances.account_balance(spark, odd_dir)))

@@ -27,7 +27,7 @@ def read_transfers(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_topic(spark, base_dir, TOPIC, ["key", "value", "partition", "offset"])
 
 
-def accepted_transfers(records: DataFrame, keyed_only: bool = True) -> DataFrame:
+def accepted_transfers(records: DataFrame, keyed_only: bool = True, copies_horizon: str | None = None) -> DataFrame:
     """Accepted transfers, one per record: partition, offset, key, amount, time_ms.
 
     Copies of a record collapse in a hash aggregate on the record id (combined
@@ -35,7 +35,8 @@ def accepted_transfers(records: DataFrame, keyed_only: bool = True) -> DataFrame
     the aggregate and the value is parsed once per row.
     """
     d = records.filter(F.col("key").isNotNull()) if keyed_only else records
-    once = once_per_record(transfer_facts(d), ["partition", "offset", "key"], ["code", "amount", "time_ms"])
+    once = once_per_record(transfer_facts(d), ["partition", "offset", "key"], ["code", "amount", "time_ms"],
+                           horizon=copies_horizon)
     return once.filter(F.col("code") == 0).drop("code")
 
 
@@ -75,10 +76,10 @@ def balance_changes(accepted: DataFrame, chunk_offsets: int = CHANGE_CHUNK_OFFSE
     )
 
 
-def transfer_rejects(records: DataFrame) -> DataFrame:
+def transfer_rejects(records: DataFrame, copies_horizon: str | None = None) -> DataFrame:
     """Keyed records the balance job cannot fold, value unchanged, with the first reason."""
     d = transfer_facts(records.filter(F.col("key").isNotNull()))
-    once = once_per_record(d, ["partition", "offset", "key", "value"], ["code"])
+    once = once_per_record(d, ["partition", "offset", "key", "value"], ["code"], horizon=copies_horizon)
     return once.filter(F.col("code") > 0).select("partition", "offset", "key", "value",
                                                   reason_text(F.col("code")).alias("reason"))
 
@@ -217,3 +218,21 @@ TRANSFER_REJECTS_SQL = _TRANSFERS_TYPED_SQL.replace(
 ) + r"""
 SELECT "partition", "offset", key, value, reason FROM typed WHERE reason IS NOT NULL AND key IS NOT NULL
 """
+
+BALANCE_JSON_EXPORT_SQL = """
+SELECT key, to_json({'count': "count", 'balance': balance, 'time': "time"}) AS value
+FROM (""" + ACCOUNT_BALANCE_SQL + ") b"
+
+BALANCE_CHANGELOG_EXPORT_SQL = """
+SELECT "partition", "offset", key, to_json({'count': "count", 'balance': balance, 'time': "time"}) AS value
+FROM (""" + ACCOUNT_BALANCE_CHANGES_SQL + ") c"
+
+TRANSFER_JSON_PUBLISH_SQL = """
+SELECT "partition", "offset", key,
+  to_json({'name': name, 'amount': amount,
+           'time': strftime("time", '%Y-%m-%dT%H:%M:%S')
+                   || CASE WHEN epoch_us("time") % 1000000 = 0 THEN ''
+                           WHEN epoch_us("time") % 1000 = 0
+                             THEN '.' || lpad(CAST((epoch_us("time") % 1000000) // 1000 AS VARCHAR), 3, '0')
+                           ELSE '.' || lpad(CAST(epoch_us("time") % 1000000 AS VARCHAR), 6, '0') END || 'Z'}) AS value
+FROM (""" + TRANSFER_PARSE_SQL + ") t"

@@ -57,7 +57,8 @@ def distinct_records(df: DataFrame, id_cols=RECORD_ID) -> DataFrame:
     return df.distinct()
 
 
-def once_per_record(df: DataFrame, group_cols: list[str], value_cols: list[str], id_cols=RECORD_ID) -> DataFrame:
+def once_per_record(df: DataFrame, group_cols: list[str], value_cols: list[str], id_cols=RECORD_ID,
+                    horizon: str | None = None) -> DataFrame:
     """One row per record, keeping ``group_cols`` and ``value_cols``.
 
     In batch this is a hash aggregate grouped by the record id and
@@ -65,8 +66,15 @@ def once_per_record(df: DataFrame, group_cols: list[str], value_cols: list[str],
     ``value_cols``; copies are identical, so ``max`` is the value. Filters on
     its value columns stay above the aggregate, so expensive per-row parsing
     below it is never copied into a pushed-down filter. On a stream it is
-    Spark's streaming de-duplication on the record id.
+    Spark's streaming de-duplication on the record id, which remembers every
+    id; with ``horizon`` (a duration of broker time) it remembers ids only
+    until the broker-time watermark passes them by that much, which bounds
+    the state. Copies arriving later than that would count again; late
+    records themselves are never dropped.
     """
+    if df.isStreaming and horizon:
+        kept = df.select(*group_cols, *value_cols, "timestamp").withWatermark("timestamp", horizon)
+        return kept.dropDuplicatesWithinWatermark(list(id_cols)).drop("timestamp")
     if df.isStreaming:
         return df.select(*group_cols, *value_cols).dropDuplicates(list(id_cols))
     return df.groupBy(*group_cols).agg(*[F.max(c).alias(c) for c in value_cols])

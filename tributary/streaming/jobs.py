@@ -36,10 +36,16 @@ def _changelog_query(updates: DataFrame, out: str, ckpt: str, transform=None) ->
 # Balances ------------------------------------------------------------------------------------
 
 
-def run_balance_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
-    """Balances kept in state per key; rejects quarantined by a second query running alongside."""
-    rejects = _appended(balances.transfer_rejects(records), f"{out_dir}/transfer_rejects", f"{ckpt_dir}/rejects")
-    updates = balances.accepted_transfers(records).groupBy("key").agg(
+def run_balance_stream(records: DataFrame, out_dir: str, ckpt_dir: str, copies_horizon: str | None = None) -> None:
+    """Balances kept in state per key; rejects quarantined by a second query running alongside.
+
+    By default every record id is remembered so that a copy counts once
+    whenever it arrives. ``copies_horizon`` (for example "2 days") bounds
+    that state to ids within the horizon of the broker-time watermark.
+    """
+    rejects = _appended(balances.transfer_rejects(records, copies_horizon),
+                        f"{out_dir}/transfer_rejects", f"{ckpt_dir}/rejects")
+    updates = balances.accepted_transfers(records, copies_horizon=copies_horizon).groupBy("key").agg(
         F.count(F.lit(1)).alias("count"),
         F.sum(F.col("amount").cast("long")).alias("balance"),
         F.max("time_ms").alias("max_ms"),
