@@ -32,7 +32,7 @@ def hopping_windows(ms: Column, size_ms: int, advance_ms: int) -> Column:
     ])
 
 
-def with_stream_time(events: DataFrame, event_ms: str = "event_ms", chunk_offsets: int = 1 << 16) -> DataFrame:
+def with_stream_time(events: DataFrame, event_ms: str = "event_ms", chunk_offsets: int = 1 << 14) -> DataFrame:
     """Add ``stream_ms``: the greatest event time in the record's source partition so far.
 
     Stream time advances per partition in offset order, so this is a running

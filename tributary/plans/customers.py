@@ -26,8 +26,8 @@ CUSTOMER_SCHEMA = "key string, ID bigint, CUST_NAME string"
 # Broker-time span of one chunk of the join's change scan (one hour, in microseconds).
 CHANGE_CHUNK_MICROS = 3_600_000_000
 MERGE_ORDER = ["timestamp", "source_rank", "offset", "partition"]
-# Offsets per batch when the customer log is merged batch by batch.
-MERGE_BATCH_OFFSETS = 4096
+# Number of consecutive offset ranges the customer log is merged in.
+MERGE_BATCHES = 4
 
 
 def read_log(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
@@ -106,17 +106,20 @@ CHANGE_COLUMNS = ["source", "partition", "offset", "key", "ID", "CUST_NAME", "OR
 
 
 def merge_in_batches(spark: SparkSession, log: DataFrame, table: VersionedTable,
-                     batch_offsets: int = MERGE_BATCH_OFFSETS) -> DataFrame:
-    """Apply a customer log to a stored table in consecutive offset batches.
+                     batches: int = MERGE_BATCHES) -> DataFrame:
+    """Apply a customer log to a stored table in ``batches`` consecutive offset ranges.
 
-    Each batch's latest record per key upserts or deletes that key. Batches
-    already committed are skipped, so a rerun after a failure resumes.
+    Each batch's latest record per key upserts or deletes that key; the
+    offset filter reaches the Parquet scan, so a batch reads only its range.
+    Batches already committed are skipped, so a rerun after a failure resumes.
     """
-    keyed = log.filter(F.col("key").isNotNull()).withColumn(
-        "batch_id", F.floor(F.col("offset") / F.lit(batch_offsets)).cast("long"))
-    last = keyed.agg(F.max("batch_id").alias("m")).first()["m"]
-    for batch_id in range(0, (last if last is not None else -1) + 1):
-        batch = keyed.filter(F.col("batch_id") == batch_id)
+    keyed = log.filter(F.col("key").isNotNull())
+    top = keyed.agg(F.max("offset").alias("m")).first()["m"]
+    if top is None:
+        return table.read()
+    bounds = [(top + 1) * i // batches for i in range(batches + 1)]
+    for batch_id, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
+        batch = keyed.filter((F.col("offset") >= lo) & (F.col("offset") < hi))
         latest = latest_by_key(batch, "key", "value", arrival_struct())
         table.commit(batch_id, apply_batch(table.read(), latest, "key", CUSTOMER_FIELDS))
     return table.read()

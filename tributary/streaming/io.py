@@ -41,11 +41,12 @@ class ChangelogSink:
         self.transform = transform
 
     def _committed(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether this batch's commit marker exists (one small folder per batch)."""
         try:
-            commits = spark.read.parquet(f"{self.path}/_commits")
+            spark.read.parquet(f"{self.path}/_commits/batch_id={batch_id}")
         except Exception:
             return False
-        return commits.filter(F.col("batch_id") == batch_id).limit(1).count() > 0
+        return True
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
@@ -53,13 +54,15 @@ class ChangelogSink:
             return
         out = self.transform(df) if self.transform else df
         out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{self.path}/_commits")
+        spark.createDataFrame([(batch_id,)], "committed long").write.mode("overwrite") \
+            .parquet(f"{self.path}/_commits/batch_id={batch_id}")
 
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     """All committed changelog rows, with their ``batch_id``."""
     path = path.rstrip("/")
-    commits = spark.read.parquet(f"{path}/_commits").distinct()
+    commits = spark.read.option("basePath", f"{path}/_commits").parquet(f"{path}/_commits/batch_id=*") \
+        .select("batch_id").distinct()
     rows = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
     return rows.join(commits, on="batch_id", how="left_semi")
 
