@@ -142,6 +142,20 @@ def balance_changelog_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return balance_messages(account_balance_changes(spark, base_dir))
 
 
+def run_balance_export(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Batch entry point: write the balance table and its change stream as keyed JSON messages."""
+    records = read_transfers(spark, input_dir)
+    accepted = accepted_transfers(records)
+    balance_messages(balance_table(accepted)).write.mode("overwrite").parquet(f"{output_dir}/balances")
+    balance_messages(balance_changes(accepted)).write.mode("overwrite").parquet(f"{output_dir}/balance_changes")
+
+
+def run_transfer_publish(spark: SparkSession, input_dir: str, output_dir: str) -> None:
+    """Batch entry point: write typed transfers back as keyed JSON messages in the topic's format."""
+    transfer_messages(typed_transfers(read_transfers(spark, input_dir))) \
+        .write.mode("overwrite").parquet(f"{output_dir}/transfer_messages")
+
+
 def run_balance_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Batch entry point: write the balance table and the quarantine of rejects."""
     records = read_transfers(spark, input_dir)

@@ -128,14 +128,23 @@ def merge_in_batches(spark: SparkSession, log: DataFrame, table: VersionedTable,
 # Queries over a folder of topic dumps ---------------------------------------------------------
 
 
+# Names under which the declared tables are registered for SQL.
+CUSTOMER_VIEW = "customer"
+ORDERS_VIEW = "orders"
+
+
 def latest_customer(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The declared customer table: current ID and name per row key."""
-    return declared_table(read_log(spark, base_dir, CUSTOMERS), CUSTOMER_FIELDS)
+    """The declared customer table: current ID and name per row key; registered as ``customer``."""
+    table = declared_table(read_log(spark, base_dir, CUSTOMERS), CUSTOMER_FIELDS)
+    table.createOrReplaceTempView(CUSTOMER_VIEW)
+    return table
 
 
 def latest_order_quant(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The declared order table: current ID and order quantity per row key."""
-    return declared_table(read_log(spark, base_dir, ORDERS), ORDER_FIELDS)
+    """The declared order table: current ID and order quantity per row key; registered as ``orders``."""
+    table = declared_table(read_log(spark, base_dir, ORDERS), ORDER_FIELDS)
+    table.createOrReplaceTempView(ORDERS_VIEW)
+    return table
 
 
 def customer_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -167,9 +176,13 @@ def customer_table_merge(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def run_join_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
-    """Batch entry point: store the joined customer-quantity table under its name."""
+    """Batch entry point: store the joined customer-quantity table under its name.
+
+    The stored table is also registered as a view named ``customer_quantity``.
+    """
     joined = joined_table(read_log(spark, input_dir, CUSTOMERS), read_log(spark, input_dir, ORDERS))
     joined.write.mode("overwrite").parquet(f"{output_dir}/customer_quantity")
+    spark.read.parquet(f"{output_dir}/customer_quantity").createOrReplaceTempView("customer_quantity")
 
 
 # DuckDB statements that state the same results over the raw topic tables -------------------

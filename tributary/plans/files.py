@@ -157,9 +157,15 @@ def _key_events(spark, base_dir):
     return typed.select("partition", "offset", "key", event_millis(F.col("event_time")).alias("event_ms"))
 
 
+# Name under which the typed file activity stream is registered for SQL.
+FILES_VIEW = "files"
+
+
 def file_event_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The declared file activity stream, typed, with event time from text."""
-    return parse_file_events(read_file_events(spark, base_dir)).drop("has_username")
+    """The declared file activity stream, typed, with event time from text; registered as ``files``."""
+    typed = parse_file_events(read_file_events(spark, base_dir)).drop("has_username")
+    typed.createOrReplaceTempView(FILES_VIEW)
+    return typed
 
 
 def file_tumbling_by_user(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -32,10 +32,16 @@ def read_request_files(spark: SparkSession, path: str) -> DataFrame:
     return read_avro(spark, path, FILE_REQUEST_SCHEMA)
 
 
+# Name under which the typed request stream is registered for SQL.
+REQUESTS_VIEW = "userfiles"
+
+
 def file_request_times(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Typed file requests with event time parsed from the zoned timestamp."""
+    """Typed file requests with event time parsed from the zoned timestamp; registered as ``userfiles``."""
     use_utc(spark)
-    return typed_requests(read_topic(spark, base_dir, TOPIC, ["value", "partition", "offset"]))
+    typed = typed_requests(read_topic(spark, base_dir, TOPIC, ["value", "partition", "offset"]))
+    typed.createOrReplaceTempView(REQUESTS_VIEW)
+    return typed
 
 
 FILE_REQUEST_TIMES_SQL = r"""
