@@ -53,14 +53,17 @@ def integer_or_null(f: Column) -> Column:
     return F.when(F.schema_of_variant(f).isin(*INTEGER_TYPES), F.try_variant_get(f, "$", "bigint"))
 
 
-def field_any_case(v: Column, name: str) -> Column:
-    """A field whose name matches ``name`` regardless of case, as a VARIANT.
+def object_entries(v: Column) -> Column:
+    """The (key, value) entries of a parsed JSON object, values as VARIANT."""
+    return F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
 
-    When several names match, the first in the object's key order wins.
+
+def entry_any_case(entries: Column, name: str) -> Column:
+    """From an entries array, the value whose key matches ``name`` regardless of case.
+
+    When several keys match, the first in the object's key order wins.
     """
-    entries = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
-    lname = name.lower()
-    hits = F.filter(entries, lambda e: F.lower(e["key"]) == F.lit(lname))
+    hits = F.filter(entries, lambda e: F.lower(e["key"]) == F.lit(name.lower()))
     return F.get(hits, 0)["value"]
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import json_values as J
-from .instants import ISO_INSTANT_Z, floor_millis
+from .instants import floor_millis, iso_base, iso_instant_from
 
 # Reasons a transfer cannot be folded, in the order they are tested; code 0 is accepted.
 REJECT_REASONS = ("null_value", "bad_json", "missing_amount", "bad_time")
@@ -32,14 +32,10 @@ def transfer_facts(records: DataFrame, value: str = "value") -> DataFrame:
         "_is_object": J.is_object(v),
         "name": J.text_or_null(J.field(v, "name")),
     })
-    timed = fields.withColumn(
-        "_base", F.try_to_timestamp(F.concat(F.substring("_time_text", 1, 19), F.lit("+0000")),
-                                    F.lit("yyyy-MM-dd'T'HH:mm:ssZ")))
-    frac = F.regexp_extract(F.col("_time_text"), r"\.(\d{1,9})Z$", 1)
-    micros = F.substring(F.rpad(frac, 6, "0"), 1, 6).cast("long")
-    time_ok = F.col("_time_text").rlike(ISO_INSTANT_Z) & F.col("_base").isNotNull()
+    timed = fields.withColumn("_base", iso_base(F.col("_time_text")))
+    timed = timed.withColumn("time", iso_instant_from(F.col("_time_text"), F.col("_base")))
+    time_ok = F.col("time").isNotNull()
     out = timed.withColumns({
-        "time": F.when(time_ok, F.timestamp_micros(F.unix_micros("_base") + micros)),
         "amount": J.lenient_int(F.col("_amount")),
         "code": (F.when(F.col(value).isNull(), F.lit(1))
                  .when(~F.col("_is_object"), F.lit(2))

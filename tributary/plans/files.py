@@ -51,12 +51,12 @@ def parse_file_events(records: DataFrame) -> DataFrame:
     """
     live = records.filter(F.col("value").isNotNull()).withColumn("_v", J.parse(F.col("value")))
     entries = live.withColumns({
-        "_e": F.map_entries(F.try_variant_get(F.col("_v"), "$", "map<string,variant>")),
+        "_e": J.object_entries(F.col("_v")),
         "_obj": J.is_object(F.col("_v")),
     })
 
     def pick(name):
-        return F.get(F.filter(F.col("_e"), lambda e: F.lower(e["key"]) == F.lit(name.lower())), 0)["value"]
+        return J.entry_any_case(F.col("_e"), name)
 
     typed = entries.select(
         "partition", "offset", "key",

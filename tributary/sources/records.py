@@ -28,11 +28,6 @@ def read_topic(spark: SparkSession, base_dir: str, topic: str, columns=None) ->
     return df
 
 
-def arrival_order(offset: str = "offset", partition: str = "partition") -> list[Column]:
-    """Sort keys that put records in arrival order."""
-    return [F.col(offset), F.col(partition)]
-
-
 def arrival_struct(*extra: str) -> Column:
     """Arrival order as one comparable struct (for ``max_by`` and friends)."""
     return F.struct(F.col("offset"), F.col("partition"), *[F.col(c) for c in extra])
