@@ -94,3 +94,12 @@ def test_balance_stream_with_bounded_copy_state(spark, scratch, odd_dir):
 
     out = _run_in_two_parts(spark, scratch, odd_dir, "fund_transfers", run)
     assert_same(rows(jobs.balance_table(spark, out)), rows(balances.account_balance(spark, odd_dir)))
+
+
+def test_customer_merge_stream_over_batches(spark, scratch, odd_dir):
+    def run(stream, out, ckpt):
+        jobs.run_customer_merge_stream(stream, f"{out}/customers", ckpt)
+
+    out = _run_in_two_parts(spark, scratch, odd_dir, "cust_log", run)
+    assert_same(rows(jobs.customer_merge_table(spark, f"{out}/customers")),
+                rows(customers.latest_customer(spark, odd_dir)))

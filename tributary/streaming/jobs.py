@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.instants import instant_text_millis
+from ..operators.tables import VersionedTable, apply_batch, latest_by_key
 from ..plans import balances, customers, files, network, preferences, words
+from ..sources.records import arrival_struct
 from . import state as S
 from .io import ChangelogSink, latest_per_key, read_changelog, run_all_to_end
 
@@ -195,3 +197,26 @@ def hopping_table(spark: SparkSession, out_dir: str) -> DataFrame:
     latest = log.select(F.max("stream_ms")).scalar()
     t = latest_per_key(log, ["username", "ws"])
     return t.filter(F.col("ws") > latest - F.lit(files.RETENTION_MS)).select("username", "ws", "we", "filecounts")
+
+
+# Customer table merge --------------------------------------------------------------------------
+
+
+def run_customer_merge_stream(records: DataFrame, table_dir: str, ckpt_dir: str) -> None:
+    """Merge each micro-batch of the customer log into a stored table as upserts and deletes.
+
+    The table is versioned per batch id, so a replayed micro-batch is a no-op.
+    The latest record per key within a batch is a ``max_by``, which exact
+    copies cannot change.
+    """
+    table = VersionedTable(records.sparkSession, table_dir, customers.CUSTOMER_SCHEMA)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        latest = latest_by_key(batch, "key", "value", arrival_struct())
+        table.commit(batch_id, apply_batch(table.read(), latest, "key", customers.CUSTOMER_FIELDS))
+
+    run_all_to_end([(records.writeStream.foreachBatch(merge), ckpt_dir)])
+
+
+def customer_merge_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    return VersionedTable(spark, table_dir, customers.CUSTOMER_SCHEMA).read()
