@@ -10,6 +10,7 @@ from .records import T0, log
 
 
 def test_balance_worked_example(spark):
+    # Transfers made up for the test, including deliberately malformed values and times.
     values = [
         '{"name":"ann","amount":2000,"time":"2021-01-29T01:00:00Z"}',
         '{"name":"ann","amount":2100,"time":"2021-01-29T01:00:05.123999Z"}',
@@ -47,6 +48,7 @@ def test_balance_worked_example(spark):
 
 
 def test_colour_votes_with_retraction(spark):
+    # Vote lines made up for the test, including malformed ones.
     values = ["Ann,RED", "bo,green", "ann,blue", "bo,yellow", "nocomma", "cy, red", "di,blue,red", ",black",
               "ed,,red", "flo,", ","]
     records = log(spark, values)
@@ -133,6 +135,7 @@ def test_grace_rule_per_partition(spark):
 
 
 def test_file_event_fields_any_case_and_dirty_times(spark):
+    # File events made up for the test, with deliberately malformed times and values.
     values = ['{"username":"x","filecount":"2","accentuate":"2021-01-29 01:00:00"}',
               '{"USERNAME":"y","FILECOUNT":1.5,"ACCENTUATE":"2021-01-29T01:00:00"}',
               '{"USERNAME":"z","ACCENTUATE":"2021/01/29 01:00:00"}',
