@@ -103,3 +103,31 @@ def test_customer_merge_stream_over_batches(spark, scratch, odd_dir):
     out = _run_in_two_parts(spark, scratch, odd_dir, "cust_log", run)
     assert_same(rows(jobs.customer_merge_table(spark, f"{out}/customers")),
                 rows(customers.latest_customer(spark, odd_dir)))
+
+
+def test_balance_trigger_updates_one_row_per_changed_account(spark, scratch, odd_dir):
+    out = _run_in_two_parts(spark, scratch, odd_dir, "fund_transfers", jobs.run_balance_stream)
+    updates = jobs.balance_trigger_updates(spark, out)
+    assert updates.groupBy("batch_id", "key").count().filter("count > 1").count() == 0
+    schema = spark.read.parquet(f"{odd_dir}/fund_transfers.parquet").schema
+    for i, part in enumerate(sorted(os.listdir(f"{scratch}/parts"))):
+        batch = spark.read.schema(schema).parquet(f"{scratch}/parts/{part}")
+        changed = {r["key"] for r in balances.accepted_transfers(batch).select("key").distinct().collect()}
+        got = {r["key"] for r in updates.filter(updates.batch_id == i).select("key").collect()}
+        # A batch whose records are all copies of earlier ones changes no balance.
+        assert got <= changed
+        assert got == changed - _keys_only_copied(spark, scratch, schema, i)
+    last = jobs.balance_table(spark, out)
+    assert_same(rows(last), rows(balances.account_balance(spark, odd_dir)))
+
+
+def _keys_only_copied(spark, scratch, schema, i):
+    """Keys whose accepted records in part i all appeared in earlier parts."""
+    parts = sorted(os.listdir(f"{scratch}/parts"))
+    here = balances.accepted_transfers(spark.read.schema(schema).parquet(f"{scratch}/parts/{parts[i]}"))
+    if i == 0:
+        return set()
+    before = balances.accepted_transfers(
+        spark.read.schema(schema).parquet(*[f"{scratch}/parts/{p}" for p in parts[:i]]))
+    new = here.join(before.select("partition", "offset"), ["partition", "offset"], "left_anti")
+    return {r["key"] for r in here.select("key").distinct().collect()} - {r["key"] for r in new.select("key").distinct().collect()}
