@@ -131,3 +131,16 @@ def _keys_only_copied(spark, scratch, schema, i):
         spark.read.schema(schema).parquet(*[f"{scratch}/parts/{p}" for p in parts[:i]]))
     new = here.join(before.select("partition", "offset"), ["partition", "offset"], "left_anti")
     return {r["key"] for r in here.select("key").distinct().collect()} - {r["key"] for r in new.select("key").distinct().collect()}
+
+
+def test_tumbling_stream_with_retention(spark, scratch, odd_dir):
+    def run(stream, out, ckpt):
+        jobs.run_tumbling_stream(stream, out, ckpt, retention="7 days")
+
+    out = _run_in_two_parts(spark, scratch, odd_dir, "file_events", run)
+    full = _run_in_two_parts(spark, f"{scratch}/full", odd_dir, "file_events", jobs.run_tumbling_stream)
+    everything = jobs.tumbling_table(spark, full)
+    latest = files.user_events(files.parse_file_events(files.read_file_events(spark, odd_dir))) \
+        .agg({"event_ms": "max"}).first()[0]
+    kept = everything.filter(everything.ws > latest - files.RETENTION_MS)
+    assert_same(rows(jobs.tumbling_table(spark, out, files.RETENTION_MS)), rows(kept))

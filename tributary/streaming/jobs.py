@@ -167,16 +167,42 @@ def _graced(records: DataFrame, size_ms: int, advance_ms: int, grace_ms: int) ->
     return ev.groupBy("partition").applyInPandasWithState(fn, S.GRACE_OUT, S.GRACE_STATE, "append", "NoTimeout")
 
 
-def run_tumbling_stream(records: DataFrame, out_dir: str, ckpt_dir: str, grace_ms: int = 24 * 3600 * 1000) -> None:
-    """Ten-minute counts per user with a lateness limit applied per source partition."""
+def _window_counts(counted: DataFrame, retention: str | None) -> DataFrame:
+    """Counts per username and window; with ``retention`` a watermark on window start
+    trailing by that period lets Spark evict window state the stored table will not keep."""
+    if retention:
+        counted = counted.withColumn("ws_time", F.timestamp_millis("ws")).withWatermark("ws_time", retention)
+        keys = ["username", "ws_time", "ws", "we"]
+    else:
+        keys = ["username", "ws", "we"]
+    counts = counted.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("filecounts"), F.max("stream_ms").alias("stream_ms"))
+    return counts.drop("ws_time")
+
+
+def _retained_table(spark: SparkSession, path: str, retention_ms: int | None) -> DataFrame:
+    log = read_changelog(spark, path)
+    t = latest_per_key(log, ["username", "ws"])
+    if retention_ms is not None:
+        latest = log.select(F.max("stream_ms")).scalar()
+        t = t.filter(F.col("ws") > latest - F.lit(retention_ms))
+    return t.select("username", "ws", "we", "filecounts")
+
+
+def run_tumbling_stream(records: DataFrame, out_dir: str, ckpt_dir: str, grace_ms: int = 24 * 3600 * 1000,
+                        retention: str | None = None) -> None:
+    """Ten-minute counts per user with a lateness limit applied per source partition.
+
+    Without ``retention`` every window stays in state and in the table; with
+    it (for example "7 days") windows starting that long before the latest
+    event time leave both.
+    """
     counted = _graced(records, files.TUMBLE_MS, files.TUMBLE_MS, grace_ms)
-    counts = counted.groupBy("username", "ws", "we").agg(F.count(F.lit(1)).alias("filecounts"))
-    _changelog_query(counts, f"{out_dir}/file_tumbling", ckpt_dir)
+    _changelog_query(_window_counts(counted, retention), f"{out_dir}/file_tumbling", ckpt_dir)
 
 
-def tumbling_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_per_key(read_changelog(spark, f"{out_dir}/file_tumbling"), ["username", "ws"]) \
-        .select("username", "ws", "we", "filecounts")
+def tumbling_table(spark: SparkSession, out_dir: str, retention_ms: int | None = None) -> DataFrame:
+    return _retained_table(spark, f"{out_dir}/file_tumbling", retention_ms)
 
 
 def run_hopping_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
@@ -186,17 +212,11 @@ def run_hopping_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
     drop window state that retention would remove from the table anyway.
     """
     counted = _graced(records, files.HOP_SIZE_MS, files.HOP_ADVANCE_MS, files.HOP_GRACE_MS)
-    counted = counted.withColumn("ws_time", F.timestamp_millis("ws")).withWatermark("ws_time", HOP_RETENTION)
-    counts = counted.groupBy("username", "ws_time", "ws", "we").agg(
-        F.count(F.lit(1)).alias("filecounts"), F.max("stream_ms").alias("stream_ms"))
-    _changelog_query(counts.drop("ws_time"), f"{out_dir}/file_hopping", ckpt_dir)
+    _changelog_query(_window_counts(counted, HOP_RETENTION), f"{out_dir}/file_hopping", ckpt_dir)
 
 
 def hopping_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    log = read_changelog(spark, f"{out_dir}/file_hopping")
-    latest = log.select(F.max("stream_ms")).scalar()
-    t = latest_per_key(log, ["username", "ws"])
-    return t.filter(F.col("ws") > latest - F.lit(files.RETENTION_MS)).select("username", "ws", "we", "filecounts")
+    return _retained_table(spark, f"{out_dir}/file_hopping", files.RETENTION_MS)
 
 
 # Customer table merge --------------------------------------------------------------------------
