@@ -11,7 +11,7 @@ from ..streaming import jobs
 from ..streaming.io import topic_stream
 
 
-def _stream(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
+def topic_log_stream(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
     use_utc(spark)
     schema = spark.read.parquet(topic_path(base_dir, topic)).schema
     return topic_stream(spark, base_dir, topic, schema)
@@ -25,54 +25,54 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def account_balance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The balance job run as a stream to the end of the log; the stored balance table."""
     out, ckpt = _dirs(spark, "account_balance_stream")
-    jobs.run_balance_stream(_stream(spark, base_dir, "fund_transfers"), out, ckpt)
+    jobs.run_balance_stream(topic_log_stream(spark, base_dir, "fund_transfers"), out, ckpt)
     return jobs.balance_table(spark, out)
 
 
 def account_balance_trigger_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Coalesced balance updates, one row per account changed in each micro-batch."""
     out, ckpt = _dirs(spark, "account_balance_trigger_updates")
-    jobs.run_balance_stream(_stream(spark, base_dir, "fund_transfers"), out, ckpt)
+    jobs.run_balance_stream(topic_log_stream(spark, base_dir, "fund_transfers"), out, ckpt)
     return jobs.balance_trigger_updates(spark, out)
 
 
 def word_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "word_count_stream")
-    jobs.run_word_count_stream(_stream(spark, base_dir, "text_lines"), out, ckpt)
+    jobs.run_word_count_stream(topic_log_stream(spark, base_dir, "text_lines"), out, ckpt)
     return jobs.word_count_table(spark, out)
 
 
 def word_fold_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "word_fold_stream")
-    jobs.run_word_fold_stream(_stream(spark, base_dir, "text_lines"), out, ckpt)
+    jobs.run_word_fold_stream(topic_log_stream(spark, base_dir, "text_lines"), out, ckpt)
     return jobs.word_fold_table(spark, out)
 
 
 def netmask_count_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "netmask_count_stream")
-    jobs.run_netmask_stream(_stream(spark, base_dir, "net_configs"), out, ckpt)
+    jobs.run_netmask_stream(topic_log_stream(spark, base_dir, "net_configs"), out, ckpt)
     return jobs.netmask_table(spark, out)
 
 
 def color_preference_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "color_preference_stream")
-    jobs.run_preference_stream(_stream(spark, base_dir, "color_votes"), out, ckpt)
+    jobs.run_preference_stream(topic_log_stream(spark, base_dir, "color_votes"), out, ckpt)
     return jobs.preference_table(spark, out)
 
 
 def customer_quantity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "customer_quantity_stream")
-    jobs.run_join_stream(_stream(spark, base_dir, "cust_log"), _stream(spark, base_dir, "order_log"), out, ckpt)
+    jobs.run_join_stream(topic_log_stream(spark, base_dir, "cust_log"), topic_log_stream(spark, base_dir, "order_log"), out, ckpt)
     return jobs.join_table(spark, out)
 
 
 def file_tumbling_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "file_tumbling_stream")
-    jobs.run_tumbling_stream(_stream(spark, base_dir, "file_events"), out, ckpt)
+    jobs.run_tumbling_stream(topic_log_stream(spark, base_dir, "file_events"), out, ckpt)
     return jobs.tumbling_table(spark, out)
 
 
 def file_hopping_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out, ckpt = _dirs(spark, "file_hopping_stream")
-    jobs.run_hopping_stream(_stream(spark, base_dir, "file_events"), out, ckpt)
+    jobs.run_hopping_stream(topic_log_stream(spark, base_dir, "file_events"), out, ckpt)
     return jobs.hopping_table(spark, out)

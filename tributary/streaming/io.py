@@ -9,6 +9,7 @@ of the latest committed batch.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -39,14 +40,18 @@ class ChangelogSink:
     def __init__(self, path: str, transform=None):
         self.path = path.rstrip("/")
         self.transform = transform
+        self._commits: set[int] | None = None
 
     def _committed(self, spark: SparkSession, batch_id: int) -> bool:
-        """Whether this batch's commit marker exists (one small folder per batch)."""
-        try:
-            spark.read.parquet(f"{self.path}/_commits/batch_id={batch_id}")
-        except Exception:
-            return False
-        return True
+        """Whether this batch was committed; the stored markers are read once per run."""
+        if self._commits is None:
+            try:
+                markers = spark.read.option("basePath", f"{self.path}/_commits") \
+                    .parquet(f"{self.path}/_commits/batch_id=*").select("batch_id").distinct()
+                self._commits = {r["batch_id"] for r in markers.collect()}
+            except AnalysisException:
+                self._commits = set()
+        return batch_id in self._commits
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
@@ -56,6 +61,7 @@ class ChangelogSink:
         out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
         spark.createDataFrame([(batch_id,)], "committed long").write.mode("overwrite") \
             .parquet(f"{self.path}/_commits/batch_id={batch_id}")
+        self._commits.add(batch_id)
 
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
