@@ -44,6 +44,7 @@ def ordered_fold(df: DataFrame, key: str, order: list[str], value: str,
     """
     cols = [key, *order, value]
     sorted_rows = df.select(*cols).repartition(F.col(key)).sortWithinPartitions(key, *order)
+    names = ["key", "acc", "n", *(order if changes else [])]
     schema = FOLD_OUT if not changes else ", ".join(
         [FOLD_OUT] + [f"{f.name} {f.dataType.simpleString()}" for f in df.select(*order).schema.fields])
 
@@ -62,7 +63,7 @@ def ordered_fold(df: DataFrame, key: str, order: list[str], value: str,
                 if changes:
                     out.append((k, acc, n, *[getattr(row, c) for c in order]))
             if out:
-                yield pd.DataFrame(out, columns=[c.split()[0] for c in schema.split(", ")])
+                yield pd.DataFrame(out, columns=names)
         if current is not None and not changes:
             yield pd.DataFrame([(current, acc, n)], columns=["key", "acc", "n"])
 
