@@ -5,7 +5,7 @@ import os
 
 import pyarrow.parquet as pq
 
-from tributary.plans import balances, customers, files, preferences, words
+from tributary.plans import balances, customers, files, network, preferences, words
 from tributary.streaming import jobs
 from tributary.streaming.io import ChangelogSink, read_changelog, read_log_stream
 
@@ -144,3 +144,12 @@ def test_tumbling_stream_with_retention(spark, scratch, odd_dir):
         .agg({"event_ms": "max"}).first()[0]
     kept = everything.filter(everything.ws > latest - files.RETENTION_MS)
     assert_same(rows(jobs.tumbling_table(spark, out, files.RETENTION_MS)), rows(kept))
+
+
+def test_word_and_netmask_streams_with_bounded_copy_state(spark, scratch, odd_dir):
+    out = _run_in_two_parts(spark, f"{scratch}/w", odd_dir, "text_lines",
+                            lambda st, o, c: jobs.run_word_count_stream(st, o, c, copies_horizon="30 days"))
+    assert_same(rows(jobs.word_count_table(spark, out)), rows(words.word_count(spark, odd_dir)))
+    out = _run_in_two_parts(spark, f"{scratch}/n", odd_dir, "net_configs",
+                            lambda st, o, c: jobs.run_netmask_stream(st, o, c, copies_horizon="30 days"))
+    assert_same(rows(jobs.netmask_table(spark, out)), rows(network.netmask_count(spark, odd_dir)))

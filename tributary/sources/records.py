@@ -33,7 +33,7 @@ def arrival_struct(*extra: str) -> Column:
     return F.struct(F.col("offset"), F.col("partition"), *[F.col(c) for c in extra])
 
 
-def distinct_records(df: DataFrame, id_cols=RECORD_ID) -> DataFrame:
+def distinct_records(df: DataFrame, id_cols=RECORD_ID, horizon: str | None = None) -> DataFrame:
     """One row per record: drop exact copies of a (partition, offset).
 
     Copies are identical in every column, so any per-row projection of them
@@ -42,11 +42,14 @@ def distinct_records(df: DataFrame, id_cols=RECORD_ID) -> DataFrame:
     combined map-side (``dropDuplicates`` would keep text columns through a
     sort-based aggregate), and the shuffle is hashed on whole rows, which
     spreads evenly whatever the key skew. Project and filter first: it
-    shrinks what is shuffled.
+    shrinks what is shuffled. On a stream, ``horizon`` bounds the remembered
+    ids by broker time as in ``once_per_record`` (needs ``timestamp``).
     """
     missing = [c for c in id_cols if c not in df.columns]
     if missing:
         raise ValueError(f"record id columns missing: {missing}")
+    if df.isStreaming and horizon:
+        return df.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(list(id_cols))
     if df.isStreaming:
         return df.dropDuplicates(list(id_cols))
     return df.distinct()

@@ -71,28 +71,32 @@ def balance_trigger_updates(spark: SparkSession, out_dir: str) -> DataFrame:
 # Words and netmasks ----------------------------------------------------------------------------
 
 
-def run_word_count_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
-    _changelog_query(words.word_counts(words.tokenize(records)), f"{out_dir}/word_count", ckpt_dir)
+def run_word_count_stream(records: DataFrame, out_dir: str, ckpt_dir: str, copies_horizon: str | None = None) -> None:
+    """Word counts kept in state; ``copies_horizon`` bounds copy removal as in the balance stream."""
+    tokens = words.tokenize(records, copies_horizon=copies_horizon)
+    _changelog_query(words.word_counts(tokens), f"{out_dir}/word_count", ckpt_dir)
 
 
 def word_count_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(read_changelog(spark, f"{out_dir}/word_count"), ["word"])
 
 
-def run_word_fold_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
+def run_word_fold_stream(records: DataFrame, out_dir: str, ckpt_dir: str, copies_horizon: str | None = None) -> None:
     """The fold of a word's occurrences is fixed by their number; state keeps the count."""
     def render(df):
         return df.select("word", words.fold_text(F.col("word"), F.col("count")).alias("folded"))
 
-    _changelog_query(words.word_counts(words.tokenize(records)), f"{out_dir}/word_fold", ckpt_dir, render)
+    tokens = words.tokenize(records, copies_horizon=copies_horizon)
+    _changelog_query(words.word_counts(tokens), f"{out_dir}/word_fold", ckpt_dir, render)
 
 
 def word_fold_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(read_changelog(spark, f"{out_dir}/word_fold"), ["word"])
 
 
-def run_netmask_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
-    _changelog_query(network.netmask_counts(records), f"{out_dir}/netmask_count", ckpt_dir)
+def run_netmask_stream(records: DataFrame, out_dir: str, ckpt_dir: str, copies_horizon: str | None = None) -> None:
+    """Records per netmask kept in state; ``copies_horizon`` bounds copy removal."""
+    _changelog_query(network.netmask_counts(records, copies_horizon), f"{out_dir}/netmask_count", ckpt_dir)
 
 
 def netmask_table(spark: SparkSession, out_dir: str) -> DataFrame:
