@@ -73,7 +73,8 @@ def running(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
     """Add running aggregates per ``keys`` in ``order`` (a total order per key).
 
     ``chunk`` must be non-decreasing along ``order`` within a key (for example
-    an offset range when the order starts with offset). Keys must not be null.
+    an offset range when the order starts with offset). Rows with a null key
+    are left out (callers drop them first).
     """
     order_struct = F.struct(*[F.col(c) for c in order])
     # The join below implies non-null keys; stating it here keeps both of its
