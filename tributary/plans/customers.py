@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 from ..operators.scan import Running, running
 from ..operators.tables import VersionedTable, apply_batch, latest_by_key, live_table
 from ..session import new_work_dir, use_utc
-from ..sources.records import arrival_struct, distinct_records, read_topic, time_chunk
+from ..sources.records import arrival_struct, distinct_records, envelope_schema, read_topic, time_chunk
 
 CUSTOMERS = "cust_log"
 ORDERS = "order_log"
 CUSTOMER_FIELDS = ["ID", "CUST_NAME"]
 ORDER_FIELDS = ["ID", "ORDERQUANT"]
 CUSTOMER_SCHEMA = "key string, ID bigint, CUST_NAME string"
+# Declared record schemas of the two upsert logs.
+CUSTOMER_RECORD = envelope_schema("struct<ID: bigint, CUST_NAME: string>")
+ORDER_RECORD = envelope_schema("struct<ID: bigint, ORDERQUANT: bigint>")
 # Broker-time span of one chunk of the join's change scan (one hour, in microseconds).
 CHANGE_CHUNK_MICROS = 3_600_000_000
 MERGE_ORDER = ["timestamp", "source_rank", "offset", "partition"]
@@ -31,8 +34,10 @@ MERGE_BATCHES = 4
 
 
 def read_log(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
+    """One of the two logs, decoded under its declared record schema."""
     use_utc(spark)
-    return read_topic(spark, base_dir, topic, ["key", "value", "partition", "offset", "timestamp"])
+    schema = CUSTOMER_RECORD if topic == CUSTOMERS else ORDER_RECORD
+    return read_topic(spark, base_dir, topic, ["key", "value", "partition", "offset", "timestamp"], schema=schema)
 
 
 def declared_table(records: DataFrame, fields: list[str]) -> DataFrame:

@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 from ..functions.text import json_string_literal
 from ..session import new_work_dir, use_utc
 from ..sources.avro import KEYED_NET_CONFIG_SCHEMA, read_avro, write_avro
-from ..sources.records import distinct_records, read_topic
+from ..sources.records import distinct_records, envelope_schema, read_topic
 
 TOPIC = "net_configs"
 NET_FIELDS = ("inet", "netmask", "broadcast", "packetsRecieved", "activeStatus")
+# Declared record schema of the network topic (field names as published).
+NET_RECORD = envelope_schema(
+    "struct<inet: string, netmask: string, broadcast: string, packetsRecieved: int, activeStatus: boolean>")
 
 
 def read_net(spark: SparkSession, base_dir: str, columns=("key", "value", "partition", "offset")) -> DataFrame:
     use_utc(spark)
-    return read_topic(spark, base_dir, TOPIC, list(columns))
+    return read_topic(spark, base_dir, TOPIC, list(columns), schema=NET_RECORD)
 
 
 def rekey_by_netmask(records: DataFrame, copies_horizon: str | None = None) -> DataFrame:

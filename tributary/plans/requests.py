@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from ..functions.instants import parse_zoned_datetime
 from ..session import use_utc
 from ..sources.avro import FILE_REQUEST_SCHEMA, read_avro
-from ..sources.records import distinct_records, read_topic
+from ..sources.records import distinct_records, envelope_schema, read_topic
 
 TOPIC = "file_requests"
+# Declared record schema of the request topic.
+REQUEST_RECORD = envelope_schema("struct<startime: string, filename: string, timestamp: string>")
 
 
 def typed_requests(records: DataFrame) -> DataFrame:
@@ -39,7 +41,7 @@ REQUESTS_VIEW = "userfiles"
 def file_request_times(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed file requests with event time parsed from the zoned timestamp; registered as ``userfiles``."""
     use_utc(spark)
-    typed = typed_requests(read_topic(spark, base_dir, TOPIC, ["value", "partition", "offset"]))
+    typed = typed_requests(read_topic(spark, base_dir, TOPIC, ["value", "partition", "offset"], schema=REQUEST_RECORD))
     typed.createOrReplaceTempView(REQUESTS_VIEW)
     return typed
 

@@ -20,9 +20,19 @@ def topic_path(base_dir: str, topic: str) -> str:
     return f"{base_dir.rstrip('/')}/{topic}.parquet"
 
 
-def read_topic(spark: SparkSession, base_dir: str, topic: str, columns=None) -> DataFrame:
-    """Read a topic dump, keeping only ``columns`` so the scan prunes the rest."""
-    df = spark.read.parquet(topic_path(base_dir, topic))
+def envelope_schema(value_type: str) -> str:
+    """The record envelope with the given value type (DDL)."""
+    return f"key string, value {value_type}, partition int, offset bigint, timestamp timestamp"
+
+
+def read_topic(spark: SparkSession, base_dir: str, topic: str, columns=None, schema: str | None = None) -> DataFrame:
+    """Read a topic dump, keeping only ``columns`` so the scan prunes the rest.
+
+    With ``schema`` the records are decoded under that declared schema
+    rather than whatever the files carry.
+    """
+    reader = spark.read.schema(schema) if schema else spark.read
+    df = reader.parquet(topic_path(base_dir, topic))
     if columns:
         df = df.select(*columns)
     return df
