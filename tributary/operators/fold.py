@@ -25,6 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import ship_package
+
 FOLD_OUT = "key string, acc string, n long"
 FOLD_STATE = "acc string, n long, last_order string"
 
@@ -42,6 +44,7 @@ def ordered_fold(df: DataFrame, key: str, order: list[str], value: str,
     (text). Output: key, acc, n (values folded so far); with ``changes`` one
     row per input row (plus its order columns), else one row per key.
     """
+    ship_package(df.sparkSession)
     cols = [key, *order, value]
     sorted_rows = df.select(*cols).repartition(F.col(key)).sortWithinPartitions(key, *order)
     names = ["key", "acc", "n", *(order if changes else [])]
@@ -97,6 +100,7 @@ def stream_fold_function(init: Callable[[], str], step: Callable[[str, object, s
 def stream_fold(df: DataFrame, key: str, order: list[str], value: str,
                 init: Callable[[], str], step: Callable[[str, object, str], str]) -> DataFrame:
     """Streaming fold per key: emits the key's accumulator after each micro-batch that touches it."""
+    ship_package(df.sparkSession)
     fn = stream_fold_function(init, step, order, value)
     return df.select(key, *order, value).groupBy(key).applyInPandasWithState(
         fn, FOLD_OUT, FOLD_STATE, "update", "NoTimeout")

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ..session import ship_package
+
 
 def tap(df: DataFrame, observation: Observation, action: Callable | None = None) -> DataFrame:
     """Count the rows into ``observation`` and run ``action(row)`` once per row.
@@ -18,6 +20,7 @@ def tap(df: DataFrame, observation: Observation, action: Callable | None = None)
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     if action is None:
         return observed
+    ship_package(df.sparkSession)
 
     def passthrough(batches):
         for batch in batches:

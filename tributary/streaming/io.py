@@ -9,6 +9,8 @@ of the latest committed batch.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,15 @@ def topic_stream(spark: SparkSession, base_dir: str, topic: str, schema, **kw) -
     return read_log_stream(spark, base_dir, schema, file_glob=f"{topic}.parquet", **kw)
 
 
+def _may_exist(path: str) -> bool:
+    """False only for a local path known to be missing; remote paths are tried by reading."""
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    elif "://" in path:
+        return True
+    return os.path.exists(path)
+
+
 class ChangelogSink:
     """``foreachBatch`` target writing each micro-batch once, keyed by its batch id."""
 
@@ -44,6 +55,8 @@ class ChangelogSink:
 
     def _committed(self, spark: SparkSession, batch_id: int) -> bool:
         """Whether this batch was committed; the stored markers are read once per run."""
+        if self._commits is None and not _may_exist(f"{self.path}/_commits"):
+            self._commits = set()
         if self._commits is None:
             try:
                 markers = spark.read.option("basePath", f"{self.path}/_commits") \

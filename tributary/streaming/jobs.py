@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.instants import instant_text_millis
 from ..operators.tables import VersionedTable, apply_batch, latest_by_key
 from ..plans import balances, customers, files, network, preferences, words
+from ..session import ship_package
 from ..sources.records import arrival_struct
 from . import state as S
 from .io import ChangelogSink, latest_per_key, read_changelog, run_all_to_end
@@ -113,6 +114,7 @@ def run_preference_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> No
     votes = _appended(preferences.distinct_records(kept), f"{out_dir}/user_votes", f"{ckpt_dir}/user_votes")
     rejected = s.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
     rejects = _appended(preferences.distinct_records(rejected), f"{out_dir}/color_vote_rejects", f"{ckpt_dir}/rejects")
+    ship_package(records.sparkSession)
     moves = kept.groupBy("user").applyInPandasWithState(
         S.regroup_with_retraction, S.PREFERENCE_OUT, S.PREFERENCE_STATE, "append", "NoTimeout")
     counts = moves.groupBy("colour").agg(F.sum("weight").alias("users"))
@@ -167,6 +169,7 @@ def join_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def _graced(records: DataFrame, size_ms: int, advance_ms: int, grace_ms: int) -> DataFrame:
     ev = files.user_events(files.parse_file_events(records)).select("partition", "offset", "username", "event_ms")
+    ship_package(records.sparkSession)
     fn = S.grace_windows_function(size_ms, advance_ms, grace_ms)
     return ev.groupBy("partition").applyInPandasWithState(fn, S.GRACE_OUT, S.GRACE_STATE, "append", "NoTimeout")
 
