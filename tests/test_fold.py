@@ -46,6 +46,8 @@ def test_stream_fold_over_batches(spark, scratch):
         pq.write_table(pa.table({"key": [r[0] for r in part], "offset": pa.array([r[1] for r in part], pa.int64()),
                                  "partition": pa.array([r[2] for r in part], pa.int32()),
                                  "v": [r[3] for r in part]}), f"{inbox}/part-{i}.parquet")
+        # The file source takes new files oldest first; give them distinct modification times.
+        os.utime(f"{inbox}/part-{i}.parquet", (1_700_000_000 + i, 1_700_000_000 + i))
     schema = "key string, offset long, partition int, v string"
     stream = read_log_stream(spark, inbox, schema, max_files_per_trigger=1)
     folded = stream_fold(stream, "key", ["offset", "partition"], "v", seed, prepend_offset)

@@ -29,12 +29,16 @@ def _split(src: str, folder: str, parts: int) -> list[str]:
 
 
 def _stage(paths, folder, upto):
+    """Copy the first ``upto`` parts into the stream's input folder, oldest first."""
     os.makedirs(folder, exist_ok=True)
-    for p in paths[:upto]:
+    for i, p in enumerate(paths[:upto]):
         dst = os.path.join(folder, os.path.basename(p))
         if not os.path.exists(dst):
             with open(p, "rb") as a, open(dst, "wb") as b:
                 b.write(a.read())
+            # The file source takes new files oldest first; keep the parts in arrival order.
+            stamp = 1_700_000_000 + i
+            os.utime(dst, (stamp, stamp))
 
 
 def _run_in_two_parts(spark, scratch, odd_dir, topic, run):
