@@ -157,3 +157,20 @@ def test_word_and_netmask_streams_with_bounded_copy_state(spark, scratch, odd_di
     out = _run_in_two_parts(spark, f"{scratch}/n", odd_dir, "net_configs",
                             lambda st, o, c: jobs.run_netmask_stream(st, o, c, copies_horizon="30 days"))
     assert_same(rows(jobs.netmask_table(spark, out)), rows(network.netmask_count(spark, odd_dir)))
+
+
+def test_compacted_changelog_reads_the_same_table(spark, scratch, odd_dir):
+    from tributary.streaming.io import compact_changelog
+
+    schema = spark.read.parquet(f"{odd_dir}/fund_transfers.parquet").schema
+    parts = _split(f"{odd_dir}/fund_transfers.parquet", f"{scratch}/parts", 4)
+    inbox, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+    _stage(parts, inbox, 2)
+    jobs.run_balance_stream(read_log_stream(spark, inbox, schema, max_files_per_trigger=1), out, ckpt)
+    assert compact_changelog(spark, f"{out}/balance_changes", ["key"]) == 1
+    _stage(parts, inbox, 4)
+    jobs.run_balance_stream(read_log_stream(spark, inbox, schema, max_files_per_trigger=1), out, ckpt)
+    expected = rows(balances.account_balance(spark, odd_dir))
+    assert_same(rows(jobs.balance_table(spark, out)), expected)
+    assert compact_changelog(spark, f"{out}/balance_changes", ["key"]) == 3
+    assert_same(rows(jobs.balance_table(spark, out)), expected)

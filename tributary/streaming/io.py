@@ -77,13 +77,62 @@ class ChangelogSink:
         self._commits.add(batch_id)
 
 
-def read_changelog(spark: SparkSession, path: str) -> DataFrame:
-    """All committed changelog rows, with their ``batch_id``."""
-    path = path.rstrip("/")
-    commits = spark.read.option("basePath", f"{path}/_commits").parquet(f"{path}/_commits/batch_id=*") \
+def _committed_ids(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("basePath", f"{path}/_commits").parquet(f"{path}/_commits/batch_id=*") \
         .select("batch_id").distinct()
+
+
+def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    if not _may_exist(f"{path}/_snapshots/done"):
+        return None
+    try:
+        marks = spark.read.option("basePath", f"{path}/_snapshots/done").parquet(f"{path}/_snapshots/done/upto=*")
+    except AnalysisException:
+        return None
+    row = marks.agg(F.max("upto").alias("m")).first()
+    return None if row is None else row["m"]
+
+
+def read_batches(spark: SparkSession, path: str) -> DataFrame:
+    """Every committed micro-batch's rows as written, with their ``batch_id`` (no snapshot)."""
+    path = path.rstrip("/")
     rows = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
-    return rows.join(commits, on="batch_id", how="left_semi")
+    return rows.join(_committed_ids(spark, path), on="batch_id", how="left_semi")
+
+
+def read_changelog(spark: SparkSession, path: str) -> DataFrame:
+    """All committed changelog rows, with their ``batch_id``.
+
+    When the log has been compacted, the newest snapshot stands for every
+    batch up to it (its rows carry that batch id) and only later batches are
+    read; the batch folder filter prunes the rest before any file is opened.
+    """
+    path = path.rstrip("/")
+    committed = read_batches(spark, path)
+    upto = _latest_snapshot(spark, path)
+    if upto is None:
+        return committed
+    snap = spark.read.parquet(f"{path}/_snapshots/rows/upto={upto}")
+    return snap.unionByName(committed.filter(F.col("batch_id") > upto))
+
+
+def compact_changelog(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+    """Fold the committed batches into a snapshot of the latest row per key.
+
+    Returns the batch id the snapshot reaches. The snapshot is written first
+    and marked done after, so a failure part-way leaves reads unchanged.
+    Batch folders stay in place; reads simply start from the snapshot.
+    """
+    path = path.rstrip("/")
+    log = read_changelog(spark, path)
+    upto = log.agg(F.max("batch_id").alias("m")).first()["m"]
+    if upto is None or upto == _latest_snapshot(spark, path):
+        return upto
+    latest_per_key(log, keys).withColumn("batch_id", F.lit(upto).cast("long")) \
+        .write.mode("overwrite").parquet(f"{path}/_snapshots/rows/upto={upto}")
+    spark.createDataFrame([(upto,)], "reached long").write.mode("overwrite") \
+        .parquet(f"{path}/_snapshots/done/upto={upto}")
+    return upto
 
 
 def latest_per_key(changelog: DataFrame, keys: list[str]) -> DataFrame:

@@ -17,7 +17,7 @@ from ..plans import balances, customers, files, network, preferences, words
 from ..session import ship_package
 from ..sources.records import arrival_struct
 from . import state as S
-from .io import ChangelogSink, latest_per_key, read_changelog, run_all_to_end
+from .io import ChangelogSink, latest_per_key, read_batches, read_changelog, run_all_to_end
 
 HOP_RETENTION = "7 days"
 
@@ -66,7 +66,7 @@ def balance_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def balance_trigger_updates(spark: SparkSession, out_dir: str) -> DataFrame:
     """The coalesced updates: one row per account changed in each micro-batch."""
-    return read_changelog(spark, f"{out_dir}/balance_changes").select("batch_id", "key", "count", "balance", "time")
+    return read_batches(spark, f"{out_dir}/balance_changes").select("batch_id", "key", "count", "balance", "time")
 
 
 # Words and netmasks ----------------------------------------------------------------------------
