@@ -15,7 +15,7 @@ from ..functions.instants import instant_text_millis
 from ..operators.tables import VersionedTable, apply_batch, latest_by_key
 from ..plans import balances, customers, files, network, preferences, words
 from ..session import ship_package
-from ..sources.records import arrival_struct
+from ..sources.records import arrival_struct, distinct_records
 from . import state as S
 from .io import ChangelogSink, latest_per_key, read_batches, read_changelog, run_all_to_end
 
@@ -111,9 +111,9 @@ def run_preference_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> No
     """Cleaned votes written keyed by user; latest colour per user in state; counts with retraction."""
     s = preferences.split_votes(records)
     kept = s.filter(F.col("kept")).select("partition", "offset", "user", "colour")
-    votes = _appended(preferences.distinct_records(kept), f"{out_dir}/user_votes", f"{ckpt_dir}/user_votes")
+    votes = _appended(distinct_records(kept), f"{out_dir}/user_votes", f"{ckpt_dir}/user_votes")
     rejected = s.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
-    rejects = _appended(preferences.distinct_records(rejected), f"{out_dir}/color_vote_rejects", f"{ckpt_dir}/rejects")
+    rejects = _appended(distinct_records(rejected), f"{out_dir}/color_vote_rejects", f"{ckpt_dir}/rejects")
     ship_package(records.sparkSession)
     moves = kept.groupBy("user").applyInPandasWithState(
         S.regroup_with_retraction, S.PREFERENCE_OUT, S.PREFERENCE_STATE, "append", "NoTimeout")
