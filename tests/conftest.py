@@ -25,7 +25,8 @@ def spark():
     from tributary.session import local_session
 
     ckpt = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    s = local_session(app="tributary-tests", cores="4", shuffle_partitions=4, checkpoint_dir=ckpt)
+    s = local_session(app="tributary-tests", cores="4", shuffle_partitions=4, checkpoint_dir=ckpt,
+                      warehouse_dir=f"{ckpt}/warehouse")
     yield s
     s.stop()
 

@@ -10,6 +10,8 @@ from tributary.operators.scan import Running, running
 from tributary.plans import balances, network, preferences
 from tributary.sources.records import offset_chunk
 
+from .helpers import assert_same, rows
+
 
 def _plan(df, executed=False):
     """The physical plan as ``explain`` prints it; after execution, the final adaptive plan only."""
@@ -41,3 +43,15 @@ def test_running_aggregate_reads_its_input_once(spark, odd_dir):
     plan = _plan(r, executed=True)
     assert "ReusedExchange" in plan
     assert plan.count("FileScan parquet") == 1
+
+
+def test_bucketed_log_removes_copies_without_a_shuffle(spark, odd_dir):
+    from tributary.sources.records import save_bucketed_log
+
+    name = "fund_transfers_bucketed"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    save_bucketed_log(spark.read.parquet(f"{odd_dir}/fund_transfers.parquet"), name, 8)
+    df = balances.balance_table(balances.accepted_transfers(spark.table(name)))
+    plan = _plan(df)
+    assert plan.count("Exchange hashpartitioning") == 1 and "hashpartitioning(key" in plan
+    assert_same(rows(df), rows(balances.account_balance(spark, odd_dir)))

@@ -48,7 +48,7 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def local_session(app: str = "tributary", cores: str = "*", shuffle_partitions: int = 8,
-                  checkpoint_dir: str | None = None) -> SparkSession:
+                  checkpoint_dir: str | None = None, warehouse_dir: str | None = None) -> SparkSession:
     """A local session configured as the jobs expect (used by tests and tools)."""
     b = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -65,6 +65,8 @@ def local_session(app: str = "tributary", cores: str = "*", shuffle_partitions:
     )
     if checkpoint_dir:
         b = b.config("spark.checkpoint.dir", checkpoint_dir)
+    if warehouse_dir:
+        b = b.config("spark.sql.warehouse.dir", warehouse_dir)
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():

@@ -96,3 +96,13 @@ def offset_chunk(size: int, offset: str = "offset") -> Column:
 def time_chunk(ts: Column, micros: int) -> Column:
     """Bucket of event or broker time, ``micros`` long; buckets follow time order."""
     return F.floor(F.unix_micros(ts) / F.lit(micros)).cast("long")
+
+
+def save_bucketed_log(df: DataFrame, table: str, buckets: int) -> None:
+    """Store a log as a catalog table bucketed and sorted by record id.
+
+    Every copy of a record lands in the same bucket, so copy removal over
+    ``spark.table(table)`` needs no shuffle; pass that table to the jobs'
+    DataFrame functions in place of a dump.
+    """
+    df.write.bucketBy(buckets, *RECORD_ID).sortBy(*RECORD_ID).saveAsTable(table)
