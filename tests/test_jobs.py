@@ -38,3 +38,13 @@ def test_custom_expansion(spark, odd_dir):
     lines = words.read_lines(spark, odd_dir)
     chars = words.tokenize(lines, expand=lambda c: F.split(c, ""))
     assert chars.filter(F.length("word") > 1).count() == 0
+
+
+def test_command_line_jobs(spark, odd_dir, scratch):
+    from tributary.__main__ import main
+    from tributary.streaming import jobs
+
+    main(["netmask", odd_dir, f"{scratch}/batch"])
+    assert_same(rows(spark.read.parquet(f"{scratch}/batch/netmask_count")), rows(network.netmask_count(spark, odd_dir)))
+    main(["word-count-stream", odd_dir, f"{scratch}/stream", "--checkpoint", f"{scratch}/ckpt"])
+    assert_same(rows(jobs.word_count_table(spark, f"{scratch}/stream")), rows(words.word_count(spark, odd_dir)))
