@@ -33,7 +33,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None  # sessions without a local SparkContext (Spark Connect) rely on the setting
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for checkpoints "
@@ -85,8 +88,12 @@ def ship_package(spark: SparkSession) -> None:
     is harmless; otherwise the package is zipped and added with
     ``addPyFile``, the same mechanism as ``--py-files``.
     """
-    sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    try:
+        sc = spark.sparkContext
+        app = sc.applicationId
+    except Exception:
+        sc, app = None, spark.sessionId if hasattr(spark, "sessionId") else str(id(spark))
+    if app in _SHIPPED:
         return
     pkg = os.path.dirname(os.path.abspath(__file__))
     base = os.path.dirname(pkg)
@@ -97,5 +104,8 @@ def ship_package(spark: SparkSession) -> None:
                 if name.endswith(".py"):
                     path = os.path.join(folder, name)
                     z.write(path, os.path.relpath(path, base))
-    sc.addPyFile(archive)
-    _SHIPPED.add(sc.applicationId)
+    if sc is not None:
+        sc.addPyFile(archive)
+    else:
+        spark.addArtifacts(archive, pyfile=True)  # Spark Connect sessions
+    _SHIPPED.add(app)
