@@ -50,3 +50,12 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     hot = F.broadcast(groups.where(F.col(size) > least))
     rest = groups.where(F.col(size) <= least)
     return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(rest, key))
+
+
+def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """``docs`` except those whose doc_id is in ``gone``, with all their columns.
+
+    Rows without a doc_id can't be told apart and are kept; rows that repeat one are written once.
+    """
+    named = docs.where("doc_id IS NOT NULL").join(gone.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return named.unionByName(docs.where("doc_id IS NULL"))

@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import join_groups, read_table, stored
+from tributary.llm.common import join_groups, read_table, stored, without
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 INDEX_SCHEMA = "digest binary, keep_id bigint"
@@ -70,9 +70,8 @@ def with_new_index(docs: DataFrame, buckets: int = 64) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; rows that repeat a doc_id are written once."""
-    kept = with_new_index(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """The documents that stay, with all their columns; those without a doc_id all stay."""
+    return without(docs, with_new_index(docs).where("NOT kept"))
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
