@@ -9,8 +9,6 @@ Pairs in a cell that pass the lower bound are verified on the fingerprints thems
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
@@ -19,17 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tributary.llm.common import join_groups, map_batches, read_table, stored, without
+from tributary.llm.common import join_groups, map_batches, read_table, stored, without, word_blocks
 from tributary.llm.components import connected_components
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
 HASH_SEED = 42
 
-# Bytes of text split into words at once, which bounds the memory that a very long text takes.
-BLOCK_BYTES = 1 << 20
-SPACE = re.compile(rb"[\x20\x09-\x0D]")
-
 # A segment is a pair of bits. This has the lower bit of each pair set.
 LOWER_BITS = 0x5555555555555555
 
@@ -40,17 +34,6 @@ SPARE_GROUPS = 3
 CELL_BLOCK = 1_000
 
 
-def word_blocks(text: bytes, overlap: int) -> Iterator[list[bytes]]:
-    """The words of a text in lists, each starting with the last ``overlap`` words of the one before."""
-    kept, at = [], 0
-    while at < len(text):
-        space = SPACE.search(text, at + BLOCK_BYTES)
-        end = space.start() if space else len(text)
-        words = kept + text[at:end].split()
-        yield words
-        kept, at = words[max(0, len(words) - overlap):], end
-
-
 def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
     """64 bits, each set if it is set in over half of the hashes of the text's word shingles.
 
