@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 
 from tributary.session import new_work_dir, ship_package
 
+# Spark's setting by which a query removes its shuffle files when it ends.
+REMOVE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # Bytes of one Arrow batch sent to Python, so that very long texts don't add up in a worker.
 BATCH_BYTES = 8 << 20
 
@@ -29,11 +32,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the shared checkpoint folder and read it back.
 
-    Later steps then start from files that survive the loss of an executor.
+    Later steps then start from files that survive the loss of an executor, and the shuffle files
+    of this one are removed as soon as it is written.
     """
-    path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    before = spark.conf.get(REMOVE_SHUFFLE_FILES, "false")
+    spark.conf.set(REMOVE_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(REMOVE_SHUFFLE_FILES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],

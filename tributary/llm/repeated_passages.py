@@ -25,7 +25,7 @@ from tributary.session import ship_package
 WINDOW_WORDS = 20
 
 # Words of an anchor; a power of two.
-ANCHOR_WORDS = 8
+ANCHOR_WORDS = 4
 
 # Stretches of one shard, about. An anchor with more is dealt out by whole windows.
 SHARD_STRETCHES = 10_000
@@ -59,7 +59,7 @@ def shared_stretches(docs: DataFrame, window: int) -> DataFrame:
                                                      ["doc_id", "anchor", "start", "windows"])
                     before += max(0, len(words) - window + 1)
 
-    found = stored(map_batches(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), anchor_batches,
+    found = stored(map_batches(docs.select("doc_id", "text"), anchor_batches,
                                "doc_id bigint, anchor bigint, start bigint, windows int"), "anchors")
     repeated = stored(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"), "repeated-anchors")
     shared = join_groups(found, repeated, "anchor", "n").withColumn("split", F.col("n") > SHARD_STRETCHES)
@@ -115,7 +115,7 @@ def repeated_ranges(docs: DataFrame, stretches: DataFrame, window: int) -> DataF
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.binary(), pa.int64(), pa.int64()), strict=True)],
                                              ["key", "words", "doc_id", "start"])
 
-    dealt = map_batches(docs.select("doc_id", "text").join(stretches, "doc_id"), cut_batches, "key bigint, words binary, doc_id bigint, start bigint")
+    dealt = map_batches(docs.join(stretches, "doc_id"), cut_batches, "key bigint, words binary, doc_id bigint, start bigint")
     # Of stretches with the same wording, which may be a large part of the corpus, only the first is indexed.
     firsts = dealt.groupBy("key", "words").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("key", "words", "first.*")
     shards = stretches.agg(F.sum(F.size("stretches"))).first()[0] or 0
@@ -133,8 +133,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     texts as given. A null text has no words. Rows that repeat a doc_id are the same document and
     not earlier than each other; a document without a doc_id takes no part and keeps all words.
     """
-    stretches = shared_stretches(docs, window)
-    ranges = repeated_ranges(docs, stretches, window)
+    # Both joins take the same rows, so the texts are shuffled once.
+    named, unnamed = (docs.select("doc_id", "text").where(f"doc_id IS {x}") for x in ("NOT NULL", "NULL"))
+    stretches = shared_stretches(named, window)
+    ranges = repeated_ranges(named, stretches, window)
 
     def keep_batches(batches):
         for batch in batches:
@@ -153,8 +155,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(removed, pa.list_(pa.list_(pa.int64()))), pa.array(kept, pa.binary()).cast(pa.string())],
                                              ["doc_id", "n_words", "removed", "kept"])
 
-    joined = docs.select("doc_id", "text").join(stretches, "doc_id", "left").join(ranges, "doc_id", "left")
-    return map_batches(joined, keep_batches, "doc_id bigint, n_words bigint, removed array<array<bigint>>, kept string")
+    joined = named.join(stretches, "doc_id", "left").join(ranges, "doc_id", "left")
+    return map_batches(joined.unionByName(unnamed, allowMissingColumns=True), keep_batches, "doc_id bigint, n_words bigint, removed array<array<bigint>>, kept string")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
