@@ -78,11 +78,11 @@ class OrdinalModel:
         return 1 / (1 + np.exp(self.thresholds - score))
 
 
-def fit(found: list[list[int]], grades: np.ndarray) -> OrdinalModel:
+def fit(found: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
     """Maximum likelihood with shrinkage, by Adam steps on all rows. Without rows every text gets the highest grade."""
     if not found:
         return OrdinalModel({}, np.full(GRADES - 1, -np.inf))
-    slots, column, count = np.unique(np.concatenate([np.array(x, np.int64) for x in found]), return_inverse=True, return_counts=True)
+    slots, column, count = np.unique(np.concatenate(found), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(len(found)), [len(x) for x in found])
     often = count[column] >= LEAST_DOCUMENTS
     row, column = row[often], column[often]
@@ -111,12 +111,12 @@ def fit_on(docs: DataFrame, ratings: DataFrame, documents: int = FITTED_DOCUMENT
 
     def feature_batches(batches):
         for batch in batches:
-            found = [features(text or "") for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["grade"], pa.array(found, pa.list_(pa.int64()))], ["grade", "features"])
+            found = [np.array(features(text or ""), np.uint32).tobytes() for text in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch["grade"], pa.array(found, pa.binary())], ["grade", "features"])
 
     joined = docs.select("doc_id", "text").join(F.broadcast(rated), "doc_id").select(F.col("grade").cast("int").alias("grade"), "text")
-    rows = map_batches(joined, feature_batches, "grade int, features array<bigint>").collect()
-    return fit([r["features"] for r in rows], np.array([r["grade"] for r in rows], int))
+    rows = map_batches(joined, feature_batches, "grade int, features binary").collect()
+    return fit([np.frombuffer(r["features"], np.uint32) for r in rows], np.array([r["grade"] for r in rows], int))
 
 
 def grade_documents(docs: DataFrame, model: OrdinalModel) -> DataFrame:
