@@ -26,14 +26,18 @@ GOOD = 2
 FITTED_DOCUMENTS = 6_000
 
 # Features that fewer of them share are left out.
-LEAST_DOCUMENTS = 3
+LEAST_DOCUMENTS = 10
 
-# Gradient steps over all of them, step size, and how strongly weights are drawn to zero.
-STEPS, STEP, SHRINKAGE = 300, 0.05, 1e-3
+# Gradient steps over all of them, step size, and the pull towards zero, which removes the weights of
+# common words: a long text would otherwise add up so many that one telling word is lost.
+STEPS, STEP, SHRINKAGE = 200, 0.1, 5e-4
 
 # A document is kept if it is good with at least this probability.
 KEEP_PROBABILITY = 0.5
 
+# Lengths of the beginnings of words that stand for all their forms.
+STEM_BYTES = (4, 6)
+
 CHUNK_BYTES = 1 << 20
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 WORD = re.compile(rb"[a-z\x80-\xff]+")
@@ -41,7 +45,7 @@ MARKS = re.compile(rb"[!-/:-@\[-`{-~]{2,}|(?<!\S)[!-/:-@\[-`{-~](?!\S)")
 
 
 def features(text: str) -> list[int]:
-    """Hashes of a text's features: its words, and in steps its shares of shouted, marked and repeated words.
+    """Hashes of a text's features: its words, their stems, and in steps its shares of shouted, marked and repeated words.
 
     A word counts once, so that a telling word weighs the same in a text of any length. Long texts
     are read in chunks.
@@ -62,7 +66,8 @@ def features(text: str) -> list[int]:
         at = end
     shares = {"shouted": shouted, "marked": marked, "repeated": repeated}
     steps = [f"{name} {step}".encode() for name, count in shares.items() for step in range(round(10 * min(1, 2 * count / max(n, 1))))]
-    return [*map(xxh32_intdigest, words), *map(xxh32_intdigest, steps)]
+    stems = {b"%s*" % word[:n] for word in words for n in STEM_BYTES if len(word) > n}
+    return [*map(xxh32_intdigest, words), *map(xxh32_intdigest, stems), *map(xxh32_intdigest, steps)]
 
 
 @dataclass(frozen=True)
@@ -96,13 +101,15 @@ def fit(found: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
         slope = np.zeros(GRADES + 1)
         np.add.at(slope, grades, at_least * (1 - at_least) / chance)
         np.add.at(slope, grades + 1, -above * (1 - above) / chance)
-        downhill = [np.bincount(column, (at_least + above - 1)[row], len(slots)) / len(found) + SHRINKAGE * weights, slope[1:-1] / len(found)]
+        downhill = [np.bincount(column, (at_least + above - 1)[row], len(slots)) / len(found), slope[1:-1] / len(found)]
         for values, gradient, (mean, square) in zip((weights, thresholds), downhill, moments, strict=True):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
             values -= STEP * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
+        pull = STEP * SHRINKAGE / (np.sqrt(moments[0][1] / (1 - 0.99**step)) + 1e-8)
+        weights -= np.clip(weights, -pull, pull)
         thresholds.sort()
-    return OrdinalModel({int(s): float(w) for s, w, n in zip(slots, weights, count, strict=True) if n >= LEAST_DOCUMENTS}, thresholds)
+    return OrdinalModel({int(s): float(w) for s, w, n in zip(slots, weights, count, strict=True) if w and n >= LEAST_DOCUMENTS}, thresholds)
 
 
 def fit_on(docs: DataFrame, ratings: DataFrame, documents: int = FITTED_DOCUMENTS) -> OrdinalModel:

@@ -103,23 +103,34 @@ def redact(docs: DataFrame, repository: str = "source", owner: str = "source", m
     ``n_chars``, if there is such a column, follows the new text. Rows that repeat a doc_id must
     repeat its text too; each of them is kept.
     """
-    live = F.filter("spans", lambda s: s["live"])
-    spans = (scan_secrets(docs, repository, owner).select("doc_id", F.transform(live, lambda s: F.struct(s["start"], s["end"])).alias("_live"))
-             .where(F.size("_live") > 0).dropDuplicates(["doc_id"]))
-    # Kept text, and where the next kept stretch starts; overlapping spans leave one mark.
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-
-    def cut(done, span):
-        before = F.substring("text", done["at"] + 1, span["start"] - done["at"])
-        text = F.when(span["start"] < done["at"], done["text"]).otherwise(F.concat(done["text"], before, F.lit(mark)))
-        return F.struct(text.alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
-
-    def rest(done):
-        return F.concat(done["text"], F.substring("text", done["at"] + 1, F.char_length("text")))
-
-    text = F.when(F.isnull("_live"), F.col("text")).otherwise(F.aggregate("_live", start, cut, rest))
-    columns = {"text": text} | ({"n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return docs.join(spans, "doc_id", "left").withColumns(columns).select(*docs.columns)
+    def cut_batches(batches):
+        """What stays between the spans (start, length), and by how much the text's length changes."""
+        for batch in batches:
+            kept, change = [], []
+            for spans in batch["spans"].to_pylist():
+                at, parts, removed = 0, [], 0
+                for span in spans:
+                    if span["start"] >= at:
+                        parts.append({"at": at, "n": span["start"] - at})
+                        removed += span["end"] - span["start"]
+                        at = span["end"]
+                    elif span["end"] > at:  # overlapping spans leave one mark
+                        removed += span["end"] - at
+                        at = span["end"]
+                kept.append([*parts, {"at": at, "n": 2**31 - 1 - at}])
+                change.append(len(mark) * len(parts) - removed)
+            part = pa.list_(pa.struct([("at", pa.int32()), ("n", pa.int32())]))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(kept, part), pa.array(change, pa.int64())], ["doc_id", "_kept", "_change"])
+
+    live = F.transform(F.filter("spans", lambda s: s["live"]), lambda s: F.struct(s["start"], s["end"]))
+    spans = scan_secrets(docs, repository, owner).select("doc_id", live.alias("spans")).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
+    cuts = map_batches(spans, cut_batches, "doc_id bigint, _kept array<struct<at:int,n:int>>, _change bigint")
+    text = F.array_join(F.transform("_kept", lambda part: F.substring("text", part["at"] + 1, part["n"])), mark)
+    columns = {"text": F.when(F.isnull("_kept"), F.col("text")).otherwise(text)}
+    if "n_chars" in docs.columns:
+        length = (F.char_length("text") + F.col("_change")).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.isnull("_kept"), F.col("n_chars")).otherwise(length)
+    return docs.join(cuts, "doc_id", "left").withColumns(columns).select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
