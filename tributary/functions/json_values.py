@@ -13,9 +13,21 @@ from pyspark.sql import functions as F
 INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+# Closes the array that a text is parsed in; no text is expected to hold this string itself.
+END_MARK = "\\u0001end\\u0001"
+# Text that reads as a number.
+NUMERIC_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
+
+
 def parse(value: Column) -> Column:
-    """VARIANT of JSON text, or null when the text is not valid JSON."""
-    return F.try_parse_json(value)
+    """VARIANT of JSON text, or null when the text is not one valid JSON value.
+
+    The parser stops after the first value and ignores what follows. So the text is parsed as the
+    first of two elements, and counts only if the second is the mark put behind it.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), value, F.lit(f',"{END_MARK}"]')))
+    return F.get(F.transform(F.array(pair), lambda both: F.when(
+        F.try_variant_get(both, "$[1]", "string") == "\x01end\x01", F.variant_get(both, "$[0]", "variant"))), 0)
 
 
 def is_object(v: Column) -> Column:
@@ -34,7 +46,8 @@ def lenient_int(f: Column) -> Column:
     Numbers and numeric text truncate toward zero, ``true`` is 1; ``false``,
     null, other text and containers are 0.
     """
-    as_double = F.try_variant_get(f, "$", "double")
+    other_text = (F.schema_of_variant(f) == "STRING") & ~F.try_variant_get(f, "$", "string").rlike(NUMERIC_TEXT)
+    as_double = F.when(~F.coalesce(other_text, F.lit(False)), F.try_variant_get(f, "$", "double"))
     return F.coalesce(as_double.try_cast("int"), F.lit(0))
 
 

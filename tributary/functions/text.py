@@ -24,4 +24,5 @@ def split_drop_trailing(text: Column, sep: str) -> Column:
 
 def json_string_literal(text: Column) -> Column:
     """A string as an escaped JSON string literal, quotes included."""
-    return F.regexp_extract(F.to_json(F.array(text)), r"^\[(.*)\]$", 1)
+    listed = F.to_json(F.array(text))
+    return F.substring(listed, F.lit(2), F.char_length(listed) - 2)

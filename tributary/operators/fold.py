@@ -31,22 +31,18 @@ FOLD_OUT = "key string, acc string, n long"
 FOLD_STATE = "acc string, n long, last_order string"
 
 
-def _order_key(row, order):
-    return json.dumps([row[c] for c in order])
-
-
 def ordered_fold(df: DataFrame, key: str, order: list[str], value: str,
                  init: Callable[[], str], step: Callable[[str, object, str], str],
                  changes: bool = False) -> DataFrame:
     """Fold each key's values in ``order``; the final accumulator per key, or every change.
 
     ``init`` gives the seed; ``step(key, value, acc)`` the next accumulator
-    (text). Output: key, acc, n (values folded so far); with ``changes`` one
+    (text). Records without a key are left out. Output: key, acc, n (values folded so far); with ``changes`` one
     row per input row (plus its order columns), else one row per key.
     """
     ship_package(df.sparkSession)
     cols = [key, *order, value]
-    sorted_rows = df.select(*cols).repartition(F.col(key)).sortWithinPartitions(key, *order)
+    sorted_rows = df.select(*cols).where(F.col(key).isNotNull()).repartition(F.col(key)).sortWithinPartitions(key, *order)
     names = ["key", "acc", "n", *(order if changes else [])]
     schema = FOLD_OUT if not changes else ", ".join(
         [FOLD_OUT] + [f"{f.name} {f.dataType.simpleString()}" for f in df.select(*order).schema.fields])
@@ -99,8 +95,11 @@ def stream_fold_function(init: Callable[[], str], step: Callable[[str, object, s
 
 def stream_fold(df: DataFrame, key: str, order: list[str], value: str,
                 init: Callable[[], str], step: Callable[[str, object, str], str]) -> DataFrame:
-    """Streaming fold per key: emits the key's accumulator after each micro-batch that touches it."""
+    """Streaming fold per key: emits the key's accumulator after each micro-batch that touches it.
+
+    Records without a key are left out.
+    """
     ship_package(df.sparkSession)
     fn = stream_fold_function(init, step, order, value)
-    return df.select(key, *order, value).groupBy(key).applyInPandasWithState(
+    return df.select(key, *order, value).where(F.col(key).isNotNull()).groupBy(key).applyInPandasWithState(
         fn, FOLD_OUT, FOLD_STATE, "update", "NoTimeout")

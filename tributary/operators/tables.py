@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,16 @@ def apply_batch(current: DataFrame, batch_latest: DataFrame, key: str, fields: l
     return untouched.unionByName(live_table(batch_latest, key, fields))
 
 
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Parquet files under ``path``, none if the path does not exist; whatever else goes wrong is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class VersionedTable:
     """A stored table rewritten once per batch, one folder per committed batch.
 
@@ -45,10 +56,7 @@ class VersionedTable:
         self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
 
     def _commits(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.path}/_commits")
-        except Exception:
-            return self.spark.createDataFrame([], "batch_id long")
+        return read_if_there(self.spark, f"{self.path}/_commits", "batch_id long")
 
     def last_commit(self) -> int | None:
         row = self._commits().agg(F.max("batch_id").alias("m")).first()

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.instants import parse_zoned_datetime
+from ..functions.instants import floor_millis, parse_zoned_datetime
+from ..operators.windows import tumbling_start
 from ..session import use_utc
 from ..sources.avro import FILE_REQUEST_SCHEMA, read_avro
 from ..sources.records import distinct_records, envelope_schema, read_topic
@@ -62,3 +63,23 @@ SELECT "partition", "offset", value.startime AS startime, value.filename AS file
        base - to_minutes(off_min) AS event_time
 FROM o
 """
+
+WINDOW_MS = 10 * 60 * 1000
+
+
+def requests_per_window(typed: DataFrame) -> DataFrame:
+    """Requests per 10-minute window of event time, bounds in epoch milliseconds."""
+    start = tumbling_start(floor_millis(F.col("event_time")), WINDOW_MS)
+    counts = typed.select(start.alias("ws")).groupBy("ws").agg(F.count(F.lit(1)).alias("requests"))
+    return counts.select("ws", (F.col("ws") + WINDOW_MS).alias("we"), "requests")
+
+
+def file_requests_per_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """File requests per 10-minute window of the time they name, whatever zone it is written in."""
+    return requests_per_window(file_request_times(spark, base_dir))
+
+
+FILE_REQUESTS_PER_WINDOW_SQL = f"""
+WITH t AS ({FILE_REQUEST_TIMES_SQL}), w AS (SELECT epoch_ms(event_time) // 600000 * 600000 AS ws FROM t)
+SELECT ws, ws + 600000 AS we, count(*) AS requests FROM w GROUP BY ws
+"""

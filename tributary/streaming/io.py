@@ -9,40 +9,27 @@ of the latest committed batch.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from ..operators.tables import read_if_there
+from ..sources.records import topic_path
 
-def read_log_stream(spark: SparkSession, path: str, schema, file_glob: str | None = None,
-                    max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a log folder, oldest first.
 
-    ``file_glob`` picks one topic's files out of a folder holding several.
-    """
+def read_log_stream(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream the Parquet files of a log, oldest first."""
     r = spark.readStream.schema(schema).option("latestFirst", "false")
-    if file_glob:
-        r = r.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         r = r.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return r.parquet(path)
 
 
 def topic_stream(spark: SparkSession, base_dir: str, topic: str, schema, **kw) -> DataFrame:
-    """Stream one topic's dump out of a folder of dumps."""
-    return read_log_stream(spark, base_dir, schema, file_glob=f"{topic}.parquet", **kw)
-
-
-def _may_exist(path: str) -> bool:
-    """False only for a local path known to be missing; remote paths are tried by reading."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-    elif "://" in path:
-        return True
-    return os.path.exists(path)
+    """Stream one topic's dump, stored as one file or as a folder of part files, out of a folder of dumps."""
+    path = topic_path(base_dir, topic)
+    # A plain path must be a folder here, while a pattern (of this one name) may match a file too.
+    return read_log_stream(spark, f"{path[:-1]}[{path[-1]}]", schema, **kw)
 
 
 class ChangelogSink:
@@ -55,15 +42,8 @@ class ChangelogSink:
 
     def _committed(self, spark: SparkSession, batch_id: int) -> bool:
         """Whether this batch was committed; the stored markers are read once per run."""
-        if self._commits is None and not _may_exist(f"{self.path}/_commits"):
-            self._commits = set()
         if self._commits is None:
-            try:
-                markers = spark.read.option("basePath", f"{self.path}/_commits") \
-                    .parquet(f"{self.path}/_commits/batch_id=*").select("batch_id").distinct()
-                self._commits = {r["batch_id"] for r in markers.collect()}
-            except AnalysisException:
-                self._commits = set()
+            self._commits = {r["batch_id"] for r in _committed_ids(spark, self.path).collect()}
         return batch_id in self._commits
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
@@ -78,19 +58,12 @@ class ChangelogSink:
 
 
 def _committed_ids(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("basePath", f"{path}/_commits").parquet(f"{path}/_commits/batch_id=*") \
-        .select("batch_id").distinct()
+    return read_if_there(spark, f"{path}/_commits", "committed long, batch_id long").select("batch_id").distinct()
 
 
 def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
-    if not _may_exist(f"{path}/_snapshots/done"):
-        return None
-    try:
-        marks = spark.read.option("basePath", f"{path}/_snapshots/done").parquet(f"{path}/_snapshots/done/upto=*")
-    except AnalysisException:
-        return None
-    row = marks.agg(F.max("upto").alias("m")).first()
-    return None if row is None else row["m"]
+    marks = read_if_there(spark, f"{path}/_snapshots/done", "reached long, upto long")
+    return marks.agg(F.max("upto").alias("m")).first()["m"]
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
