@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tributary.plans import balances, customers, files, preferences, words
 
+from .helpers import rows
 from .records import T0, log
 
 
@@ -143,3 +144,8 @@ def test_file_event_fields_any_case_and_dirty_times(spark):
               '{"UserName":null,"FILECOUNT":4,"ACCENTUATE":"2021-01-29 01:00:09"}', "not json", None]
     typed = files.parse_file_events(log(spark, values)).orderBy("offset").collect()
     assert [(r["offset"], r["username"], r["filecount"]) for r in typed] == [(0, "x", None), (4, None, 4)]
+
+
+def test_offsets_fold_newest_first(spark):
+    lines = log(spark, ["A a", "b", "a"], offsets=[3, 5, 8])
+    assert rows(words.offset_folds(words.tokenize(lines), chunk_offsets=4)) == [("a", "8,3,3,aggregated"), ("b", "5,aggregated")]

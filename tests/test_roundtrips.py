@@ -1,5 +1,6 @@
 """Exact round trips and laws: published messages read back, batch merges, taps."""
 
+import os
 import random
 
 from pyspark.sql import Observation
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 from tributary.operators.tables import VersionedTable, apply_batch, latest_by_key
 from tributary.plans import balances, customers, preferences
+from tributary.plans.inserts import insert_rows, literal_rows
 from tributary.sources.records import arrival_struct
 
 from .helpers import assert_same, rows
+from .records import log
 
 
 def test_transfer_messages_read_back(spark, odd_dir):
@@ -54,3 +57,23 @@ def test_tap_counts_rows_and_passes_them_on(spark, odd_dir):
     got = rows(tapped)
     assert obs.get["rows"] == len(got)
     assert_same(got, rows(preferences.color_preference_changes(spark, odd_dir)))
+
+
+def test_each_change_is_acted_on_and_reported(spark, odd_dir, scratch, capsys):
+    def note(row):
+        with open(f"{scratch}/{row['partition']}-{row['offset']}-{row['seq']}", "w") as file:
+            file.write(row["colour"])
+
+    changes = preferences.tap_color_changes(spark, odd_dir, action=note).collect()
+    assert len(os.listdir(scratch)) == len(changes) > 0
+    preferences.log_change({"colour": "red"})
+    assert "colour change {'colour': 'red'}" in capsys.readouterr().err
+    assert preferences.run_tap_job(spark, odd_dir, f"{scratch}/out") == len(changes)
+
+
+def test_inserted_rows_reach_the_storage(spark, scratch):
+    log(spark, ["{}", "{}"], offsets=[4, 9], partitions=[0, 1]).write.parquet(f"{scratch}/log")
+    insert_rows(spark, f"{scratch}/log", literal_rows(spark, [("7", "ANN", "f", 2, "2026-03-01 00:00:00"), ("7", None, "g", 1, "soon")]))
+    stored = spark.read.parquet(f"{scratch}/log").where("partition = 0 AND offset > 4").orderBy("offset").collect()
+    assert [(r["key"], r["offset"]) for r in stored] == [("7", 5), ("7", 6)]
+    assert stored[0]["value"] == '{"USERNAME":"ANN","FILENAME":"f","FILECOUNT":2,"ACCENTUATE":"2026-03-01 00:00:00"}'

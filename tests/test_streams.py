@@ -1,15 +1,17 @@
 """Streaming jobs: input split over several micro-batches, a stop and a restart from the
 checkpoint, and a replayed micro-batch all give the batch result."""
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
 
-from tributary.plans import balances, customers, files, network, preferences, words
+from tributary.plans import balances, customers, files, preferences, words
 from tributary.streaming import jobs
 from tributary.streaming.io import ChangelogSink, read_changelog, read_log_stream
 
 from .helpers import assert_same, rows
+from .records import ENVELOPE, log
 
 
 def _split(src: str, folder: str, parts: int) -> list[str]:
@@ -92,12 +94,23 @@ def test_join_stream_over_batches(spark, scratch, odd_dir):
     assert_same(rows(jobs.join_table(spark, out)), rows(customers.customer_quantity(spark, odd_dir)))
 
 
-def test_balance_stream_with_bounded_copy_state(spark, scratch, odd_dir):
-    def run(stream, out, ckpt):
-        jobs.run_balance_stream(stream, out, ckpt, copies_horizon="30 days")
-
-    out = _run_in_two_parts(spark, scratch, odd_dir, "fund_transfers", run)
-    assert_same(rows(jobs.balance_table(spark, out)), rows(balances.account_balance(spark, odd_dir)))
+def test_late_copies_count_once_and_state_grows_by_ranges(spark, scratch):
+    """A copy that arrives many micro-batches later is recognised; state has a row per range of offsets."""
+    os.makedirs(f"{scratch}/in")
+    batches = [range(0, 400), range(400, 800), range(800, 1200), [3, 3, 700, 1200]]
+    for i, offsets in enumerate(batches):
+        values = ['{"name": "a", "amount": 1, "time": "2026-03-01T00:00:00Z"}'] * len(offsets)
+        log(spark, values, keys=["a"] * len(offsets), offsets=list(offsets)).coalesce(1).write.parquet(f"{scratch}/parts/{i}")
+        part = next(p for p in os.listdir(f"{scratch}/parts/{i}") if p.endswith(".parquet"))
+        os.rename(f"{scratch}/parts/{i}/{part}", f"{scratch}/in/{i}.parquet")
+        os.utime(f"{scratch}/in/{i}.parquet", (1_700_000_000 + i,) * 2)
+    stream = read_log_stream(spark, f"{scratch}/in", ENVELOPE, max_files_per_trigger=1)
+    jobs.run_balance_stream(stream, f"{scratch}/out", f"{scratch}/ckpt")
+    assert [r["count"] for r in jobs.balance_table(spark, f"{scratch}/out").collect()] == [1201]
+    state = spark.read.format("statestore").option("operatorId", 1).load(f"{scratch}/ckpt/balances")
+    bitmaps = state if "partition" in state.select("key.*").columns else \
+        spark.read.format("statestore").option("operatorId", 0).load(f"{scratch}/ckpt/balances")
+    assert bitmaps.count() == 1
 
 
 def test_customer_merge_stream_over_batches(spark, scratch, odd_dir):
@@ -139,7 +152,7 @@ def _keys_only_copied(spark, scratch, schema, i):
 
 def test_tumbling_stream_with_retention(spark, scratch, odd_dir):
     def run(stream, out, ckpt):
-        jobs.run_tumbling_stream(stream, out, ckpt, retention="7 days")
+        jobs.run_tumbling_stream(stream, out, ckpt, retention_ms=files.RETENTION_MS)
 
     out = _run_in_two_parts(spark, scratch, odd_dir, "file_events", run)
     full = _run_in_two_parts(spark, f"{scratch}/full", odd_dir, "file_events", jobs.run_tumbling_stream)
@@ -150,13 +163,18 @@ def test_tumbling_stream_with_retention(spark, scratch, odd_dir):
     assert_same(rows(jobs.tumbling_table(spark, out, files.RETENTION_MS)), rows(kept))
 
 
-def test_word_and_netmask_streams_with_bounded_copy_state(spark, scratch, odd_dir):
-    out = _run_in_two_parts(spark, f"{scratch}/w", odd_dir, "text_lines",
-                            lambda st, o, c: jobs.run_word_count_stream(st, o, c, copies_horizon="30 days"))
-    assert_same(rows(jobs.word_count_table(spark, out)), rows(words.word_count(spark, odd_dir)))
-    out = _run_in_two_parts(spark, f"{scratch}/n", odd_dir, "net_configs",
-                            lambda st, o, c: jobs.run_netmask_stream(st, o, c, copies_horizon="30 days"))
-    assert_same(rows(jobs.netmask_table(spark, out)), rows(network.netmask_count(spark, odd_dir)))
+def test_join_log_is_the_same_for_every_split(spark, scratch, odd_dir):
+    """Both logs arrive together in merge order, cut by broker time."""
+    sides = {t: spark.read.parquet(f"{odd_dir}/{t}.parquet") for t in ("cust_log", "order_log")}
+    times = sorted(r["timestamp"] for df in sides.values() for r in df.select("timestamp").collect())
+    out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
+    bounds = [times[0], times[len(times) // 3], times[len(times) // 2], times[-1] + dt.timedelta(seconds=1)]
+    for lo, hi in zip(bounds, bounds[1:]):
+        for topic, df in sides.items():
+            df.where((df.timestamp >= lo) & (df.timestamp < hi)).write.mode("append").parquet(f"{scratch}/{topic}")
+        jobs.run_join_stream(*[read_log_stream(spark, f"{scratch}/{t}", df.schema) for t, df in sides.items()], out, ckpt)
+    assert_same(rows(jobs.join_changes_log(spark, out)), rows(customers.customer_quantity_changes(spark, odd_dir)))
+    assert_same(rows(jobs.join_table(spark, out)), rows(customers.customer_quantity(spark, odd_dir)))
 
 
 def test_compacted_changelog_reads_the_same_table(spark, scratch, odd_dir):

@@ -99,8 +99,11 @@ def running(df: DataFrame, keys: list[str], order: list[str], chunk: Column,
     totals = rows.groupBy(*keys, _CHUNK).agg(
         F.max_by(F.struct(*[F.col(f"_upto_{s.name}").alias(s.name) for s in specs]), order_struct).alias("_t"))
     before = Window.partitionBy(*keys).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    # A key's first chunk has nothing to carry in, and most keys have no other.
     carry = totals.select(
-        *keys, _CHUNK, *[_carry(s, F.col(f"_t.{s.name}"), before).alias(f"_carry_{s.name}") for s in specs])
+        *keys, _CHUNK, F.count(F.lit(1)).over(before).alias("_earlier"),
+        *[_carry(s, F.col(f"_t.{s.name}"), before).alias(f"_carry_{s.name}") for s in specs],
+    ).filter("_earlier > 0").drop("_earlier")
 
     out = rows.join(carry, on=[*keys, _CHUNK], how="left")
     return out.select(

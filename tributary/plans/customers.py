@@ -10,7 +10,7 @@ change stream shows each joined row and each delete of a matched key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.scan import Running, running
@@ -66,25 +66,23 @@ def joined_table(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return c.join(o.select("key", "ORDERQUANT"), on="key", how="inner").select("key", "ID", "CUST_NAME", "ORDERQUANT")
 
 
-def _side(records: DataFrame, source: str, rank: int, fields: list[str], tag: str) -> DataFrame:
-    keyed = distinct_records(records.filter(F.col("key").isNotNull()))
-    rec = F.struct(F.col("value").isNull().alias("deleted"), *[F.col(f"value.{f}").alias(f) for f in fields])
-    other = "o" if tag == "c" else "c"
-    return keyed.select(
-        F.lit(source).alias("source"), F.lit(rank).alias("source_rank"), "partition", "offset", "timestamp", "key",
-        rec.alias(tag), F.lit(None).alias(other),
-    )
+def merged_logs(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Keyed records of both logs, each once; ``c`` or ``o`` holds the value, or that it was deleted."""
+    def side(records, source, rank, fields):
+        return records.filter(F.col("key").isNotNull()).select(
+            F.lit(source).alias("source"), F.lit(rank).alias("source_rank"), "partition", "offset", "timestamp", "key",
+            F.col("value").isNull().alias("deleted"), *[F.col(f"value.{f}").alias(f) for f in fields])
 
+    both = side(customers, CUSTOMERS, 0, CUSTOMER_FIELDS).unionByName(side(orders, ORDERS, 1, ORDER_FIELDS), allowMissingColumns=True)
+    return distinct_records(both, ("source_rank", "partition")).select(
+        "source", "source_rank", "partition", "offset", "timestamp", "key",
+        F.when(F.col("source_rank") == 0, F.struct("deleted", *CUSTOMER_FIELDS)).alias("c"),
+        F.when(F.col("source_rank") == 1, F.struct("deleted", *ORDER_FIELDS)).alias("o"))
 
-def join_changes(customers: DataFrame, orders: DataFrame, chunk_micros: int = CHANGE_CHUNK_MICROS) -> DataFrame:
-    """Change stream of the join, with the merge-order columns kept for sorting."""
-    c = _side(customers, CUSTOMERS, 0, CUSTOMER_FIELDS, "c")
-    o = _side(orders, ORDERS, 1, ORDER_FIELDS, "o")
-    o = o.withColumn("c", F.lit(None).cast(c.schema["c"].dataType))
-    c = c.withColumn("o", F.lit(None).cast(o.schema["o"].dataType))
-    merged = c.unionByName(o)
+
+def _changes(merged: DataFrame, order: list[str], chunk: Column) -> DataFrame:
     r = running(
-        merged, keys=["key"], order=MERGE_ORDER, chunk=time_chunk(F.col("timestamp"), chunk_micros),
+        merged, keys=["key"], order=order, chunk=chunk,
         specs=[
             Running("last", F.col("c"), "c_now"), Running("last", F.col("o"), "o_now"),
             Running("last", F.col("c"), "c_before", inclusive=False),
@@ -97,7 +95,7 @@ def join_changes(customers: DataFrame, orders: DataFrame, chunk_micros: int = CH
 
     both_now = live("c_now") & live("o_now")
     both_before = live("c_before") & live("o_before")
-    out = r.filter(both_now | both_before)
+    out = r.filter((both_now | both_before) & F.col("source").isNotNull())
     return out.select(
         *MERGE_ORDER[:2], "source", "partition", "offset", "key",
         F.when(both_now, F.col("c_now.ID")).alias("ID"),
@@ -107,6 +105,29 @@ def join_changes(customers: DataFrame, orders: DataFrame, chunk_micros: int = CH
     )
 
 
+def join_changes(customers: DataFrame, orders: DataFrame, chunk_micros: int = CHANGE_CHUNK_MICROS) -> DataFrame:
+    """Change stream of the join, with the merge-order columns kept for sorting."""
+    return _changes(merged_logs(customers, orders), MERGE_ORDER, time_chunk(F.col("timestamp"), chunk_micros))
+
+
+def _behind(before: DataFrame, merged: DataFrame) -> DataFrame:
+    """Earlier values (key, c, o) put in front of newer records; ``fresh`` marks those."""
+    return merged.withColumn("fresh", F.lit(1)).unionByName(before.withColumn("fresh", F.lit(0)), allowMissingColumns=True)
+
+
+def changes_after(before: DataFrame, merged: DataFrame, chunk_micros: int = CHANGE_CHUNK_MICROS) -> DataFrame:
+    """Changes that records of ``merged`` make, where ``before`` holds each key's values so far."""
+    chunk = F.when(F.col("fresh") == 1, time_chunk(F.col("timestamp"), chunk_micros)).otherwise(F.lit(-(2**62)))
+    return _changes(_behind(before, merged), ["fresh", *MERGE_ORDER], chunk)
+
+
+def sides_after(before: DataFrame, merged: DataFrame) -> DataFrame:
+    """Both sides' values per key of ``merged`` once its records are applied: key, c, o."""
+    order = F.struct("fresh", *MERGE_ORDER)
+    last = [F.max_by(side, F.when(F.col(side).isNotNull(), order)).alias(side) for side in ("c", "o")]
+    return _behind(before, merged).groupBy("key").agg(*last)
+
+
 CHANGE_COLUMNS = ["source", "partition", "offset", "key", "ID", "CUST_NAME", "ORDERQUANT", "is_delete"]
 
 

@@ -40,8 +40,8 @@ def read_file_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_topic(spark, base_dir, TOPIC, ["key", "value", "partition", "offset"])
 
 
-def parse_file_events(records: DataFrame) -> DataFrame:
-    """Typed file events, one per record: key, username, filename, filecount, event_time.
+def parse_file_events(records: DataFrame, text: tuple[str, ...] = ("key", "username", "filename")) -> DataFrame:
+    """Typed file events, one per record: the ``text`` columns, filecount, event_time.
 
     The value is parsed once into a VARIANT and its entries listed once;
     fields are found in that list regardless of case. Copies collapse in a
@@ -66,7 +66,7 @@ def parse_file_events(records: DataFrame) -> DataFrame:
         F.when(F.col("_obj"), parse_space_datetime(J.text_or_null(pick("ACCENTUATE")))).alias("event_time"),
     )
     typed = typed.withColumn("has_username", F.col("username").isNotNull())
-    once = once_per_record(typed, ["partition", "offset", "key", "username", "filename"],
+    once = once_per_record(typed, ["partition", "offset", *text],
                            ["filecount", "event_time", "has_username"])
     return once.filter(F.col("event_time").isNotNull())
 
@@ -108,9 +108,15 @@ def first_tumbling_changes(events: DataFrame, group: str, n: int = FIRST_CHANGES
 
 
 def grace_windows(user_ev: DataFrame, grace_ms: int = HOP_GRACE_MS, size_ms: int = HOP_SIZE_MS,
-                  advance_ms: int = HOP_ADVANCE_MS) -> DataFrame:
-    """Each event with its hopping windows, each marked counted or not under the grace rule."""
+                  advance_ms: int = HOP_ADVANCE_MS, reached: DataFrame | None = None) -> DataFrame:
+    """Each event with its hopping windows, each marked counted or not under the grace rule.
+
+    ``reached`` (partition, stream_ms) is the stream time that earlier input left, if any.
+    """
     timed = with_stream_time(user_ev)
+    if reached is not None:
+        earlier = reached.withColumnRenamed("stream_ms", "reached_ms")
+        timed = timed.join(earlier, "partition", "left").withColumn("stream_ms", F.greatest("stream_ms", "reached_ms"))
     w = F.explode(hopping_windows(F.col("event_ms"), size_ms, advance_ms))
     return timed.select("*", w.alias("w")).select(
         "partition", "offset", "username", "event_time", "event_ms", "stream_ms", "w.ws", "w.we",
@@ -149,11 +155,11 @@ def hopping_changes_of(windows: DataFrame, chunk_offsets: int = CHANGE_CHUNK_OFF
 
 
 def _user_events(spark, base_dir):
-    return user_events(parse_file_events(read_file_events(spark, base_dir)))
+    return user_events(parse_file_events(read_file_events(spark, base_dir), ("username",)))
 
 
 def _key_events(spark, base_dir):
-    typed = parse_file_events(read_file_events(spark, base_dir))
+    typed = parse_file_events(read_file_events(spark, base_dir), ("key",))
     return typed.select("partition", "offset", "key", event_millis(F.col("event_time")).alias("event_ms"))
 
 
@@ -316,6 +322,12 @@ SELECT "partition", "offset", username, ws, we,
 FROM hc
 """
 
+FILE_TUMBLING_RETAINED_STREAM_SQL = _FILE_EVENTS_SQL + """
+SELECT username, (ms // 600000) * 600000 AS ws, (ms // 600000) * 600000 + 600000 AS we, count(*) AS filecounts
+FROM st WHERE (ms // 600000) * 600000 + 600000 + 86400000 > stream_ms
+  AND (ms // 600000) * 600000 > (SELECT max(ms) FROM ue) - 604800000 GROUP BY ALL
+"""
+
 FILE_TUMBLING_STREAM_SQL = _FILE_EVENTS_SQL + """
 SELECT username, (ms // 600000) * 600000 AS ws, (ms // 600000) * 600000 + 600000 AS we, count(*) AS filecounts
 FROM st WHERE (ms // 600000) * 600000 + 600000 + 86400000 > stream_ms GROUP BY ALL

@@ -12,31 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json_values import compact_json
-from ..sources.records import distinct_records
 
 FILE_EVENT_FIELDS = ("USERNAME", "FILENAME", "FILECOUNT", "ACCENTUATE")
 LITERAL_SCHEMA = "key string, USERNAME string, FILENAME string, FILECOUNT bigint, ACCENTUATE string"
 
 
-def with_inserted(log: DataFrame, literals: DataFrame, fields=FILE_EVENT_FIELDS, partition: int = 0) -> DataFrame:
-    """The log (one row per record) plus one record per literal row.
+def inserted_records(log: DataFrame, literals: DataFrame, fields=FILE_EVENT_FIELDS, partition: int = 0) -> DataFrame:
+    """One record per literal row, to follow the records of ``log``.
 
     ``literals`` holds ``key``, the value fields and ``seq`` (its 0-based
     place in the given list). The next offset is a scalar subquery over the
     log, so nothing passes through the driver.
     """
-    records = distinct_records(log.select("key", "value", "partition", "offset", "timestamp"))
     next_offset = F.coalesce(
         log.filter(F.col("partition") == partition).select(F.max("offset")).scalar(), F.lit(-1)
     ) + F.lit(1)
-    new = literals.select(
+    return literals.select(
         "key",
         compact_json(*[(f, F.col(f)) for f in fields]).alias("value"),
         F.lit(partition).alias("partition"),
         (next_offset + F.col("seq")).alias("offset"),
         F.current_timestamp().alias("timestamp"),
     )
-    return records.unionByName(new)
 
 
 def literal_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
@@ -44,6 +41,6 @@ def literal_rows(spark: SparkSession, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame([(*r, i) for i, r in enumerate(rows)], LITERAL_SCHEMA + ", seq long")
 
 
-def append_to_log(new_records: DataFrame, log_path: str) -> None:
-    """Append records to the stream's storage (Parquet files of the record envelope)."""
-    new_records.write.mode("append").parquet(log_path)
+def insert_rows(spark: SparkSession, log_path: str, literals: DataFrame) -> None:
+    """Append literal rows to a stream's storage, a folder of Parquet files of the record envelope."""
+    inserted_records(spark.read.parquet(log_path), literals).write.mode("append").parquet(log_path)

@@ -27,19 +27,16 @@ def read_net(spark: SparkSession, base_dir: str, columns=("key", "value", "parti
     return read_topic(spark, base_dir, TOPIC, list(columns), schema=NET_RECORD)
 
 
-def rekey_by_netmask(records: DataFrame, copies_horizon: str | None = None) -> DataFrame:
+def rekey_by_netmask(records: DataFrame) -> DataFrame:
     """Live records re-keyed: key = netmask, value = lower-cased address (both from the old row)."""
     live = records.filter(F.col("value").isNotNull())
-    extra = ["timestamp"] if copies_horizon else []
-    rekeyed = distinct_records(live.select(
-        "partition", "offset", F.col("value.netmask").alias("key"), F.lower(F.col("value.inet")).alias("value"),
-        *extra), horizon=copies_horizon)
-    return rekeyed.drop(*extra)
+    return distinct_records(live.select(
+        "partition", "offset", F.col("value.netmask").alias("key"), F.lower(F.col("value.inet")).alias("value")))
 
 
-def netmask_counts(records: DataFrame, copies_horizon: str | None = None) -> DataFrame:
+def netmask_counts(records: DataFrame) -> DataFrame:
     """Records per netmask; tombstones and null netmasks are skipped."""
-    rekeyed = rekey_by_netmask(records, copies_horizon).filter(F.col("key").isNotNull())
+    rekeyed = rekey_by_netmask(records).filter(F.col("key").isNotNull())
     return rekeyed.groupBy(F.col("key").alias("netmask")).agg(F.count(F.lit(1)).alias("count"))
 
 

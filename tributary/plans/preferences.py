@@ -11,7 +11,8 @@ so a colour can fall back to zero and stays in the table.
 
 from __future__ import annotations
 
-import logging
+import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,6 @@ TOPIC = "color_votes"
 VALID_COLOURS = ("red", "green", "blue", "black")
 CHANGE_CHUNK_OFFSETS = 1 << 14
 
-log = logging.getLogger(__name__)
-
 
 def read_votes(spark: SparkSession, base_dir: str) -> DataFrame:
     use_utc(spark)
@@ -112,8 +111,8 @@ def colour_changes(kept: DataFrame, chunk_offsets: int = CHANGE_CHUNK_OFFSETS) -
 
 
 def log_change(row) -> None:
-    """Side action for each colour change: one log line, as the job's print step."""
-    log.info("colour change %s", row)
+    """Side action for each colour change: one line in the log of the executor."""
+    print("colour change", row, file=sys.stderr)
 
 
 # Queries over a folder of topic dumps ---------------------------------------------------------
@@ -144,10 +143,17 @@ def color_preference_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return colour_changes(kept_votes(read_votes(spark, base_dir)))
 
 
-def tap_color_changes(spark: SparkSession, base_dir: str, observation: Observation | None = None) -> DataFrame:
-    """Colour changes passed on unchanged while counted as a metric and logged per row."""
-    obs = observation or Observation("colour_changes")
-    return tap(color_preference_changes(spark, base_dir), obs, log_change)
+def tap_color_changes(spark: SparkSession, base_dir: str, observation: Observation | None = None,
+                      action: Callable = log_change) -> DataFrame:
+    """Colour changes passed on unchanged while counted in ``observation`` and given to ``action`` one by one."""
+    return tap(color_preference_changes(spark, base_dir), observation or Observation("colour_changes"), action)
+
+
+def run_tap_job(spark: SparkSession, input_dir: str, output_dir: str) -> int:
+    """Batch entry point: store the colour changes, log each, and report how many there were."""
+    observation = Observation("colour_changes")
+    tap_color_changes(spark, input_dir, observation).write.mode("overwrite").parquet(f"{output_dir}/color_preference_changes")
+    return observation.get["rows"]
 
 
 def run_preference_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:

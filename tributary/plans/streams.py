@@ -9,6 +9,7 @@ from ..session import new_work_dir, use_utc
 from ..sources.records import topic_path
 from ..streaming import jobs
 from ..streaming.io import topic_stream
+from .files import RETENTION_MS
 
 
 def topic_log_stream(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
@@ -73,6 +74,20 @@ def customer_quantity_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.join_table(spark, out)
 
 
+def customer_quantity_stream_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every joined row and delete that the continuous join wrote, read back from its stored log."""
+    out, ckpt = _dirs(spark, "customer_quantity_stream_changes")
+    jobs.run_join_stream(topic_log_stream(spark, base_dir, "cust_log"), topic_log_stream(spark, base_dir, "order_log"), out, ckpt)
+    return jobs.join_changes_log(spark, out)
+
+
+def file_tumbling_retained_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten-minute counts per user of the last seven days of event time; the stored table."""
+    out, ckpt = _dirs(spark, "file_tumbling_retained_stream")
+    jobs.run_tumbling_stream(topic_log_stream(spark, base_dir, "file_events"), out, ckpt, retention_ms=RETENTION_MS)
+    return jobs.tumbling_table(spark, out, RETENTION_MS)
+
+
 def file_tumbling_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ten-minute counts per user with a 24-hour lateness limit per source partition; the stored table."""
     out, ckpt = _dirs(spark, "file_tumbling_stream")

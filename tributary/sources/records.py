@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..streaming.copies import first_arrivals
+
 RECORD_ID = ("partition", "offset")
 ENVELOPE = ("key", "value", "partition", "offset", "timestamp")
 
@@ -43,8 +45,8 @@ def arrival_struct(*extra: str) -> Column:
     return F.struct(F.col("offset"), F.col("partition"), *[F.col(c) for c in extra])
 
 
-def distinct_records(df: DataFrame, id_cols=RECORD_ID, horizon: str | None = None) -> DataFrame:
-    """One row per record: drop exact copies of a (partition, offset).
+def distinct_records(df: DataFrame, log: tuple[str, ...] = ("partition",)) -> DataFrame:
+    """One row per record: drop exact copies of a (partition, offset); ``log`` may tell several topics apart.
 
     Copies are identical in every column, so any per-row projection of them
     is identical too, and a plain ``distinct`` over a projection that keeps
@@ -52,21 +54,16 @@ def distinct_records(df: DataFrame, id_cols=RECORD_ID, horizon: str | None = Non
     combined map-side (``dropDuplicates`` would keep text columns through a
     sort-based aggregate), and the shuffle is hashed on whole rows, which
     spreads evenly whatever the key skew. Project and filter first: it
-    shrinks what is shuffled. On a stream, ``horizon`` bounds the remembered
-    ids by broker time as in ``once_per_record`` (needs ``timestamp``).
+    shrinks what is shuffled. On a stream, bitmaps of the offsets seen
+    recognise a copy whenever it arrives.
     """
-    missing = [c for c in id_cols if c not in df.columns]
+    missing = [c for c in (*log, "offset") if c not in df.columns]
     if missing:
         raise ValueError(f"record id columns missing: {missing}")
-    if df.isStreaming and horizon:
-        return df.withWatermark("timestamp", horizon).dropDuplicatesWithinWatermark(list(id_cols))
-    if df.isStreaming:
-        return df.dropDuplicates(list(id_cols))
-    return df.distinct()
+    return first_arrivals(df, log) if df.isStreaming else df.distinct()
 
 
-def once_per_record(df: DataFrame, group_cols: list[str], value_cols: list[str], id_cols=RECORD_ID,
-                    horizon: str | None = None) -> DataFrame:
+def once_per_record(df: DataFrame, group_cols: list[str], value_cols: list[str]) -> DataFrame:
     """One row per record, keeping ``group_cols`` and ``value_cols``.
 
     In batch this is a hash aggregate grouped by the record id and
@@ -74,17 +71,10 @@ def once_per_record(df: DataFrame, group_cols: list[str], value_cols: list[str],
     ``value_cols``; copies are identical, so ``max`` is the value. Filters on
     its value columns stay above the aggregate, so expensive per-row parsing
     below it is never copied into a pushed-down filter. On a stream it is
-    Spark's streaming de-duplication on the record id, which remembers every
-    id; with ``horizon`` (a duration of broker time) it remembers ids only
-    until the broker-time watermark passes them by that much, which bounds
-    the state. Copies arriving later than that would count again; late
-    records themselves are never dropped.
+    ``first_arrivals``.
     """
-    if df.isStreaming and horizon:
-        kept = df.select(*group_cols, *value_cols, "timestamp").withWatermark("timestamp", horizon)
-        return kept.dropDuplicatesWithinWatermark(list(id_cols)).drop("timestamp")
     if df.isStreaming:
-        return df.select(*group_cols, *value_cols).dropDuplicates(list(id_cols))
+        return first_arrivals(df.select(*group_cols, *value_cols))
     return df.groupBy(*group_cols).agg(*[F.max(c).alias(c) for c in value_cols])
 
 

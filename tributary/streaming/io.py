@@ -40,6 +40,9 @@ class ChangelogSink:
         self.transform = transform
         self._commits: set[int] | None = None
 
+    def is_empty(self, spark: SparkSession) -> bool:
+        return _committed_ids(spark, self.path).isEmpty()
+
     def _committed(self, spark: SparkSession, batch_id: int) -> bool:
         """Whether this batch was committed; the stored markers are read once per run."""
         if self._commits is None:
@@ -89,19 +92,22 @@ def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     return snap.unionByName(committed.filter(F.col("batch_id") > upto))
 
 
-def compact_changelog(spark: SparkSession, path: str, keys: list[str]) -> int | None:
-    """Fold the committed batches into a snapshot of the latest row per key.
+def compact_changelog(spark: SparkSession, path: str, keys: list[str] | None = None, fold=None) -> int | None:
+    """Fold the committed batches into a snapshot: the latest row per key, or what ``fold`` makes of the log.
 
     Returns the batch id the snapshot reaches. The snapshot is written first
     and marked done after, so a failure part-way leaves reads unchanged.
     Batch folders stay in place; reads simply start from the snapshot.
     """
     path = path.rstrip("/")
+    if _committed_ids(spark, path).isEmpty():
+        return None
     log = read_changelog(spark, path)
     upto = log.agg(F.max("batch_id").alias("m")).first()["m"]
     if upto is None or upto == _latest_snapshot(spark, path):
         return upto
-    latest_per_key(log, keys).withColumn("batch_id", F.lit(upto).cast("long")) \
+    table = fold(log) if fold else latest_per_key(log, keys)
+    table.withColumn("batch_id", F.lit(upto).cast("long")) \
         .write.mode("overwrite").parquet(f"{path}/_snapshots/rows/upto={upto}")
     spark.createDataFrame([(upto,)], "reached long").write.mode("overwrite") \
         .parquet(f"{path}/_snapshots/done/upto={upto}")

@@ -17,9 +17,9 @@ from ..plans import balances, customers, files, network, preferences, words
 from ..session import ship_package
 from ..sources.records import arrival_struct, distinct_records
 from . import state as S
-from .io import ChangelogSink, latest_per_key, read_batches, read_changelog, run_all_to_end
+from .io import ChangelogSink, compact_changelog, latest_per_key, read_batches, read_changelog, run_all_to_end
 
-HOP_RETENTION = "7 days"
+STREAM_TIMES = "partition int, stream_ms long"
 
 
 def _changelog(updates: DataFrame, out: str, ckpt: str, transform=None):
@@ -39,16 +39,11 @@ def _changelog_query(updates: DataFrame, out: str, ckpt: str, transform=None) ->
 # Balances ------------------------------------------------------------------------------------
 
 
-def run_balance_stream(records: DataFrame, out_dir: str, ckpt_dir: str, copies_horizon: str | None = None) -> None:
-    """Balances kept in state per key; rejects quarantined by a second query running alongside.
-
-    By default every record id is remembered so that a copy counts once
-    whenever it arrives. ``copies_horizon`` (for example "2 days") bounds
-    that state to ids within the horizon of the broker-time watermark.
-    """
-    rejects = _appended(balances.transfer_rejects(records, copies_horizon),
+def run_balance_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
+    """Balances kept in state per key; rejects quarantined by a second query running alongside."""
+    rejects = _appended(balances.transfer_rejects(records),
                         f"{out_dir}/transfer_rejects", f"{ckpt_dir}/rejects")
-    updates = balances.accepted_transfers(records, copies_horizon=copies_horizon).groupBy("key").agg(
+    updates = balances.accepted_transfers(records).groupBy("key").agg(
         F.count(F.lit(1)).alias("count"),
         F.sum(F.col("amount").cast("long")).alias("balance"),
         F.max("time_ms").alias("max_ms"),
@@ -72,9 +67,9 @@ def balance_trigger_updates(spark: SparkSession, out_dir: str) -> DataFrame:
 # Words and netmasks ----------------------------------------------------------------------------
 
 
-def run_word_count_stream(records: DataFrame, out_dir: str, ckpt_dir: str, copies_horizon: str | None = None) -> None:
-    """Word counts kept in state; ``copies_horizon`` bounds copy removal as in the balance stream."""
-    tokens = words.tokenize(records, copies_horizon=copies_horizon)
+def run_word_count_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
+    """Word counts kept in state."""
+    tokens = words.tokenize(records)
     _changelog_query(words.word_counts(tokens), f"{out_dir}/word_count", ckpt_dir)
 
 
@@ -82,12 +77,12 @@ def word_count_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(read_changelog(spark, f"{out_dir}/word_count"), ["word"])
 
 
-def run_word_fold_stream(records: DataFrame, out_dir: str, ckpt_dir: str, copies_horizon: str | None = None) -> None:
+def run_word_fold_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
     """The fold of a word's occurrences is fixed by their number; state keeps the count."""
     def render(df):
         return df.select("word", words.fold_text(F.col("word"), F.col("count")).alias("folded"))
 
-    tokens = words.tokenize(records, copies_horizon=copies_horizon)
+    tokens = words.tokenize(records)
     _changelog_query(words.word_counts(tokens), f"{out_dir}/word_fold", ckpt_dir, render)
 
 
@@ -95,9 +90,9 @@ def word_fold_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest_per_key(read_changelog(spark, f"{out_dir}/word_fold"), ["word"])
 
 
-def run_netmask_stream(records: DataFrame, out_dir: str, ckpt_dir: str, copies_horizon: str | None = None) -> None:
-    """Records per netmask kept in state; ``copies_horizon`` bounds copy removal."""
-    _changelog_query(network.netmask_counts(records, copies_horizon), f"{out_dir}/netmask_count", ckpt_dir)
+def run_netmask_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
+    """Records per netmask kept in state."""
+    _changelog_query(network.netmask_counts(records), f"{out_dir}/netmask_count", ckpt_dir)
 
 
 def netmask_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -129,101 +124,109 @@ def preference_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def run_join_stream(cust: DataFrame, orders: DataFrame, out_dir: str, ckpt_dir: str) -> None:
-    """Each side's latest record per key kept in state; joined rows and deletes logged.
+    """Log every joined row and delete, and keep each side's current value per key.
 
-    ``max_by`` over merge order makes the state independent of how records
-    are split into micro-batches, and exact copies cannot change it.
+    A micro-batch's records are put behind the values that earlier ones left,
+    and go through the chunked scan of the batch job, so a hot key spreads
+    over tasks. Each log must arrive in order; where both arrive in merge
+    order, the log is the same for every split.
     """
-    def side(df, rank, fields, tag):
-        rec = F.struct(F.col("value").isNull().alias("deleted"), *[F.col(f"value.{f}").alias(f) for f in fields])
-        return df.filter(F.col("key").isNotNull()).select(
-            "key", F.lit(rank).alias("rank"), F.struct("timestamp", "offset", "partition").alias("ord"),
-            rec.alias(tag))
-
-    c = side(cust, 0, customers.CUSTOMER_FIELDS, "c")
-    o = side(orders, 1, customers.ORDER_FIELDS, "o")
-    c = c.withColumn("o", F.lit(None).cast(o.schema["o"].dataType))
-    o = o.withColumn("c", F.lit(None).cast(c.schema["c"].dataType))
-    both = c.unionByName(o)
-    latest = both.groupBy("key").agg(
-        F.max_by("c", F.when(F.col("rank") == 0, F.col("ord"))).alias("c"),
-        F.max_by("o", F.when(F.col("rank") == 1, F.col("ord"))).alias("o"),
-    )
+    spark = cust.sparkSession
+    merged = customers.merged_logs(cust, orders)
+    log, sides = ChangelogSink(f"{out_dir}/customer_quantity"), ChangelogSink(f"{ckpt_dir}/sides")
+    kept = spark.createDataFrame([], merged.schema).select("key", "c", "o")
 
-    def render(df):
-        live = (F.col("c").isNotNull() & ~F.col("c.deleted") & F.col("o").isNotNull() & ~F.col("o.deleted"))
-        return df.select(
-            "key", F.when(live, F.col("c.ID")).alias("ID"), F.when(live, F.col("c.CUST_NAME")).alias("CUST_NAME"),
-            F.when(live, F.col("o.ORDERQUANT")).alias("ORDERQUANT"), (~live).alias("is_delete"))
+    def write(batch: DataFrame, batch_id: int) -> None:
+        earlier = kept if sides.is_empty(spark) else latest_per_key(
+            read_changelog(spark, sides.path).where(F.col("batch_id") < batch_id), ["key"])
+        batch = batch.persist()
+        before = earlier.join(batch.select("key"), "key", "left_semi")
+        log(customers.changes_after(before, batch), batch_id)
+        sides(customers.sides_after(before, batch), batch_id)
+        batch.unpersist()
 
-    _changelog_query(latest, f"{out_dir}/customer_quantity", ckpt_dir, render)
+    run_all_to_end([(merged.writeStream.foreachBatch(write), f"{ckpt_dir}/records")])
+    compact_changelog(spark, sides.path, ["key"])
+
+
+def join_changes_log(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every joined row and delete, as stored."""
+    return read_batches(spark, f"{out_dir}/customer_quantity").select(*customers.CHANGE_COLUMNS)
 
 
 def join_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    t = latest_per_key(read_changelog(spark, f"{out_dir}/customer_quantity"), ["key"])
+    """The table that the stored log describes: each key's last change, deletes applied."""
+    order = F.struct("batch_id", *customers.MERGE_ORDER)
+    last = F.max_by(F.struct("ID", "CUST_NAME", "ORDERQUANT", "is_delete"), order).alias("last")
+    t = read_batches(spark, f"{out_dir}/customer_quantity").groupBy("key").agg(last).select("key", "last.*")
     return t.filter(~F.col("is_delete")).select("key", "ID", "CUST_NAME", "ORDERQUANT")
 
 
 # File activity windows -----------------------------------------------------------------------------
 
 
-def _graced(records: DataFrame, size_ms: int, advance_ms: int, grace_ms: int) -> DataFrame:
-    ev = files.user_events(files.parse_file_events(records)).select("partition", "offset", "username", "event_ms")
-    ship_package(records.sparkSession)
-    fn = S.grace_windows_function(size_ms, advance_ms, grace_ms)
-    return ev.groupBy("partition").applyInPandasWithState(fn, S.GRACE_OUT, S.GRACE_STATE, "append", "NoTimeout")
+def _latest_counts(log: DataFrame, retention_ms: int | None) -> DataFrame:
+    """Each window's records over all batches, without the windows past retention."""
+    t = log.groupBy("username", "ws", "we").agg(F.sum("filecounts").alias("filecounts"), F.max("stream_ms").alias("stream_ms"))
+    if retention_ms is None:
+        return t
+    return t.filter(F.col("ws") > log.select(F.max("stream_ms")).scalar() - F.lit(retention_ms))
 
 
-def _window_counts(counted: DataFrame, retention: str | None) -> DataFrame:
-    """Counts per username and window; with ``retention`` a watermark on window start
-    trailing by that period lets Spark evict window state the stored table will not keep."""
-    if retention:
-        counted = counted.withColumn("ws_time", F.timestamp_millis("ws")).withWatermark("ws_time", retention)
-        keys = ["username", "ws_time", "ws", "we"]
-    else:
-        keys = ["username", "ws", "we"]
-    counts = counted.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("filecounts"), F.max("stream_ms").alias("stream_ms"))
-    return counts.drop("ws_time")
+def _run_window_stream(records: DataFrame, path: str, ckpt_dir: str, size_ms: int, advance_ms: int, grace_ms: int,
+                       retention_ms: int | None) -> None:
+    """Write what each micro-batch adds to the windows, late records left out.
 
+    Stream time within a micro-batch is the batch job's chunked running
+    maximum, so one source partition spreads over tasks; what earlier ones
+    reached is a stored row per partition. At the end the additions are
+    summed up, and windows past retention are gone from what is read on.
+    """
+    spark = records.sparkSession
+    events = files.user_events(files.parse_file_events(records, ("username",)))
+    counts = ChangelogSink(path)
+    times = VersionedTable(spark, f"{ckpt_dir}/stream_times", STREAM_TIMES)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        reached = times.read()
+        windows = files.grace_windows(batch, grace_ms, size_ms, advance_ms, reached).filter("counted")
+        added = windows.groupBy("partition", "username", "ws", "we").agg(
+            F.count(F.lit(1)).alias("filecounts"), F.max("stream_ms").alias("stream_ms"))
+        counts(added, batch_id)
+        # The record that sets the time is never late itself, so the counted ones tell it.
+        stored = read_batches(spark, path).where(F.col("batch_id") == batch_id).select("partition", "stream_ms")
+        times.commit(batch_id, reached.unionByName(stored).groupBy("partition").agg(F.max("stream_ms").alias("stream_ms")))
+
+    run_all_to_end([(events.writeStream.foreachBatch(write), f"{ckpt_dir}/records")])
+    compact_changelog(spark, path, fold=lambda log: _latest_counts(log, retention_ms).withColumn("partition", F.lit(None).cast("int")))
 
-def _retained_table(spark: SparkSession, path: str, retention_ms: int | None) -> DataFrame:
-    log = read_changelog(spark, path)
-    t = latest_per_key(log, ["username", "ws"])
-    if retention_ms is not None:
-        latest = log.select(F.max("stream_ms")).scalar()
-        t = t.filter(F.col("ws") > latest - F.lit(retention_ms))
-    return t.select("username", "ws", "we", "filecounts")
+
+def _window_table(spark: SparkSession, path: str, retention_ms: int | None) -> DataFrame:
+    return _latest_counts(read_changelog(spark, path), retention_ms).select("username", "ws", "we", "filecounts")
 
 
 def run_tumbling_stream(records: DataFrame, out_dir: str, ckpt_dir: str, grace_ms: int = 24 * 3600 * 1000,
-                        retention: str | None = None) -> None:
+                        retention_ms: int | None = None) -> None:
     """Ten-minute counts per user with a lateness limit applied per source partition.
 
-    Without ``retention`` every window stays in state and in the table; with
-    it (for example "7 days") windows starting that long before the latest
-    event time leave both.
+    Without ``retention_ms`` every window stays in the table; with it,
+    windows starting that long before the latest event time leave it.
     """
-    counted = _graced(records, files.TUMBLE_MS, files.TUMBLE_MS, grace_ms)
-    _changelog_query(_window_counts(counted, retention), f"{out_dir}/file_tumbling", ckpt_dir)
+    _run_window_stream(records, f"{out_dir}/file_tumbling", ckpt_dir, files.TUMBLE_MS, files.TUMBLE_MS, grace_ms, retention_ms)
 
 
 def tumbling_table(spark: SparkSession, out_dir: str, retention_ms: int | None = None) -> DataFrame:
-    return _retained_table(spark, f"{out_dir}/file_tumbling", retention_ms)
+    return _window_table(spark, f"{out_dir}/file_tumbling", retention_ms)
 
 
 def run_hopping_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
-    """Hopping counts with the grace rule; window state older than retention is evicted.
-
-    A watermark on window start trailing by the retention period lets Spark
-    drop window state that retention would remove from the table anyway.
-    """
-    counted = _graced(records, files.HOP_SIZE_MS, files.HOP_ADVANCE_MS, files.HOP_GRACE_MS)
-    _changelog_query(_window_counts(counted, HOP_RETENTION), f"{out_dir}/file_hopping", ckpt_dir)
+    """Hopping counts with the grace rule and seven days of retention."""
+    _run_window_stream(records, f"{out_dir}/file_hopping", ckpt_dir, files.HOP_SIZE_MS, files.HOP_ADVANCE_MS,
+                       files.HOP_GRACE_MS, files.RETENTION_MS)
 
 
 def hopping_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    return _retained_table(spark, f"{out_dir}/file_hopping", files.RETENTION_MS)
+    return _window_table(spark, f"{out_dir}/file_hopping", files.RETENTION_MS)
 
 
 # Customer table merge --------------------------------------------------------------------------

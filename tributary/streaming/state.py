@@ -15,14 +15,6 @@ import pandas as pd
 PREFERENCE_STATE = "colour string, last_offset long, last_partition int"
 PREFERENCE_OUT = "colour string, weight long"
 
-GRACE_STATE = "stream_ms long, last_offset long"
-GRACE_OUT = "username string, ws long, we long, stream_ms long"
-
-
-def _gather(pdfs) -> pd.DataFrame:
-    frames = [p for p in pdfs if len(p)]
-    return pd.concat(frames, ignore_index=True) if frames else pd.DataFrame()
-
 
 def regroup_with_retraction(key, pdfs, state):
     """A user's new colour: emit (old colour, -1) then (new colour, +1) per kept vote.
@@ -43,6 +35,8 @@ def regroup_with_retraction(key, pdfs, state):
     for i in np.lexsort((parts, offs)):
         pos = (int(offs[i]), int(parts[i]))
         if pos <= seen:
+            out_c.append(cols[i])  # replaced already, or a copy; the colour still has a row in the table
+            out_w.append(0)
             continue
         seen = pos
         if colour is not None:
@@ -55,43 +49,3 @@ def regroup_with_retraction(key, pdfs, state):
         return
     state.update((colour, seen[0], seen[1]))
     yield pd.DataFrame({"colour": out_c, "weight": np.array(out_w, dtype="int64")})
-
-
-def grace_windows_function(size_ms: int, advance_ms: int, grace_ms: int):
-    """State function per source partition applying the grace rule to each record.
-
-    Stream time is the greatest event time so far in the partition; a record
-    counts in each of its windows whose end plus ``grace_ms`` is after it.
-    """
-    n = size_ms // advance_ms
-
-    def apply(key, pdfs, state):
-        rows = _gather(pdfs)
-        if rows.empty:
-            return
-        rows = rows.sort_values("offset").drop_duplicates("offset")
-        stream, last_o = (state.get if state.exists else (None, -1))
-        rows = rows[(rows["offset"] > last_o).to_numpy()]
-        if rows.empty:
-            return
-        ms = rows["event_ms"].to_numpy(dtype="int64")
-        run = np.maximum.accumulate(ms)
-        if stream is not None:
-            run = np.maximum(run, stream)
-        base = (ms // advance_ms) * advance_ms
-        users, wss, wes, sts = [], [], [], []
-        for k in range(n):
-            ws = base - (n - 1 - k) * advance_ms
-            we = ws + size_ms
-            keep = (we + grace_ms) > run
-            users.append(rows["username"].to_numpy()[keep])
-            wss.append(ws[keep])
-            wes.append(we[keep])
-            sts.append(run[keep])
-        state.update((int(run[-1]), int(rows["offset"].iloc[-1])))
-        yield pd.DataFrame({
-            "username": np.concatenate(users), "ws": np.concatenate(wss).astype("int64"),
-            "we": np.concatenate(wes).astype("int64"), "stream_ms": np.concatenate(sts).astype("int64"),
-        })
-
-    return apply
