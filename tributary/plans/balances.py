@@ -8,7 +8,7 @@ with a reason instead of stopping the job.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.instants import instant_text_micros, instant_text_millis
@@ -57,6 +57,23 @@ def balance_table(accepted: DataFrame) -> DataFrame:
     return agg.select("key", "count", "balance", _time_text(F.col("max_ms")).alias("time"))
 
 
+def daily_statements(accepted: DataFrame) -> DataFrame:
+    """Per key and UTC day of the transfers' own time: opening and closing balance, money in and out.
+
+    Transfers are summed per day first, so the window over a key holds one row per day.
+    """
+    amount = F.col("amount").cast("long")
+    days = accepted.groupBy("key", F.timestamp_millis("time_ms").cast("date").alias("day")).agg(
+        F.count(F.lit(1)).alias("transfers"),
+        F.sum(F.greatest(amount, F.lit(0))).alias("money_in"),
+        F.sum(F.least(amount, F.lit(0))).alias("money_out"),
+    )
+    change = F.col("money_in") + F.col("money_out")
+    closing = F.sum(change).over(Window.partitionBy("key").orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    return days.withColumn("closing", closing).select(
+        "key", "day", "transfers", (F.col("closing") - change).alias("opening"), "money_in", "money_out", "closing")
+
+
 def balance_changes(accepted: DataFrame, chunk_offsets: int = CHANGE_CHUNK_OFFSETS) -> DataFrame:
     """After each accepted transfer, its key's count, balance and time so far."""
     r = running(
@@ -116,6 +133,11 @@ def account_balance_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return balance_changes(accepted_transfers(read_transfers(spark, base_dir)))
 
 
+def account_statement_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily statement of each account."""
+    return daily_statements(accepted_transfers(read_transfers(spark, base_dir)))
+
+
 def transfer_rejects_query(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine of transfer records with the reason they were refused."""
     return transfer_rejects(read_transfers(spark, base_dir))
@@ -249,3 +271,12 @@ SELECT "partition", "offset", key,
                              THEN '.' || lpad(CAST((epoch_us("time") % 1000000) // 1000 AS VARCHAR), 3, '0')
                            ELSE '.' || lpad(CAST(epoch_us("time") % 1000000 AS VARCHAR), 6, '0') END || 'Z'}) AS value
 FROM (""" + TRANSFER_PARSE_SQL + ") t"
+
+ACCOUNT_STATEMENT_DAILY_SQL = f"""
+WITH d AS (
+  SELECT key, CAST("time" AS DATE) AS day, count(*) AS transfers,
+         CAST(sum(greatest(amount, 0)) AS BIGINT) AS money_in, CAST(sum(least(amount, 0)) AS BIGINT) AS money_out
+  FROM ({TRANSFER_PARSE_SQL}) WHERE key IS NOT NULL GROUP BY 1, 2),
+c AS (SELECT *, CAST(sum(money_in + money_out) OVER (PARTITION BY key ORDER BY day) AS BIGINT) AS closing FROM d)
+SELECT key, day, transfers, closing - money_in - money_out AS opening, money_in, money_out, closing FROM c
+"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import json_string_literal
 from ..session import new_work_dir, use_utc
-from ..sources.avro import KEYED_NET_CONFIG_SCHEMA, read_avro, write_avro
+from ..sources.avro import KEYED_NET_CONFIG_SCHEMA, NET_CONFIG_SCHEMA, avro_message, read_avro, write_avro
 from ..sources.records import distinct_records, envelope_schema, read_topic
 
 TOPIC = "net_configs"
@@ -36,8 +36,9 @@ def rekey_by_netmask(records: DataFrame) -> DataFrame:
 
 def netmask_counts(records: DataFrame) -> DataFrame:
     """Records per netmask; tombstones and null netmasks are skipped."""
-    rekeyed = rekey_by_netmask(records).filter(F.col("key").isNotNull())
-    return rekeyed.groupBy(F.col("key").alias("netmask")).agg(F.count(F.lit(1)).alias("count"))
+    named = records.filter(F.col("value.netmask").isNotNull())
+    once = distinct_records(named.select("partition", "offset", F.col("value.netmask").alias("netmask")))
+    return once.groupBy("netmask").agg(F.count(F.lit(1)).alias("count"))
 
 
 def record_text(value) -> F.Column:
@@ -68,6 +69,18 @@ def avro_roundtrip(records: DataFrame, path: str) -> DataFrame:
     return read_avro(live.sparkSession, path, KEYED_NET_CONFIG_SCHEMA)
 
 
+def net_messages(records: DataFrame, schema_id: int) -> DataFrame:
+    """Complete records as keyed Avro messages: partition, offset, key and the message's bytes."""
+    whole = records.select("partition", "offset", "key", *[F.col(f"value.{n}").alias(n) for n in NET_FIELDS]).dropna(subset=list(NET_FIELDS))
+    return distinct_records(whole).select("partition", "offset", "key", avro_message(NET_CONFIG_SCHEMA, schema_id).alias("value"))
+
+
+def publish_net_messages(records: DataFrame, path: str, schema_id: int) -> DataFrame:
+    """Store the Avro messages under ``path`` and return them as stored; ``sources.avro.message_record`` reads them."""
+    net_messages(records, schema_id).write.parquet(path)
+    return records.sparkSession.read.parquet(path)
+
+
 # Queries over a folder of topic dumps ---------------------------------------------------------
 
 
@@ -91,6 +104,11 @@ def net_avro_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     return avro_roundtrip(read_net(spark, base_dir), new_work_dir(spark, "net_avro_roundtrip"))
 
 
+def net_avro_messages(spark: SparkSession, base_dir: str, schema_id: int = 1) -> DataFrame:
+    """Network records published as Avro messages in a fresh folder under the checkpoint root."""
+    return publish_net_messages(read_net(spark, base_dir), new_work_dir(spark, "net_avro_messages"), schema_id)
+
+
 def run_netmask_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:
     """Batch entry point: write the netmask table."""
     netmask_counts(read_net(spark, input_dir)).write.mode("overwrite").parquet(f"{output_dir}/netmask_count")

@@ -52,10 +52,14 @@ def split_votes(records: DataFrame) -> DataFrame:
     })
 
 
+def valid_votes(records: DataFrame) -> DataFrame:
+    """Kept (user, colour) pairs with partition and offset; a record's copies stay."""
+    return split_votes(records).filter(F.col("kept")).select("partition", "offset", "user", "colour")
+
+
 def kept_votes(records: DataFrame) -> DataFrame:
     """Kept (user, colour) pairs, one per record: partition, offset, user, colour."""
-    s = split_votes(records).filter(F.col("kept"))
-    return distinct_records(s.select("partition", "offset", "user", "colour"))
+    return distinct_records(valid_votes(records))
 
 
 def vote_rejects(records: DataFrame) -> DataFrame:
@@ -75,10 +79,14 @@ def latest_colours(kept: DataFrame) -> DataFrame:
 
 
 def colour_counts(kept: DataFrame) -> DataFrame:
-    """Users per current colour, with every colour ever kept present (possibly 0)."""
-    current = latest_colours(kept).groupBy("colour").agg(F.count(F.lit(1)).alias("users"))
-    named = kept.groupBy("colour").agg(F.lit(0).cast("long").alias("users"))
-    return current.unionByName(named).groupBy("colour").agg(F.sum("users").alias("users"))
+    """Users per current colour, with every colour ever kept present (possibly 0).
+
+    One aggregate per user gives both its latest colour and the few colours it ever named; copies of
+    a record change neither.
+    """
+    users = kept.groupBy("user").agg(F.max_by("colour", arrival_struct()).alias("latest"), F.collect_set("colour").alias("named"))
+    named = users.select("latest", F.explode("named").alias("colour"))
+    return named.groupBy("colour").agg(F.count_if(F.col("colour") == F.col("latest")).alias("users"))
 
 
 def colour_changes(kept: DataFrame, chunk_offsets: int = CHANGE_CHUNK_OFFSETS) -> DataFrame:
@@ -130,12 +138,12 @@ def color_vote_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_user_color(spark: SparkSession, base_dir: str) -> DataFrame:
     """The intermediate user table: each user's latest valid colour."""
-    return latest_colours(kept_votes(read_votes(spark, base_dir)))
+    return latest_colours(valid_votes(read_votes(spark, base_dir)))
 
 
 def color_preference_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Number of users whose latest valid vote is each colour."""
-    return colour_counts(kept_votes(read_votes(spark, base_dir)))
+    return colour_counts(valid_votes(read_votes(spark, base_dir)))
 
 
 def color_preference_changes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -1,15 +1,17 @@
 """Avro data under explicit record schemas.
 
 Schemas are passed as arguments (no registry). Spark's built-in Avro file
-format writes and reads them; message-level Avro (``from_avro``/``to_avro``)
-needs the spark-avro package on the classpath and is used the same way.
+format writes and reads files. Single messages of flat records, as a schema
+registry's clients exchange them, are written and read here, since
+``to_avro`` and ``from_avro`` need a package that Spark does not bring along.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Spark's Avro file source, addressed by class so no extra package is needed.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -70,3 +72,59 @@ def write_avro(df: DataFrame, path: str, schema_json: str, mode: str = "errorife
 def read_avro(spark: SparkSession, path: str, schema_json: str) -> DataFrame:
     """Read Avro files with the given reader schema."""
     return spark.read.format(AVRO_FORMAT).option("avroSchema", schema_json).load(path)
+
+
+def _avro_number(n: Column) -> Column:
+    """Avro's bytes of a 32-bit number: zig-zag, then seven bits a byte, the lowest first."""
+    zigzag = F.shiftleft(n.cast("long"), 1).bitwiseXOR(F.shiftright(n.cast("long"), 63))
+    rest = [F.shiftright(zigzag, 7 * i) for i in range(6)]
+    digits = [F.lpad(F.hex(rest[i].bitwiseAND(F.lit(127)) + F.when(rest[i + 1] > 0, 128).otherwise(0)), 2, "0") for i in range(5)]
+    return F.unhex(F.concat(digits[0], *[F.when(rest[i] > 0, digits[i]).otherwise("") for i in range(1, 5)]))
+
+
+def _avro_field(field: dict) -> Column:
+    value = F.col(field["name"])
+    if field["type"] == "string":
+        return F.concat(_avro_number(F.octet_length(value)), value.cast("binary"))
+    if field["type"] == "boolean":
+        return F.unhex(F.when(value, "01").otherwise("00"))
+    if field["type"] == "int":
+        return _avro_number(value)
+    raise ValueError(f"messages hold string, boolean and int fields, not {field['type']}")
+
+
+def avro_message(schema_json: str, schema_id: int) -> Column:
+    """The columns named by a flat record schema as one message: a zero byte, the schema's id, the record."""
+    header = F.unhex(F.lit(f"{schema_id & 0xFFFFFFFF:010x}"))
+    return F.concat(header, *[_avro_field(field) for field in json.loads(schema_json)["fields"]])
+
+
+def message_record(message: Column, schema_json: str) -> Column:
+    """The record that a message written by ``avro_message`` holds, as a struct."""
+    fields = [(field["name"], field["type"]) for field in json.loads(schema_json)["fields"]]
+
+    def read(data):
+        at = 5
+
+        def number():
+            nonlocal at
+            value = shift = 0
+            while data[at] > 127:
+                value |= (data[at] & 127) << shift
+                at, shift = at + 1, shift + 7
+            value |= data[at] << shift
+            at += 1
+            return (value >> 1) ^ -(value & 1)
+
+        record = []
+        for _, kind in fields:
+            if kind == "string":
+                size = number()
+                record.append(bytes(data[at:at + size]).decode())
+                at += size
+            else:
+                record.append(number() if kind == "int" else data[at] == 1)
+                at += kind == "boolean"
+        return tuple(record)
+
+    return F.udf(read, f"struct<{', '.join(f'{name}: {kind}' for name, kind in fields)}>")(message)
