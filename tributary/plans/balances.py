@@ -93,8 +93,11 @@ def balance_changes(accepted: DataFrame, chunk_offsets: int = CHANGE_CHUNK_OFFSE
 
 
 def transfer_rejects(records: DataFrame) -> DataFrame:
-    """Keyed records the balance job cannot fold, value unchanged, with the first reason."""
-    d = transfer_facts(records.filter(F.col("key").isNotNull()))
+    """Keyed records the balance job cannot fold, value unchanged, with the first reason.
+
+    Accepted records leave their text behind before copies are removed, so only rejects shuffle it.
+    """
+    d = transfer_facts(records.filter(F.col("key").isNotNull())).withColumn("value", F.when(F.col("code") > 0, F.col("value")))
     once = once_per_record(d, ["partition", "offset", "key", "value"], ["code"])
     return once.filter(F.col("code") > 0).select("partition", "offset", "key", "value",
                                                   reason_text(F.col("code")).alias("reason"))

@@ -138,9 +138,14 @@ def lateness(user_ev: DataFrame, grace_ms: int = HOP_GRACE_MS) -> DataFrame:
     return timed.select("partition", "offset", "username", "event_time", accepted.cast("int").alias("windows"))
 
 
-def retained(table: DataFrame, user_ev: DataFrame, retention_ms: int = RETENTION_MS) -> DataFrame:
-    """Rows whose window starts after the latest event time minus the retention period."""
-    latest = user_ev.select(F.max("event_ms")).scalar()
+def retained(table: DataFrame, retention_ms: int = RETENTION_MS) -> DataFrame:
+    """Rows whose window starts after the latest event time minus the retention period.
+
+    The latest event always counts, so the last window starts less than one advance before it. Windows
+    start at whole advances and the period is a multiple of them, so that start gives the same rows,
+    and the events need not be read again.
+    """
+    latest = table.select(F.max("ws")).scalar()
     return table.filter(F.col("ws") > latest - F.lit(retention_ms))
 
 
@@ -211,8 +216,7 @@ def file_event_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def file_hopping_retained(spark: SparkSession, base_dir: str) -> DataFrame:
     """The hopping table after seven-day retention."""
-    ev = _user_events(spark, base_dir)
-    return retained(hopping_counts(grace_windows(ev)), ev)
+    return retained(file_hopping_by_user(spark, base_dir))
 
 
 def file_hopping_changes(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -228,7 +232,7 @@ def run_windowed_jobs(spark: SparkSession, input_dir: str, output_dir: str) -> N
     """
     ev = _user_events(spark, input_dir)
     tumbling_counts(ev, "username").write.mode("overwrite").parquet(f"{output_dir}/file_tumbling_by_user")
-    hop = retained(hopping_counts(grace_windows(ev)), ev)
+    hop = retained(hopping_counts(grace_windows(ev)))
     (hop.withColumn("window_date", F.to_date(F.timestamp_millis(F.col("ws"))))
         .write.mode("overwrite").partitionBy("window_date").parquet(f"{output_dir}/file_hopping_retained"))
 
