@@ -90,6 +90,16 @@ def test_secret_spans_and_ownership(spark):
     assert clean[7]["text"] is None and len(clean) == len(texts)
 
 
+def test_bare_secrets_whose_first_digit_comes_late(spark):
+    # Made-up credentials.
+    key, long_key = "QkfLmPxZtRvBnWcYhDsGaJeUoTiKqM7vXb2NzHr9", "QkfLmPxZtRvBnWcYhDsGaJeUoTiKqMwVXbENzHrFpCyAlSgOdI7uK2"
+    texts = [f"aws_secret_access_key={key} x", f"see {long_key}", "a_long_name_without_any_Digit_in_it"]
+    found = {r["doc_id"]: r["spans"] for r in secret_scan.scan_secrets(documents(spark, texts)).collect()}
+    assert [(s["kind"], s["start"], s["end"]) for s in found[1]] == [("bare", 0, 22 + len(key))]
+    assert [(s["kind"], s["start"], s["end"]) for s in found[2]] == [("bare", 4, 4 + len(long_key))] and not found[3]
+    assert [r["text"] for r in secret_scan.redact(documents(spark, texts)).orderBy("doc_id").collect()] == ["[secret] x", "see [secret]", texts[2]]
+
+
 def test_simhash_components_against_all_pairs(spark):
     base = prose(3, 400).split()
     texts = [*ODD_TEXTS, *(" ".join([*base[:k * 9], "Changed", *base[k * 9 + 1:]]) for k in range(40)), *(prose(k, 5) for k in range(100, 160))]

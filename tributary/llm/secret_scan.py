@@ -30,7 +30,7 @@ HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 ASSIGNED_CHARS = 6
 
 # A bare string has upper and lower case letters and digits, and this many bits of entropy a character.
-BARE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{24,}")
+BARE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}")
 BARE_ENTROPY = 3.5
 
 # A string held by this many owners is a copied example.
