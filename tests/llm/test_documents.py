@@ -152,6 +152,26 @@ def test_licenses(spark):
     assert [m["license"] for m in out[2]] == ["ISC"] and not any(out[k] for k in range(3, len(texts) + 1))
 
 
+def test_sibling_licenses_are_told_apart():
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    header = ("This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+              "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    creative = "This work is licensed under a Creative Commons {} License."
+    notices = {
+        header.format("program", "General", "2"): ["GPL-2.0"], header.format("library", "General", "3"): ["GPL-3.0"],
+        header.format("library", "Lesser General", "2.1"): ["LGPL-2.1"], header.format("library", "Library General", "2"): ["LGPL-2.0"],
+        header.format("program", "Lesser General", "3"): ["LGPL-3.0"], header.format("program", "Affero General", "3"): ["AGPL-3.0"],
+        header.format("program", "General", "9"): [], "This work is licensed under the GNU General Public License v2": ["GPL-2.0"],
+        "Licensed under CC BY-NC-SA 4.0.": ["CC-BY-NC-SA-4.0"], "Licensed under CC BY-NC 4.0.": ["CC-BY-NC-4.0"], "Licensed under CC BY 3.0.": ["CC-BY-3.0"],
+        creative.format("Attribution-Noncommercial-Share Alike 3.0 Unported"): ["CC-BY-NC-SA-3.0"],
+        creative.format("Attribution-NoDerivatives 4.0 International"): ["CC-BY-ND-4.0"], creative.format("Attribution 4.0 International"): ["CC-BY-4.0"],
+        "Released under the BSD License.": [], "Licensed under the MIT License.": ["MIT"],
+    }
+    assert {text: [m[0] for m in index.matches(f"{prose(1)}. {text} {prose(2)}")] for text in notices} == notices
+    for name, text in license_scan.TEMPLATES:
+        assert [m[:2] for m in index.matches(text)] == [(name, 1.0)], text
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     docs, rated = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))

@@ -3,7 +3,8 @@
 Every text is reduced to winnowed fingerprints: of each few successive hashes of short runs of
 letters and digits, the least. Any long enough run that a text shares with a template shares a
 fingerprint. An inverted index of the templates' fingerprints names candidates and where they would
-start; there, a banded alignment of words finds the matched part.
+start; there, a banded alignment of words finds the matched part. Notices of sibling licences differ
+in a word or two, so those words must agree whatever else does.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.common import map_batches, read_table
-from tributary.llm.license_templates import TEMPLATES
+from tributary.llm.license_templates import TELLING, TEMPLATES
 
 # Characters of a hashed run, and successive hashes of which the least is kept. Both are powers of two.
 GRAM, WINDOW = 8, 8
@@ -28,6 +29,7 @@ BAND, LEAST_COVERAGE = 12, 0.8
 
 CHUNK_BYTES = 1 << 20
 WORD = re.compile(r"\w+")
+VERSION = re.compile(r"v?([0-9]+)")
 
 # For each byte its lower-case form, or 0 if it is not part of a word.
 FOLDED = np.array([ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b >= 128 else 0 for b in range(256)], np.uint64)
@@ -56,6 +58,11 @@ def words_of(text: str) -> list[tuple[str, int, int]]:
     return [(m[0].lower(), *m.span()) for m in WORD.finditer(text)]
 
 
+def telling(words: list[str]) -> set[str]:
+    """Those of the words that tell sibling licences apart, and the numbers, also if written like v3."""
+    return TELLING.intersection(words) | {m[1] for m in map(VERSION.fullmatch, words) if m}
+
+
 def align(template: list[str], words: list[str], band: int = BAND) -> tuple[int, int, int]:
     """Words matched by the best alignment of a whole template within ``words``, and the first and last of them.
 
@@ -84,6 +91,14 @@ class TemplateIndex:
         for k, (_, text) in enumerate(self.templates):
             for value, at in zip(*winnow(text.encode()), strict=True):
                 index[int(value)].append((k, int(at)))
+        told = [telling([w for w, _, _ in words_of(text)]) for _, text in self.templates]
+        foreign = [set() for _ in told]  # telling words of templates that share a fingerprint, but not of the template itself
+        for sharing in ({k for k, _ in places} for places in index.values()):
+            there = TELLING & set().union(*(told[k] for k in sharing))
+            for k in sharing:
+                foreign[k] |= there - told[k]
+        object.__setattr__(self, "told", told)
+        object.__setattr__(self, "foreign", foreign)
         object.__setattr__(self, "index", dict(index))
         object.__setattr__(self, "keys", np.array(sorted(index), np.uint64))
 
@@ -110,8 +125,13 @@ class TemplateIndex:
                 done = start
                 begin = max(0, start - slack)
                 near = words_of(data[begin:start + len(template.encode()) + 2 * slack].decode(errors="ignore"))
-                n, first, last = align(wanted, [w for w, _, _ in near])
-                if n >= LEAST_COVERAGE * len(wanted):
+                there = [w for w, _, _ in near]
+                if not self.told[k] <= telling(there):
+                    continue
+                n, first, last = align(wanted, there)
+                # A version written otherwise, like v3, may stand just behind the last word that matches.
+                if (n >= LEAST_COVERAGE * len(wanted) and self.told[k] <= telling(there[first:last + 3])
+                        and self.foreign[k].isdisjoint(there[first:last + 1])):
                     offset = len(data[:begin].decode(errors="ignore"))
                     found.append((n, name, n / len(wanted), offset + near[first][1], offset + near[last][2]))
         kept = []
