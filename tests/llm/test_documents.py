@@ -172,6 +172,14 @@ def test_sibling_licenses_are_told_apart():
         assert [m[:2] for m in index.matches(text)] == [(name, 1.0)], text
 
 
+def test_license_after_many_short_words():
+    index = license_scan.TemplateIndex(license_scan.TEMPLATES)
+    for name, notice in license_scan.TEMPLATES:
+        # The names are made up.
+        for before in ("A title\nCopyright (c) 2011-2016 J. R. Doe and A. B. Poe\n", "a b c d e f g h i j k l m n o p q r s t u v w x y z " * 3):
+            assert index.matches(before + notice) == [(name, 1.0, len(before), len(before) + len(notice.rstrip(".:/")))]
+
+
 def test_quality_on_held_out_documents(spark, data_dir):
     folder = f"{data_dir}/sf0.1"
     docs, rated = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))

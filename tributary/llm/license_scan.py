@@ -128,7 +128,8 @@ class TemplateIndex:
                 there = [w for w, _, _ in near]
                 if not self.told[k] <= telling(there):
                     continue
-                n, first, last = align(wanted, there)
+                # The notice may begin at any word of the slack before it.
+                n, first, last = align(wanted, there, BAND + len(words_of(data[begin:start].decode(errors="ignore"))))
                 # A version written otherwise, like v3, may stand just behind the last word that matches.
                 if (n >= LEAST_COVERAGE * len(wanted) and self.told[k] <= telling(there[first:last + 3])
                         and self.foreign[k].isdisjoint(there[first:last + 1])):
