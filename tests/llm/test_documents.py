@@ -8,6 +8,7 @@ from collections import defaultdict
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tests.helpers import assert_same, duck_rows, rows
@@ -120,6 +121,18 @@ def test_simhash_components_against_all_pairs(spark):
     assert simhash.distinct_documents(documents(spark, texts)).count() == len(set(label))
 
 
+def test_rows_without_an_id_are_filtered_and_redacted(spark):
+    # Made-up credentials.
+    texts = ["good text", "password = Q7fk2LmP9xZt", "see Q7fk2LmP9xZt4RvB8nWc1YhD", *["junk words"] * 30, *["fine prose"] * 30]
+    docs = documents(spark, texts)
+    labels = docs.selectExpr("doc_id", "int(text <> 'junk words') AS quality", "0 AS toxic")
+    unnamed = docs.withColumn("doc_id", F.expr("if(doc_id IN (1, 10, 50), doc_id, NULL)"))
+    assert sorted(r["text"] for r in secret_scan.redact(unnamed).limit(100).collect() if "secret" in r["text"]) == ["[secret]", "see [secret]"]
+    both = docs.unionByName(docs.withColumn("doc_id", F.lit(None).cast("bigint")))
+    kept = quality.good_documents(both, labels)
+    assert kept.schema == both.schema and kept.where("text = 'junk words'").count() == 0 and kept.where("text = 'fine prose'").count() == 60
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(300).selectExpr("id AS a", "id + 1 AS b").unionAll(spark.range(1).selectExpr("900L AS a", "901L AS b"))
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}

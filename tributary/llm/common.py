@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tributary.session import new_work_dir, ship_package
 
@@ -21,6 +22,9 @@ BATCH_BYTES = 8 << 20
 BLOCK_BYTES = 1 << 20
 SPACE = re.compile(rb"[\x20\x09-\x0D]")
 
+# The column with the number of a row.
+ROW = "_row"
+
 # A group is hot if it holds more than one in HOT_GROUPS of all rows; so there are at most that many.
 HOT_GROUPS = 10_000
 
@@ -47,7 +51,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
-                schema: str) -> DataFrame:
+                schema: str | StructType) -> DataFrame:
     """``mapInArrow`` with batches bounded in bytes, and this package importable by the workers."""
     ship_package(df.sparkSession)
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
@@ -67,6 +71,14 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return rows.join(hot, key).unionByName(rows.join(hot.select(key), key, "left_anti").join(rest, key))
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs``, stored, with a number of its own for each row in the column ROW.
+
+    What is decided about a row can then be joined to it, also where doc_id is null or repeats.
+    """
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
     """``docs`` except those whose doc_id is in ``gone``, with all their columns.
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from tributary.llm.common import map_batches, read_table, without
+from tributary.llm.common import map_batches, read_table
 
 # Grades of a rated document: unusable text, usable text with toxic content, good text.
 GRADES = 3
@@ -82,6 +82,9 @@ class OrdinalModel:
         score = sum(map(self.weights.get, self.weights.keys() & set(features(text))))
         return 1 / (1 + np.exp(self.thresholds - score))
 
+    def is_good(self, text: str) -> bool:
+        return bool(self.tails(text)[GOOD - 1] >= KEEP_PROBABILITY)
+
 
 def fit(found: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
     """Maximum likelihood with shrinkage, by Adam steps on all rows. Without rows every text gets the highest grade."""
@@ -145,8 +148,14 @@ def ratings(labels: DataFrame) -> DataFrame:
 
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that the classifier keeps, with all their columns; those without a doc_id all stay."""
-    return without(docs, grade_documents(docs, fit_on(docs, ratings(labels))).where("NOT kept"))
+    """The documents that the classifier keeps, with all their columns; each row is judged by its own text."""
+    model = fit_on(docs, ratings(labels))
+
+    def keep_batches(batches):
+        for batch in batches:
+            yield batch.filter(pa.array([model.is_good(text or "") for text in batch["text"].to_pylist()], pa.bool_()))
+
+    return map_batches(docs, keep_batches, docs.schema)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import join_groups, map_batches, read_table, stored
+from tributary.llm.common import ROW, join_groups, map_batches, numbered, read_table, stored
 
 # Kinds of spans, in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "bare")
@@ -100,8 +100,8 @@ def scan_secrets(docs: DataFrame, repository: str = "source", owner: str = "sour
 def redact(docs: DataFrame, repository: str = "source", owner: str = "source", mark: str = "[secret]") -> DataFrame:
     """``docs`` with every live-looking span replaced by ``mark``; copied examples and all else stay.
 
-    ``n_chars``, if there is such a column, follows the new text. Rows that repeat a doc_id must
-    repeat its text too; each of them is kept.
+    ``n_chars``, if there is such a column, follows the new text. Each row is one document, also
+    where doc_id is null or repeats.
     """
     def cut_batches(batches):
         """What stays between the spans (start, length), and by how much the text's length changes."""
@@ -120,17 +120,19 @@ def redact(docs: DataFrame, repository: str = "source", owner: str = "source", m
                 kept.append([*parts, {"at": at, "n": 2**31 - 1 - at}])
                 change.append(len(mark) * len(parts) - removed)
             part = pa.list_(pa.struct([("at", pa.int32()), ("n", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(kept, part), pa.array(change, pa.int64())], ["doc_id", "_kept", "_change"])
+            yield pa.RecordBatch.from_arrays([batch[ROW], pa.array(kept, part), pa.array(change, pa.int64())], [ROW, "_kept", "_change"])
 
     live = F.transform(F.filter("spans", lambda s: s["live"]), lambda s: F.struct(s["start"], s["end"]))
-    spans = scan_secrets(docs, repository, owner).select("doc_id", live.alias("spans")).where(F.size("spans") > 0).dropDuplicates(["doc_id"])
-    cuts = map_batches(spans, cut_batches, "doc_id bigint, _kept array<struct<at:int,n:int>>, _change bigint")
+    rows = numbered(docs)
+    texts = rows.select(F.col(ROW).alias("doc_id"), "text", F.col(repository).alias("repository"), F.col(owner).alias("owner"))
+    spans = scan_secrets(texts, "repository", "owner").select(F.col("doc_id").alias(ROW), live.alias("spans")).where(F.size("spans") > 0)
+    cuts = map_batches(spans, cut_batches, f"{ROW} bigint, _kept array<struct<at:int,n:int>>, _change bigint")
     text = F.array_join(F.transform("_kept", lambda part: F.substring("text", part["at"] + 1, part["n"])), mark)
     columns = {"text": F.when(F.isnull("_kept"), F.col("text")).otherwise(text)}
     if "n_chars" in docs.columns:
         length = (F.char_length("text") + F.col("_change")).cast(docs.schema["n_chars"].dataType)
         columns["n_chars"] = F.when(F.isnull("_kept"), F.col("n_chars")).otherwise(length)
-    return docs.join(cuts, "doc_id", "left").withColumns(columns).select(*docs.columns)
+    return rows.join(cuts, ROW, "left").withColumns(columns).select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
