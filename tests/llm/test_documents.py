@@ -133,6 +133,17 @@ def test_rows_without_an_id_are_filtered_and_redacted(spark):
     assert kept.schema == both.schema and kept.where("text = 'junk words'").count() == 0 and kept.where("text = 'fine prose'").count() == 60
 
 
+def test_copies_are_dropped_by_row_whatever_their_ids(spark):
+    first, second, third = prose(1), prose(2), prose(3)
+    docs = documents(spark, [first, second, first, third, third, second])
+    # 7 names two texts; of the first text a copy has no id, and all copies of the third lack one.
+    docs = docs.withColumn("doc_id", F.expr("CASE doc_id WHEN 1 THEN 7 WHEN 2 THEN 7 WHEN 6 THEN 9 END"))
+    for distinct in (exact_dedup.distinct_documents, simhash.distinct_documents):
+        out = distinct(docs)
+        assert out.columns == docs.columns
+        assert sorted((r["text"], r["doc_id"]) for r in out.collect()) == sorted([(first, 7), (second, 7), (third, None)])
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(300).selectExpr("id AS a", "id + 1 AS b").unionAll(spark.range(1).selectExpr("900L AS a", "901L AS b"))
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}

@@ -79,15 +79,6 @@ def numbered(docs: DataFrame) -> DataFrame:
     return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
-def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` except those whose doc_id is in ``gone``, with all their columns.
-
-    Rows without a doc_id can't be told apart and are kept; rows that repeat one are written once.
-    """
-    named = docs.where("doc_id IS NOT NULL").join(gone.select("doc_id"), "doc_id", "left_anti").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL"))
-
-
 def word_blocks(text: bytes, overlap: int) -> Iterator[list[bytes]]:
     """The words of a text in lists, each starting with the last ``overlap`` words of the one before."""
     kept, at = [], 0

@@ -12,16 +12,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import join_groups, read_table, stored, without
+from tributary.llm.common import ROW, join_groups, numbered, read_table, stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 INDEX_SCHEMA = "digest binary, keep_id bigint"
 
 
-def text_digests(docs: DataFrame) -> DataFrame:
-    """doc_id, SHA-256 of the text without ASCII white space, and the text's length in code points."""
+def text_digests(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """doc_id, ``key``, SHA-256 of the text without ASCII white space, and the text's length in code points."""
     text = F.coalesce("text", F.lit(""))
-    return docs.select("doc_id", F.unhex(F.sha2(F.regexp_replace(text, WHITE_SPACE, ""), 256)).alias("digest"),
+    return docs.select(*dict.fromkeys(["doc_id", key]), F.unhex(F.sha2(F.regexp_replace(text, WHITE_SPACE, ""), 256)).alias("digest"),
                        F.char_length(text).alias("n_chars"))
 
 
@@ -38,7 +38,7 @@ def append_new(spark: SparkSession, firsts: DataFrame, table: str, buckets: int
      .format("parquet").mode("append").saveAsTable(table))
 
 
-def deduplicate(docs: DataFrame, table: str, buckets: int = 64) -> DataFrame:
+def deduplicate(docs: DataFrame, table: str, buckets: int = 64, key: str = "doc_id") -> DataFrame:
     """Decide for each document whether it stays, and append the kept texts to the index ``table``.
 
     Returns doc_id, keep_id, group_size, kept and digest, a row per input row. Texts are equal if
@@ -46,32 +46,35 @@ def deduplicate(docs: DataFrame, table: str, buckets: int = 64) -> DataFrame:
     already keeps its earlier document. Otherwise the row with the most code points stays, of
     several the smallest doc_id. ``group_size`` counts this call's rows. Applying the same
     documents twice changes nothing, so a job that broke off can be repeated. Rows that share a
-    doc_id are one document and get the same decision.
+    doc_id are one document and get the same decision. Another ``key`` (bigint) can name documents in
+    its place; keep_id is then a value of it, and doc_id only decides which of equal rows stays.
     """
     spark = docs.sparkSession
-    digests = stored(text_digests(docs), "digests")
-    best = F.min(F.struct((-F.col("n_chars")).alias("length"), F.isnull("doc_id").alias("unnamed"), "doc_id"))
+    columns = list(dict.fromkeys(["doc_id", key]))
+    digests = stored(text_digests(docs, key), "digests")
+    best = F.min(F.struct((-F.col("n_chars")).alias("length"), F.isnull("doc_id").alias("unnamed"), *columns))
     firsts = stored(digests.groupBy("digest").agg(best.alias("best"), F.count("*").alias("group_size"))
-                    .select("digest", F.col("best.doc_id").alias("keep_id"), "group_size"), "digest-groups")
+                    .select("digest", F.col(f"best.{key}").alias("keep_id"), "group_size"), "digest-groups")
     append_new(spark, firsts, table, buckets)
     groups = firsts.drop("keep_id").join(spark.table(table), "digest")
     return join_groups(digests, groups, "digest", "group_size").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
+        *columns, "keep_id", "group_size", F.col(key).eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
 
 
-def with_new_index(docs: DataFrame, buckets: int = 64) -> DataFrame:
+def with_new_index(docs: DataFrame, buckets: int = 64, key: str = "doc_id") -> DataFrame:
     """``deduplicate`` a corpus on its own, with an index that lasts for this call."""
     spark = docs.sparkSession
     table = f"digests_{uuid.uuid4().hex}"
     create_index(spark, table, buckets)
-    decisions = stored(deduplicate(docs, table, buckets), "duplicates")
+    decisions = stored(deduplicate(docs, table, buckets, key), "duplicates")
     spark.sql(f"DROP TABLE {table}")
     return decisions
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns; those without a doc_id all stay."""
-    return without(docs, with_new_index(docs).where("NOT kept"))
+    """One row of each group of equal texts, with all its columns, also where doc_id is null or repeats."""
+    rows = numbered(docs)
+    return rows.join(with_new_index(rows, key=ROW).where("NOT kept").select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
