@@ -31,8 +31,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Replace live-looking credentials within texts; no document is dropped."""
-    return secret_scan.redact(docs)
+    """Replace credentials within texts, also those that copied documents spread; no document is dropped."""
+    return secret_scan.redact(docs, examples=True)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

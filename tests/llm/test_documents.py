@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+import corpus_pipeline
 from tests.helpers import assert_same, duck_rows, rows
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from tributary.llm import (byte_bpe, exact_dedup, language, license_scan, neighbours, packing, quality, repeated_passages,
@@ -133,6 +134,13 @@ def test_rows_without_an_id_are_filtered_and_redacted(spark):
     assert kept.schema == both.schema and kept.where("text = 'junk words'").count() == 0 and kept.where("text = 'fine prose'").count() == 60
 
 
+def test_pipeline_redacts_credentials_that_copies_spread(spark):
+    # Made-up credentials.
+    texts = [f"{word} password = Q7fk2LmP9xZt, see Q7fk2LmP9xZt4RvB8nWc1YhD" for word in ("one", "two", "three")]
+    out = corpus_pipeline.redact_secrets(spark, documents(spark, texts, list("abc")), "").orderBy("doc_id").collect()
+    assert [r["text"] for r in out] == [f"{word} [secret], see Q7fk2LmP9xZt4RvB8nWc1YhD" for word in ("one", "two", "three")]
+
+
 def test_copies_are_dropped_by_row_whatever_their_ids(spark):
     first, second, third = prose(1), prose(2), prose(3)
     docs = documents(spark, [first, second, first, third, third, second])

@@ -97,9 +97,12 @@ def scan_secrets(docs: DataFrame, repository: str = "source", owner: str = "sour
     return scanned.select("row", "doc_id").join(by_row, "row", "left").select("doc_id", F.coalesce("spans", none).alias("spans"))
 
 
-def redact(docs: DataFrame, repository: str = "source", owner: str = "source", mark: str = "[secret]") -> DataFrame:
+def redact(docs: DataFrame, repository: str = "source", owner: str = "source", mark: str = "[secret]",
+           examples: bool = False) -> DataFrame:
     """``docs`` with every live-looking span replaced by ``mark``; copied examples and all else stay.
 
+    With ``examples``, assigned values, access keys and hexadecimal strings are replaced however many
+    owners hold them: in a corpus with near copies, a real credential is copied with its document.
     ``n_chars``, if there is such a column, follows the new text. Each row is one document, also
     where doc_id is null or repeats.
     """
@@ -122,7 +125,7 @@ def redact(docs: DataFrame, repository: str = "source", owner: str = "source", m
             part = pa.list_(pa.struct([("at", pa.int32()), ("n", pa.int32())]))
             yield pa.RecordBatch.from_arrays([batch[ROW], pa.array(kept, part), pa.array(change, pa.int64())], [ROW, "_kept", "_change"])
 
-    live = F.transform(F.filter("spans", lambda s: s["live"]), lambda s: F.struct(s["start"], s["end"]))
+    live = F.transform(F.filter("spans", lambda s: s["live"] | F.lit(examples)), lambda s: F.struct(s["start"], s["end"]))
     rows = numbered(docs)
     texts = rows.select(F.col(ROW).alias("doc_id"), "text", F.col(repository).alias("repository"), F.col(owner).alias("owner"))
     spans = scan_secrets(texts, "repository", "owner").select(F.col("doc_id").alias(ROW), live.alias("spans")).where(F.size("spans") > 0)
