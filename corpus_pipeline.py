@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tributary.llm import exact_dedup, packing, quality, secret_scan, simhash
-from tributary.llm.common import read_table, stored
+from tributary.llm.common import read_table, scratch, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,8 +50,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's documents, storing what each one returns."""
+    """Apply all stages to the folder's documents, storing what each one returns and removing what it wrote on the way."""
     docs = read_table(spark, folder, "documents")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
+        with scratch(spark):
+            docs = stored(stage(spark, docs, folder), name.replace(" ", "-"), lasting=True)
     return docs

@@ -2,12 +2,12 @@
 
 import random
 
-COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string, row string, digest string, n bigint"
+COLUMNS = "doc_id bigint, text string, lang string, source string, n_chars bigint, kept string, row string, digest string, n bigint, _row bigint, _kept string, _change string, between string"
 
 
 def documents(spark, texts, sources=None):
     """Documents numbered from 1, with columns whose names the operators use themselves."""
-    rows = [(k, text, "en", sources[k - 1] if sources else "a", len(text or ""), "x", None, "y", 7) for k, text in enumerate(texts, 1)]
+    rows = [(k, text, "en", sources[k - 1] if sources else "a", len(text or ""), "x", None, "y", 7, -k, "z", "w", "v") for k, text in enumerate(texts, 1)]
     return spark.createDataFrame(rows, COLUMNS)
 
 

@@ -49,6 +49,21 @@ def test_bpe_matches_the_library_and_round_trips(spark):
         assert row["n_tokens"] == len(row["ids"]) // 4
 
 
+def test_long_white_space_is_encoded(spark):
+    for space in (" ", "\n", "\u3000\t"):
+        run = space * (2_000_000 // len(space))
+        texts = [f"{run}a b", f"a{run}b", f"a b{run}", run]
+        encoded = byte_bpe.encode_documents(documents(spark, texts), VOCABULARY)
+        for row in byte_bpe.decode_documents(encoded, VOCABULARY).collect():
+            assert row["content"] == texts[row["doc_id"] - 1].encode()
+        pieces = packing.token_pieces(documents(spark, texts), TOKENIZER).groupBy("doc_id").agg(F.sum("length").alias("n")).collect()
+        assert {r["doc_id"]: r["n"] - 1 for r in pieces} == {r["doc_id"]: r["n_tokens"] for r in encoded.collect()}
+    # Runs that the library takes itself have the same ids.
+    coder = byte_bpe.encoding(VOCABULARY)
+    for text in ("a" + " " * 100_000 + "b", "\n" * 100_000, "a" + "\n" * 100_000 + "b", " " * 65_536 + "'s", "\x1c" + "\t " * 40_000):
+        assert byte_bpe.encode(text, coder).tolist() == coder.encode_ordinary(text)
+
+
 def test_packing_places_every_token_once(spark):
     from tokenizers import Tokenizer
 
@@ -152,6 +167,19 @@ def test_copies_are_dropped_by_row_whatever_their_ids(spark):
         assert sorted((r["text"], r["doc_id"]) for r in out.collect()) == sorted([(first, 7), (second, 7), (third, None)])
 
 
+def test_stages_pass_all_columns_on_unchanged(spark, scratch):
+    docs = documents(spark, [prose(k, 50) for k in range(20)] + [prose(0, 50), None, ""])
+    docs.write.parquet(f"{scratch}/docs")
+    labels = docs.selectExpr("doc_id", "1 AS quality", "0 AS toxic")
+    labels.write.parquet(f"{scratch}/labels.parquet")
+    for source in (docs, spark.read.parquet(f"{scratch}/docs")):
+        for _, stage in corpus_pipeline.STAGES[:-1]:
+            out = stage(spark, source, scratch)
+            assert out.schema == docs.schema
+            given = {tuple(r) for r in docs.collect()}
+            assert len(given & {tuple(r) for r in out.collect()}) == out.count() >= 21
+
+
 def test_components_of_a_long_path(spark):
     links = spark.range(300).selectExpr("id AS a", "id + 1 AS b").unionAll(spark.range(1).selectExpr("900L AS a", "901L AS b"))
     found = {r["node"]: r["component"] for r in connected_components(links).collect()}

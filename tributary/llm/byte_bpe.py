@@ -27,6 +27,12 @@ SAFE_CUT = re.compile(r"(?<=\w)(?= \w)|(?<=[^\W_])(?=[^\w\s'])")
 # Characters encoded in one call; a longer text is cut at the next safe place.
 CALL_CHARS = 1 << 16
 
+# White space as the split pattern has it. In a run of a million characters or so the pattern gives up, so a long
+# run is encoded by itself: it is one piece, but for its last character if text follows.
+SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+LONG_SPACE = re.compile(f"(?<![{SPACE}])[{SPACE}]{{{CALL_CHARS},}}")
+ONE_PIECE = r"\s+"
+
 
 def byte_characters() -> dict[str, int]:
     """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
@@ -53,10 +59,10 @@ def ranks_of_rank_file(path: str) -> dict[bytes, int]:
 
 
 @functools.lru_cache(maxsize=4)
-def encoding(path: str) -> tiktoken.Encoding:
+def encoding(path: str, pattern: str = SPLIT_PATTERN) -> tiktoken.Encoding:
     """The coder of a vocabulary file, loaded once in each process: ``.tiktoken`` ranks or ``.json``."""
     ranks = ranks_of_tokenizer_file(path) if path.endswith(".json") else ranks_of_rank_file(path)
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(path, pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 def safe_parts(text: str, size: int = CALL_CHARS) -> Iterator[str]:
@@ -69,9 +75,15 @@ def safe_parts(text: str, size: int = CALL_CHARS) -> Iterator[str]:
 
 
 def encode(text: str, coder: tiktoken.Encoding) -> np.ndarray:
-    """Ids as little-endian unsigned 32-bit integers."""
-    parts = [np.array(coder.encode_ordinary(part), "<u4") for part in safe_parts(text)]
-    return parts[0] if len(parts) == 1 else np.concatenate(parts)
+    """Ids as little-endian unsigned 32-bit integers; ``coder`` comes from ``encoding``."""
+    parts, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        parts += map(coder.encode_ordinary, safe_parts(text[at:run.start()]))
+        parts.append(encoding(coder.name, ONE_PIECE).encode_ordinary(text[run.start():end]))
+        at = end
+    parts += map(coder.encode_ordinary, safe_parts(text[at:]))
+    return np.concatenate([np.array(part, "<u4") for part in parts])
 
 
 def encode_documents(docs: DataFrame, vocabulary: str) -> DataFrame:

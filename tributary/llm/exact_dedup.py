@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import ROW, join_groups, numbered, read_table, stored
+from tributary.llm.common import broadcast_if_small, join_groups, numbered, read_table, scratch, stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 INDEX_SCHEMA = "digest binary, keep_id bigint"
@@ -66,15 +66,18 @@ def with_new_index(docs: DataFrame, buckets: int = 64, key: str = "doc_id") -> D
     spark = docs.sparkSession
     table = f"digests_{uuid.uuid4().hex}"
     create_index(spark, table, buckets)
-    decisions = stored(deduplicate(docs, table, buckets, key), "duplicates")
-    spark.sql(f"DROP TABLE {table}")
-    return decisions
+    try:
+        return stored(deduplicate(docs, table, buckets, key), "duplicates")
+    finally:
+        spark.sql(f"DROP TABLE {table}")
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """One row of each group of equal texts, with all its columns, also where doc_id is null or repeats."""
-    rows = numbered(docs)
-    return rows.join(with_new_index(rows, key=ROW).where("NOT kept").select(ROW), ROW, "left_anti").select(*docs.columns)
+    rows, row = numbered(docs)
+    with scratch(docs.sparkSession):
+        copies = stored(with_new_index(rows, key=row).where("NOT kept").select(row), "copies", lasting=True)
+    return rows.join(broadcast_if_small(copies), row, "left_anti").select(*docs.columns)
 
 
 def duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

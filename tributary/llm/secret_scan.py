@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tributary.llm.common import ROW, join_groups, map_batches, numbered, read_table, stored
+from tributary.llm.common import broadcast_if_small, join_groups, map_batches, numbered, read_table, scratch, stored, unused_name
 
 # Kinds of spans, in the order in which spans that start together are listed.
 KINDS = ("assign", "access", "hex", "bare")
@@ -106,10 +106,13 @@ def redact(docs: DataFrame, repository: str = "source", owner: str = "source", m
     ``n_chars``, if there is such a column, follows the new text. Each row is one document, also
     where doc_id is null or repeats.
     """
+    rows, row = numbered(docs)
+    between, change = unused_name(docs, "between"), unused_name(docs, "change")
+
     def cut_batches(batches):
         """What stays between the spans (start, length), and by how much the text's length changes."""
         for batch in batches:
-            kept, change = [], []
+            kept, changes = [], []
             for spans in batch["spans"].to_pylist():
                 at, parts, removed = 0, [], 0
                 for span in spans:
@@ -121,21 +124,21 @@ def redact(docs: DataFrame, repository: str = "source", owner: str = "source", m
                         removed += span["end"] - at
                         at = span["end"]
                 kept.append([*parts, {"at": at, "n": 2**31 - 1 - at}])
-                change.append(len(mark) * len(parts) - removed)
+                changes.append(len(mark) * len(parts) - removed)
             part = pa.list_(pa.struct([("at", pa.int32()), ("n", pa.int32())]))
-            yield pa.RecordBatch.from_arrays([batch[ROW], pa.array(kept, part), pa.array(change, pa.int64())], [ROW, "_kept", "_change"])
+            yield pa.RecordBatch.from_arrays([batch[row], pa.array(kept, part), pa.array(changes, pa.int64())], [row, between, change])
 
     live = F.transform(F.filter("spans", lambda s: s["live"] | F.lit(examples)), lambda s: F.struct(s["start"], s["end"]))
-    rows = numbered(docs)
-    texts = rows.select(F.col(ROW).alias("doc_id"), "text", F.col(repository).alias("repository"), F.col(owner).alias("owner"))
-    spans = scan_secrets(texts, "repository", "owner").select(F.col("doc_id").alias(ROW), live.alias("spans")).where(F.size("spans") > 0)
-    cuts = map_batches(spans, cut_batches, f"{ROW} bigint, _kept array<struct<at:int,n:int>>, _change bigint")
-    text = F.array_join(F.transform("_kept", lambda part: F.substring("text", part["at"] + 1, part["n"])), mark)
-    columns = {"text": F.when(F.isnull("_kept"), F.col("text")).otherwise(text)}
+    with scratch(docs.sparkSession):
+        texts = rows.select(F.col(row).alias("doc_id"), "text", F.col(repository).alias("repository"), F.col(owner).alias("owner"))
+        spans = scan_secrets(texts, "repository", "owner").select(F.col("doc_id").alias(row), live.alias("spans")).where(F.size("spans") > 0)
+        cuts = stored(map_batches(spans, cut_batches, f"`{row}` bigint, `{between}` array<struct<at:int,n:int>>, `{change}` bigint"), "cuts", lasting=True)
+    text = F.array_join(F.transform(between, lambda part: F.substring("text", part["at"] + 1, part["n"])), mark)
+    columns = {"text": F.when(F.isnull(between), F.col("text")).otherwise(text)}
     if "n_chars" in docs.columns:
-        length = (F.char_length("text") + F.col("_change")).cast(docs.schema["n_chars"].dataType)
-        columns["n_chars"] = F.when(F.isnull("_kept"), F.col("n_chars")).otherwise(length)
-    return rows.join(cuts, ROW, "left").withColumns(columns).select(*docs.columns)
+        length = (F.char_length("text") + F.col(change)).cast(docs.schema["n_chars"].dataType)
+        columns["n_chars"] = F.when(F.isnull(between), F.col("n_chars")).otherwise(length)
+    return rows.join(broadcast_if_small(cuts, f"size(`{between}`)"), row, "left").withColumns(columns).select(*docs.columns)
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

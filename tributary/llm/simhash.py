@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tributary.llm.common import ROW, join_groups, map_batches, numbered, read_table, stored, word_blocks
+from tributary.llm.common import broadcast_if_small, join_groups, map_batches, numbered, read_table, scratch, stored, word_blocks
 from tributary.llm.components import connected_components
 
 SHINGLE_WORDS = 3
@@ -143,12 +143,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
 
 def distinct_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The row with the smallest doc_id of each component, with all its columns; one without a doc_id if all are."""
-    rows = numbered(docs)
-    found = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), shingle_words, max_bits)
-    placed = found.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
-    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW))
-    kept = placed.groupBy("component_id").agg(first.alias("first")).select(f"first.{ROW}")
-    return rows.join(kept, ROW, "left_semi").select(*docs.columns)
+    rows, row = numbered(docs)
+    with scratch(docs.sparkSession):
+        found = near_duplicates(rows.select(F.col(row).alias("doc_id"), "text"), shingle_words, max_bits)
+        ids = rows.select(F.col(row).alias("row"), "doc_id")
+        placed = stored(found.select(F.col("doc_id").alias("row"), "component_id").join(ids, "row"), "placed-rows")
+        first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row"))
+        kept = placed.groupBy("component_id").agg(first.alias("first")).select("first.row")
+        copies = stored(placed.join(kept, "row", "left_anti").select(F.col("row").alias(row)), "copies", lasting=True)
+    return rows.join(broadcast_if_small(copies), row, "left_anti").select(*docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
