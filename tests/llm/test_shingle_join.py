@@ -33,6 +33,7 @@ def variants():
     """Copies of a few texts with ever more edits, so that similarities lie on both sides of the bound."""
     texts = [edited(prose(k % 7, 150), k, k % 9) for k in range(150)]
     passage = prose(50, 60)
+    texts += [edited(prose(90, 3000), k, 40 * k) for k in range(8)]  # sets on both sides of a bitmap's width
     return [*ODD_TEXTS, *texts, *(f"{prose(k, 100)} {passage}" for k in range(60, 90)), "A b", "a  B", "a b c d e", "A B C D e", "b", texts[0], texts[0]]
 
 
@@ -52,14 +53,12 @@ def test_components_against_all_pairs(spark, monkeypatch):
 def test_trees_drop_no_pair_that_can_be_linked():
     sets = [shingle_join.shingle_set(text) for text in variants()]
     sets = [s for s in sets if len(s)]
-    bits = np.zeros((len(sets), shingle_join.SIGNATURE_BITS), np.uint8)
-    for own, shingles in zip(bits, sets, strict=True):
-        own[(shingles % np.uint64(shingle_join.SIGNATURE_BITS)).astype(int)] = 1
-    pairs = [p for a, b in shingle_join.possible_pairs(np.packbits(bits, axis=1).view(np.uint64), np.array([len(s) for s in sets])) for p in zip(a.tolist(), b.tolist())]
+    bitmaps, sizes = [shingle_join.shingle_bitmap(s) for s in sets], np.array([len(s) for s in sets])
+    pairs = [p for a, b in shingle_join.possible_pairs(bitmaps, sizes) for p in zip(a.tolist(), b.tolist(), strict=True)]
     found = {frozenset(p) for p in pairs}
     linked = {frozenset((i, j)) for i, a in enumerate(sets) for j, b in enumerate(sets[:i])
               if 180 * len(np.intersect1d(a, b)) >= 80 * (len(a) + len(b))}
-    assert len(found) == len(pairs) and linked <= found and len(found) < len(sets) ** 2 / 8
+    assert len(found) == len(pairs) and linked <= found and len(found) < len(sets) ** 2 / 8 and len({len(b) for b in bitmaps}) > 2
 
 
 def test_empty_table_and_rows_without_ids(spark):

@@ -32,8 +32,9 @@ LINKED_PERCENT = 80
 # Odd multipliers that mix the hashes of a shingle's words.
 MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
-# Bits of a signature's bitmap.
-SIGNATURE_BITS = 2048
+# Bits of a bitmap for each shingle, rounded up to a power of two, and the fewest bits.
+SHINGLE_BITS = 4
+LEAST_BITS = 1024
 
 # Shingles are counted in this many slots. A slot is common if some task finds in it COMMON times the mean and COMMON shingles at least.
 SLOTS = 1 << 22
@@ -97,6 +98,13 @@ def first_shingles(shingles: np.ndarray, common: np.ndarray) -> np.ndarray:
     return np.concatenate([shingles[~last], shingles[last]])[:len(shingles) - needed + 1]
 
 
+def shingle_bitmap(shingles: np.ndarray) -> np.ndarray:
+    width = max(LEAST_BITS, 1 << (SHINGLE_BITS * len(shingles)).bit_length())
+    bits = np.zeros(width, np.uint8)
+    bits[(shingles % np.uint64(width)).astype(np.int64)] = 1
+    return np.packbits(bits).view(np.uint64)
+
+
 def signatures(docs: DataFrame, row: str, common: np.ndarray) -> DataFrame:
     """row, doc_id, n_shingles, digest of the set, its first shingles and its bitmap, for each text with words."""
     flags = docs.sparkSession.sparkContext.broadcast(np.packbits(common))
@@ -105,35 +113,37 @@ def signatures(docs: DataFrame, row: str, common: np.ndarray) -> DataFrame:
         common = np.unpackbits(flags.value).astype(bool)
         for batch in batches:
             sets = [shingle_set(text) for text in batch["text"].to_pylist()]
-            bits = [np.zeros(SIGNATURE_BITS, np.uint8) for _ in sets]
-            for own, shingles in zip(bits, sets, strict=True):
-                own[(shingles % np.uint64(SIGNATURE_BITS)).astype(np.int64)] = 1
             yield pa.RecordBatch.from_arrays(
                 [batch[row], batch["doc_id"], pa.array(map(len, sets), pa.int64()), pa.array([xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                 pa.array([first_shingles(s, common).view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array([np.packbits(b).tobytes() for b in bits], pa.binary())],
+                 pa.array([first_shingles(s, common).view(np.int64) for s in sets], pa.list_(pa.int64())), pa.array([shingle_bitmap(s).tobytes() for s in sets], pa.binary())],
                 ["row", "doc_id", "n_shingles", "digest", "first_shingles", "bitmap"])
 
     return map_batches(docs.select(row, "doc_id", "text"), sign_batches,
                        "row bigint, doc_id bigint, n_shingles bigint, digest binary, first_shingles array<bigint>, bitmap binary")
 
 
-def possible_pairs(bitmaps: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def possible_pairs(bitmaps: list[np.ndarray], sizes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Positions of all pairs of signatures whose sets can be linked, from a walk over their tree against itself."""
     order = np.argsort(sizes, kind="stable")
-    # Of each node: bits, least and greatest size, and by how many at most a set has more shingles than bits.
-    levels = [(bitmaps[order], sizes[order], sizes[order], sizes[order] - np.bitwise_count(bitmaps[order]).sum(1, dtype=np.int64))]
+    spare = sizes - np.array([np.bitwise_count(bitmap).sum(dtype=np.int64) for bitmap in bitmaps])
+    width = max(map(len, bitmaps))
+    # A shorter bitmap is repeated, which sets a bit wherever a shingle of its set can have one.
+    times = width // np.array([len(bitmap) for bitmap in bitmaps])
+    wide = np.array([np.tile(bitmaps[k], times[k]) for k in order])
+    # Of each node: bits, how often they repeat at least, least and greatest size, and by how many at most a set has more shingles than bits.
+    levels = [(wide, times[order], sizes[order], sizes[order], spare[order])]
     while len(levels[-1][0]) > 1:
         starts = np.arange(0, len(levels[-1][0]), FANOUT)
         levels.append(tuple(combine.reduceat(values, starts) for combine, values in
-                            zip((np.bitwise_or, np.minimum, np.maximum, np.maximum), levels[-1], strict=True)))
+                            zip((np.bitwise_or, np.minimum, np.minimum, np.maximum, np.maximum), levels[-1], strict=True)))
     pending = [(len(levels) - 1, np.zeros(1, np.int64), np.zeros(1, np.int64))]
     while pending:
         level, a, b = pending.pop()
         if len(a) > COMPARED_PAIRS:
             pending += [(level, a[COMPARED_PAIRS:], b[COMPARED_PAIRS:]), (level, a[:COMPARED_PAIRS], b[:COMPARED_PAIRS])]
             continue
-        bits, least, greatest, spare = levels[level]
-        shared = np.bitwise_count(bits[a] & bits[b]).sum(1, dtype=np.int64) + np.minimum(spare[a], spare[b])
+        bits, times, least, greatest, spare = levels[level]
+        shared = np.bitwise_count(bits[a] & bits[b]).sum(1, dtype=np.int64) // np.minimum(times[a], times[b]) + np.minimum(spare[a], spare[b])
         shared = np.minimum(shared, np.minimum(greatest[a], greatest[b]))
         near = (100 + LINKED_PERCENT) * shared >= LINKED_PERCENT * (least[a] + least[b])
         if level == 0:
@@ -146,7 +156,7 @@ def possible_pairs(bitmaps: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[np.
             pending.append((level - 1, a[there], b[there]))
 
 
-def spanning_links(bitmaps: np.ndarray, sizes: np.ndarray, linked: Callable[[int, int], bool] = lambda a, b: True) -> list[tuple[int, int]]:
+def spanning_links(bitmaps: list[np.ndarray], sizes: np.ndarray, linked: Callable[[int, int], bool] = lambda a, b: True) -> list[tuple[int, int]]:
     """Links that connect what all possible pairs for which ``linked`` holds would connect."""
     label = np.arange(len(sizes))
     links = []
@@ -166,7 +176,7 @@ def link_groups(members: DataFrame, whole_sets: bool) -> DataFrame:
             links = []
             for group in batch["members"]:
                 rows, sizes = (group.values.field(name).to_numpy() for name in ("row", "n_shingles"))
-                bitmaps = np.frombuffer(b"".join(group.values.field("bitmap").to_pylist()), np.uint64).reshape(len(rows), -1)
+                bitmaps = [np.frombuffer(bitmap, np.uint64) for bitmap in group.values.field("bitmap").to_pylist()]
                 if whole_sets:
                     sets = [np.frombuffer(x, np.uint64) for x in group.values.field("shingles").to_pylist()]
 
@@ -186,11 +196,12 @@ def link_groups(members: DataFrame, whole_sets: bool) -> DataFrame:
 def possible_links(texts: DataFrame) -> DataFrame:
     """Links (a, b) that connect all rows of ``texts`` which can be linked by what their signatures tell."""
     shared = texts.select("row", F.explode("first_shingles").alias("shingle"))
-    many = stored(shared.groupBy("shingle").agg(F.count("*").alias("n"), F.min("row").alias("first")).where(F.col("n") > GROUP_DOCUMENTS), "frequent-shingles")
-    frequent = broadcast_if_small(many)
-    stars = shared.join(frequent, "shingle").where("row <> first").select(F.col("first").alias("a"), F.col("row").alias("b"))
+    frequent = broadcast_if_small(stored(shared.groupBy("shingle").count().where(F.col("count") > GROUP_DOCUMENTS).select("shingle"), "frequent-shingles"))
+    often = stored(shared.join(frequent, "shingle"), "rows-of-frequent-shingles")
+    first = broadcast_if_small(stored(often.groupBy("shingle").agg(F.min("row").alias("first")), "first-rows"))
+    stars = often.join(first, "shingle").where("row <> first").select(F.col("first").alias("a"), F.col("row").alias("b"))
     # Near copies share most of their first shingles, which then have the same rows.
-    groups = (shared.join(frequent, "shingle", "left_anti").groupBy("shingle").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    groups = (shared.join(frequent, "shingle", "left_anti").repartition("shingle").groupBy("shingle").agg(F.sort_array(F.collect_list("row")).alias("rows"))
               .where(F.size("rows") > 1).select("rows").distinct())
     signed = groups.select(F.xxhash64("rows").alias("group"), F.explode("rows").alias("row")).join(texts.select("row", "n_shingles", "bitmap"), "row")
     return link_groups(signed.groupBy("group").agg(F.collect_list(F.struct("row", "n_shingles", "bitmap")).alias("members")), False).unionByName(stars)
