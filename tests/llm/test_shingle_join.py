@@ -33,7 +33,7 @@ def variants():
     """Copies of a few texts with ever more edits, so that similarities lie on both sides of the bound."""
     texts = [edited(prose(k % 7, 150), k, k % 9) for k in range(150)]
     passage = prose(50, 60)
-    texts += [edited(prose(90, 3000), k, 40 * k) for k in range(8)]  # sets on both sides of a bitmap's width
+    texts += [edited(" ".join(prose(90, 2070).split()[4 * k:]), k, 10 * k) for k in range(9)]  # sets on both sides of a bitmap's width
     return [*ODD_TEXTS, *texts, *(f"{prose(k, 100)} {passage}" for k in range(60, 90)), "A b", "a  B", "a b c d e", "A B C D e", "b", texts[0], texts[0]]
 
 
