@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tributary.plans import balances, history, network, sessions
-from tributary.sources.avro import NET_CONFIG_SCHEMA, message_record
+from tributary.sources.avro import NET_CONFIG_SCHEMA, read_messages
 
 from .records import T0, log
 
@@ -72,7 +72,8 @@ def test_avro_messages(spark, scratch):
     records = log(spark, values, ["0", None, "2", "2", "1", "1"],
                   value_type="struct<inet: string, netmask: string, broadcast: string, packetsRecieved: int, activeStatus: boolean>")
     stored = network.publish_net_messages(records.unionByName(records), f"{scratch}/messages", schema_id=258)
-    found = {row["offset"]: row for row in stored.select("*", message_record(F.col("value"), NET_CONFIG_SCHEMA).alias("record")).collect()}
+    found = {row["offset"]: row for row in stored.collect()}
+    records = {row["offset"]: tuple(row)[3:] for row in read_messages(stored, NET_CONFIG_SCHEMA, 258).collect()}
     assert bytes(found[0]["value"]) == b"\x00\x00\x00\x01\x02" + b"\x1010.0.0.1" + b"\x04\xc3\x9f" + b"\x00" + b"\x02" + b"\x01"
-    assert {offset: tuple(row["record"]) for offset, row in found.items()} == dict(enumerate(values[:4]))
+    assert records == {offset: (*value, None) for offset, value in enumerate(values[:4])}
     assert found[1]["key"] is None and stored.count() == 4

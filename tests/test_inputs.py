@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tributary.functions import instants, json_values, text
 from tributary.operators.fold import ordered_fold
-from tributary.operators.tables import VersionedTable
+from tributary.operators.tables import PartedTable
 from tributary.plans import network, streams
 
 from .helpers import assert_same, rows
@@ -20,12 +20,12 @@ def test_streams_read_dumps_of_many_files(spark, odd_dir, scratch):
 
 
 def test_damaged_commits_are_an_error(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/t", "k long")
-    assert table.last_commit() is None and table.commit(1, spark.range(3).toDF("k"))
-    with open(f"{scratch}/t/_commits/part-damaged.parquet", "wb") as file:  # deliberately not a Parquet file
+    table = PartedTable(spark, f"{scratch}/t", "k long")
+    assert table.last_batch is None and table.commit(1, spark.range(3).selectExpr("id AS k", "int(id) AS part"))
+    with open(f"{scratch}/t/_commits/batch_id=1/part-damaged.parquet", "wb") as file:  # deliberately not a Parquet file
         file.write(b"PAR1 damaged")
     with pytest.raises(Exception, match="(?i)parquet|footer"):
-        table.commit(2, spark.range(1).toDF("k"))
+        PartedTable(spark, f"{scratch}/t", "k long")
 
 
 @pytest.mark.parametrize(("value", "valid"), [

@@ -6,7 +6,7 @@ import random
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tributary.operators.tables import VersionedTable, apply_batch, latest_by_key
+from tributary.operators.tables import apply_batch, latest_by_key
 from tributary.plans import balances, customers, preferences
 from tributary.plans.inserts import insert_rows, literal_rows
 from tributary.sources.records import arrival_struct
@@ -39,16 +39,17 @@ def test_customer_merge_any_split_and_repeated_batch(spark, odd_dir, scratch):
     top = log.agg(F.max("offset")).first()[0]
     cuts = sorted(random.Random(7).sample(range(1, top), 3))
     bounds = [0, *cuts, top + 1]
-    table = VersionedTable(spark, f"{scratch}/customers", customers.CUSTOMER_SCHEMA)
+    table = customers.merged_table(spark, f"{scratch}/customers")
     for batch_id, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
         batch = log.filter((F.col("offset") >= lo) & (F.col("offset") < hi))
-        latest = latest_by_key(batch, "key", "value", arrival_struct())
-        table.commit(batch_id, apply_batch(table.read(), latest, "key", customers.CUSTOMER_FIELDS))
+        customers.merge_batch(table, batch, batch_id)
+        stored, versions = rows(customers.merged_rows(table)), table.versions
         # The same batch again: its id is committed, so it is a no-op; applied by hand it is too.
-        assert not table.commit(batch_id, apply_batch(table.read(), latest, "key", customers.CUSTOMER_FIELDS))
-        again = apply_batch(table.read(), latest, "key", customers.CUSTOMER_FIELDS)
-        assert_same(rows(again), rows(table.read()))
-    assert_same(rows(table.read()), rows(customers.latest_customer(spark, odd_dir)))
+        customers.merge_batch(table, batch, batch_id)
+        assert table.versions == versions and not table.commit(batch_id, table.read().drop("version"))
+        latest = latest_by_key(batch, "key", "value", arrival_struct())
+        assert_same(rows(apply_batch(customers.merged_rows(table), latest, "key", customers.CUSTOMER_FIELDS)), stored)
+    assert_same(rows(customers.merged_rows(customers.merged_table(spark, f"{scratch}/customers"))), rows(customers.latest_customer(spark, odd_dir)))
 
 
 def test_tap_counts_rows_and_passes_them_on(spark, odd_dir):

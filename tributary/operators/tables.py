@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import remove_path
+
 
 def latest_by_key(records: DataFrame, key: str, value: str, order: Column) -> DataFrame:
     """Latest value per key by ``order``; ``v`` is null when the latest is a delete.
@@ -44,35 +49,71 @@ def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-class VersionedTable:
-    """A stored table rewritten once per batch, one folder per committed batch.
+def key_bucket(key: str, buckets: int) -> Column:
+    """The part of a ``PartedTable`` that holds a key, where it is split by key."""
+    return F.pmod(F.hash(key), F.lit(buckets))
 
-    A batch writes ``v=<batch_id>`` and then records the id in ``_commits``.
-    A batch already committed is skipped, so replaying it changes nothing;
-    a batch interrupted before its commit is simply written again.
-    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+class PartedTable:
+    """A stored table in numbered parts, of which a batch reads and writes only those it touches.
 
-    def _commits(self) -> DataFrame:
-        return read_if_there(self.spark, f"{self.path}/_commits", "batch_id long")
+    A batch adds one version to each part it has rows for (``v=<batch_id>/part=<n>``). It either
+    replaces the part's earlier versions or stands beside them until a later batch folds them
+    together. The batch counts once its list of parts and versions is written under ``_commits``; one that
+    broke off before is written again, and one that is committed already is skipped. ``note`` is a
+    short text committed with the batch, for what the writer must remember beside the rows.
 
-    def last_commit(self) -> int | None:
-        row = self._commits().agg(F.max("batch_id").alias("m")).first()
-        return None if row is None else row["m"]
+    There is one writer at a time. It removes versions of its own run as soon as the last
+    KEPT_COMMITS lists no longer name them, so readers that have planned their scan can finish.
+    """
 
-    def read(self) -> DataFrame:
-        last = self.last_commit()
-        if last is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={last}")
+    KEPT_COMMITS = 3
+    LIST = "part int, version long, note string"
 
-    def commit(self, batch_id: int, table: DataFrame) -> bool:
-        """Store ``table`` as the result of ``batch_id``; False when already stored."""
-        last = self.last_commit()
-        if last is not None and batch_id <= last:
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        lists = read_if_there(spark, f"{self.path}/_commits", f"{self.LIST}, batch_id long")
+        self.last_batch: int | None = lists.agg(F.max("batch_id")).first()[0]
+        rows = [] if self.last_batch is None else lists.where(F.col("batch_id") == self.last_batch).collect()
+        self.note: str = next((r["note"] for r in rows if r["part"] is None), "")
+        self.versions: set[tuple[int, int]] = {(r["version"], r["part"]) for r in rows if r["part"] is not None}
+        self._own: set[tuple[int, int]] = set()  # versions written in this run and not yet removed
+        self._recent: list[tuple[int, set[tuple[int, int]]]] = []  # this run's last lists
+
+    def read(self, parts: Iterable[int] | None = None) -> DataFrame:
+        """Rows of the given parts, or of all, with their ``part`` and ``version``; no other files are opened."""
+        wanted = None if parts is None else set(parts)
+        paths = [f"{self.path}/v={version}/part={part}" for version, part in sorted(self.versions) if wanted is None or part in wanted]
+        schema = f"{self.schema}, part int, v long"
+        if not paths:
+            return self.spark.createDataFrame([], schema).withColumnRenamed("v", "version")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths).withColumnRenamed("v", "version")
+
+    def crowded(self, most: int) -> set[int]:
+        """Parts with ``most`` versions or more, which the next batch should fold."""
+        return {part for part, n in Counter(part for _, part in self.versions).items() if n >= most}
+
+    def commit(self, batch_id: int, rows: DataFrame, replaced: Iterable[int] = (), note: str = "") -> bool:
+        """Add ``rows`` (the schema's columns and ``part``) as this batch's versions, in place of all others of the ``replaced`` parts.
+
+        False, without any change, if the batch is committed already.
+        """
+        if self.last_batch is not None and batch_id <= self.last_batch:
             return False
-        table.write.mode("overwrite").parquet(f"{self.path}/v={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{self.path}/_commits")
+        data = f"{self.path}/v={batch_id}"
+        rows.write.mode("overwrite").partitionBy("part").parquet(data)
+        new = {(batch_id, r["part"]) for r in read_if_there(self.spark, data, f"{self.schema}, part int").select("part").distinct().collect()}
+        gone = set(replaced)
+        self.versions = {v for v in self.versions if v[1] not in gone} | new
+        self.last_batch, self.note = batch_id, note
+        listed = [(None, None, note), *((part, version, None) for version, part in sorted(self.versions))]
+        self.spark.createDataFrame(listed, self.LIST).coalesce(1).write.mode("overwrite").parquet(f"{self.path}/_commits/batch_id={batch_id}")
+        self._own |= new
+        self._recent.append((batch_id, self.versions))
+        if len(self._recent) > self.KEPT_COMMITS:
+            remove_path(self.spark, f"{self.path}/_commits/batch_id={self._recent.pop(0)[0]}")
+            unused = self._own - set().union(*(versions for _, versions in self._recent))
+            for version, part in unused:
+                remove_path(self.spark, f"{self.path}/v={version}/part={part}")
+            self._own -= unused
         return True

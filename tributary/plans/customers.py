@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.scan import Running, running
-from ..operators.tables import VersionedTable, apply_batch, latest_by_key, live_table
+from ..operators.tables import PartedTable, apply_batch, key_bucket, latest_by_key, live_table
 from ..session import new_work_dir, use_utc
 from ..sources.records import arrival_struct, distinct_records, envelope_schema, read_topic, time_chunk
 
@@ -31,6 +31,8 @@ CHANGE_CHUNK_MICROS = 3_600_000_000
 MERGE_ORDER = ["timestamp", "source_rank", "offset", "partition"]
 # Number of consecutive offset ranges the customer log is merged in.
 MERGE_BATCHES = 4
+# Buckets of the merged table; a batch rewrites those that hold its keys.
+MERGE_BUCKETS = 64
 
 
 def read_log(spark: SparkSession, base_dir: str, topic: str) -> DataFrame:
@@ -131,24 +133,38 @@ def sides_after(before: DataFrame, merged: DataFrame) -> DataFrame:
 CHANGE_COLUMNS = ["source", "partition", "offset", "key", "ID", "CUST_NAME", "ORDERQUANT", "is_delete"]
 
 
-def merge_in_batches(spark: SparkSession, log: DataFrame, table: VersionedTable,
-                     batches: int = MERGE_BATCHES) -> DataFrame:
+def merged_table(spark: SparkSession, path: str) -> PartedTable:
+    """The stored customer table that batches are merged into, in buckets by key."""
+    return PartedTable(spark, path, CUSTOMER_SCHEMA)
+
+
+def merged_rows(table: PartedTable) -> DataFrame:
+    return table.read().drop("part", "version")
+
+
+def merge_batch(table: PartedTable, batch: DataFrame, batch_id: int, buckets: int = MERGE_BUCKETS) -> None:
+    """Upsert or delete each key of ``batch`` by its latest record; buckets without such a key stay as they are."""
+    latest = latest_by_key(batch, "key", "value", arrival_struct()).persist()
+    touched = [r[0] for r in latest.select(key_bucket("key", buckets)).distinct().collect()]
+    rows = apply_batch(table.read(touched).drop("part", "version"), latest, "key", CUSTOMER_FIELDS)
+    table.commit(batch_id, rows.withColumn("part", key_bucket("key", buckets)).repartition("part"), touched)
+    latest.unpersist()
+
+
+def merge_in_batches(log: DataFrame, table: PartedTable, batches: int = MERGE_BATCHES) -> DataFrame:
     """Apply a customer log to a stored table in ``batches`` consecutive offset ranges.
 
-    Each batch's latest record per key upserts or deletes that key; the
-    offset filter reaches the Parquet scan, so a batch reads only its range.
+    The offset filter reaches the Parquet scan, so a batch reads only its range.
     Batches already committed are skipped, so a rerun after a failure resumes.
     """
     keyed = log.filter(F.col("key").isNotNull())
     top = keyed.agg(F.max("offset").alias("m")).first()["m"]
     if top is None:
-        return table.read()
+        return merged_rows(table)
     bounds = [(top + 1) * i // batches for i in range(batches + 1)]
     for batch_id, (lo, hi) in enumerate(zip(bounds, bounds[1:])):
-        batch = keyed.filter((F.col("offset") >= lo) & (F.col("offset") < hi))
-        latest = latest_by_key(batch, "key", "value", arrival_struct())
-        table.commit(batch_id, apply_batch(table.read(), latest, "key", CUSTOMER_FIELDS))
-    return table.read()
+        merge_batch(table, keyed.filter((F.col("offset") >= lo) & (F.col("offset") < hi)), batch_id)
+    return merged_rows(table)
 
 
 # Queries over a folder of topic dumps ---------------------------------------------------------
@@ -197,8 +213,8 @@ def customer_table_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_table_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """The customer log merged batch by batch into a fresh stored table."""
-    table = VersionedTable(spark, new_work_dir(spark, "customer_table_merge"), CUSTOMER_SCHEMA)
-    return merge_in_batches(spark, read_log(spark, base_dir, CUSTOMERS), table)
+    table = merged_table(spark, new_work_dir(spark, "customer_table_merge"))
+    return merge_in_batches(read_log(spark, base_dir, CUSTOMERS), table)
 
 
 def run_join_job(spark: SparkSession, input_dir: str, output_dir: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import json_string_literal
 from ..session import new_work_dir, use_utc
-from ..sources.avro import KEYED_NET_CONFIG_SCHEMA, NET_CONFIG_SCHEMA, avro_message, read_avro, write_avro
+from ..sources.avro import KEYED_NET_CONFIG_SCHEMA, NET_CONFIG_SCHEMA, avro_message, read_avro, read_messages, write_avro
 from ..sources.records import distinct_records, envelope_schema, read_topic
 
 TOPIC = "net_configs"
@@ -76,11 +76,16 @@ def net_messages(records: DataFrame, schema_id: int) -> DataFrame:
 
 
 def publish_net_messages(records: DataFrame, path: str, schema_id: int) -> DataFrame:
-    """Store the Avro messages under ``path`` and return them as stored; ``sources.avro.message_record`` reads them."""
+    """Store the Avro messages under ``path`` and return them as stored; ``decoded_messages`` reads them."""
     net_messages(records, schema_id).write.parquet(path)
     return records.sparkSession.read.parquet(path)
 
 
+def decoded_messages(messages: DataFrame, schema_id: int = 1) -> DataFrame:
+    """Network records read back from their messages (partition, offset, key, value), with an ``error`` where one can't be decoded."""
+    return read_messages(messages.select("partition", "offset", "key", "value"), NET_CONFIG_SCHEMA, schema_id)
+
+
 # Queries over a folder of topic dumps ---------------------------------------------------------
 
 

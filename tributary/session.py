@@ -50,6 +50,12 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/tributary/{name}/{uuid.uuid4().hex}"
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a file or folder in whatever store it lies; only for what the caller wrote itself in this run."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location.getFileSystem(spark._jsc.hadoopConfiguration()).delete(location, True)
+
+
 def local_session(app: str = "tributary", cores: str = "*", shuffle_partitions: int = 8,
                   checkpoint_dir: str | None = None, warehouse_dir: str | None = None) -> SparkSession:
     """A local session configured as the jobs expect (used by tests and tools)."""

@@ -10,9 +10,14 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import ship_package
+
 # Spark's Avro file source, addressed by class so no extra package is needed.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -99,32 +104,87 @@ def avro_message(schema_json: str, schema_id: int) -> Column:
     return F.concat(header, *[_avro_field(field) for field in json.loads(schema_json)["fields"]])
 
 
-def message_record(message: Column, schema_json: str) -> Column:
-    """The record that a message written by ``avro_message`` holds, as a struct."""
-    fields = [(field["name"], field["type"]) for field in json.loads(schema_json)["fields"]]
-
-    def read(data):
-        at = 5
-
-        def number():
-            nonlocal at
-            value = shift = 0
-            while data[at] > 127:
-                value |= (data[at] & 127) << shift
-                at, shift = at + 1, shift + 7
-            value |= data[at] << shift
-            at += 1
-            return (value >> 1) ^ -(value & 1)
-
-        record = []
-        for _, kind in fields:
-            if kind == "string":
-                size = number()
-                record.append(bytes(data[at:at + size]).decode())
-                at += size
-            else:
-                record.append(number() if kind == "int" else data[at] == 1)
-                at += kind == "boolean"
-        return tuple(record)
-
-    return F.udf(read, f"struct<{', '.join(f'{name}: {kind}' for name, kind in fields)}>")(message)
+class _FieldReader:
+    """Reads one field after another out of all messages of an Arrow batch at once.
+
+    ``good`` tells which messages held all that was read so far.
+    """
+
+    def __init__(self, messages: pa.Array):
+        messages = messages.cast(pa.large_binary())
+        starts = np.frombuffer(messages.buffers()[1], np.int64)[messages.offset:][:len(messages) + 1]
+        # A byte more, for reads behind the last message.
+        self.data = np.append(np.frombuffer(messages.buffers()[2] or b"", np.uint8), np.uint8(0))
+        self.at, self.end = starts[:-1].copy(), starts[1:]
+        self.good = messages.is_valid().to_numpy(zero_copy_only=False)
+
+    def byte(self, wanted: np.ndarray | bool = True) -> np.ndarray:
+        """The next byte of the ``wanted`` messages; the others stay where they are."""
+        self.good &= (self.at < self.end) | ~np.broadcast_to(wanted, self.at.shape)
+        found = self.data[np.minimum(self.at, len(self.data) - 1)]
+        self.at += wanted
+        return found
+
+    def long(self) -> np.ndarray:
+        value, more = np.zeros(len(self.at), np.uint64), np.ones(len(self.at), bool)
+        for shift in range(0, 70, 7):
+            found = self.byte(more).astype(np.uint64)
+            value |= np.where(more, (found & np.uint64(127)) << np.uint64(shift), np.uint64(0))
+            more &= found > 127
+            if not more.any():
+                break
+        self.good &= ~more
+        return (value >> np.uint64(1)).astype(np.int64) ^ -(value & np.uint64(1)).astype(np.int64)
+
+    def int(self) -> pa.Array:
+        value = self.long()
+        self.good &= value == value.astype(np.int32)
+        return pa.array(value.astype(np.int32))
+
+    def boolean(self) -> pa.Array:
+        value = self.byte()
+        self.good &= value < 2
+        return pa.array(value == 1)
+
+    def string(self) -> pa.Array:
+        size = self.long()
+        self.good &= (size >= 0) & (size <= self.end - self.at)
+        size = np.where(self.good, size, 0)
+        ends = np.append(0, size.cumsum())
+        content = self.data[np.repeat(self.at - ends[:-1], size) + np.arange(ends[-1])]
+        self.at += size
+        texts = pa.Array.from_buffers(pa.large_binary(), len(size), [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(content)])
+        try:
+            return texts.cast(pa.string())
+        except pa.ArrowInvalid:  # some text is not UTF-8
+            self.good &= [text == text.decode(errors="ignore").encode() for text in texts.to_pylist()]
+            return pa.array([text.decode(errors="ignore") for text in texts.to_pylist()], pa.string())
+
+
+def read_messages(messages: DataFrame, schema_json: str, schema_id: int, value: str = "value") -> DataFrame:
+    """``messages`` with the fields of a flat record schema, and ``error``, in place of the bytes in ``value``.
+
+    These are messages as ``avro_message`` writes them. One that can't be decoded keeps its row, with
+    null fields and the error ``unknown_schema`` if it names another schema, else ``bad_data``; this includes
+    null, text that isn't UTF-8, and bytes that are missing or left over.
+    """
+    fields = {field["name"]: field["type"] for field in json.loads(schema_json)["fields"]}
+    if unknown := set(fields.values()) - {"string", "boolean", "int"}:
+        raise ValueError(f"messages hold string, boolean and int fields, not {unknown}")
+    others = [name for name in messages.columns if name != value]
+
+    def read_batches(batches):
+        for batch in batches:
+            reader = _FieldReader(batch[value])
+            reader.good &= reader.byte() == 0
+            named = sum(reader.byte().astype(np.int64) << shift for shift in (24, 16, 8, 0))
+            other = reader.good & (named != schema_id & 0xFFFFFFFF)
+            columns = [getattr(reader, kind)() for kind in fields.values()]
+            good = pa.array(reader.good & (reader.at == reader.end) & ~other)
+            error = pc.if_else(good, None, pc.if_else(pa.array(other), "unknown_schema", "bad_data"))
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in others), *(pc.if_else(good, c, pa.scalar(None, c.type)) for c in columns), error],
+                                             [*others, *fields, "error"])
+
+    ship_package(messages.sparkSession)
+    kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in messages.select(*others).schema)
+    return messages.mapInArrow(read_batches, ", ".join([kept, *(f"{name} {kind}" for name, kind in fields.items()), "error string"]))

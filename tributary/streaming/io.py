@@ -92,8 +92,8 @@ def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     return snap.unionByName(committed.filter(F.col("batch_id") > upto))
 
 
-def compact_changelog(spark: SparkSession, path: str, keys: list[str] | None = None, fold=None) -> int | None:
-    """Fold the committed batches into a snapshot: the latest row per key, or what ``fold`` makes of the log.
+def compact_changelog(spark: SparkSession, path: str, keys: list[str]) -> int | None:
+    """Fold the committed batches into a snapshot: the latest row per key.
 
     Returns the batch id the snapshot reaches. The snapshot is written first
     and marked done after, so a failure part-way leaves reads unchanged.
@@ -106,18 +106,17 @@ def compact_changelog(spark: SparkSession, path: str, keys: list[str] | None = N
     upto = log.agg(F.max("batch_id").alias("m")).first()["m"]
     if upto is None or upto == _latest_snapshot(spark, path):
         return upto
-    table = fold(log) if fold else latest_per_key(log, keys)
-    table.withColumn("batch_id", F.lit(upto).cast("long")) \
+    latest_per_key(log, keys).withColumn("batch_id", F.lit(upto).cast("long")) \
         .write.mode("overwrite").parquet(f"{path}/_snapshots/rows/upto={upto}")
     spark.createDataFrame([(upto,)], "reached long").write.mode("overwrite") \
         .parquet(f"{path}/_snapshots/done/upto={upto}")
     return upto
 
 
-def latest_per_key(changelog: DataFrame, keys: list[str]) -> DataFrame:
-    """The table a changelog describes: each key's row from its latest batch."""
-    values = [c for c in changelog.columns if c not in keys and c != "batch_id"]
-    last = F.max_by(F.struct(*values), F.col("batch_id")).alias("l")
+def latest_per_key(changelog: DataFrame, keys: list[str], batch: str = "batch_id") -> DataFrame:
+    """The table a changelog describes: each key's row from its latest ``batch``."""
+    values = [c for c in changelog.columns if c not in keys and c != batch]
+    last = F.max_by(F.struct(*values), F.col(batch)).alias("l")
     return changelog.groupBy(*keys).agg(last).select(*keys, *[F.col(f"l.{c}").alias(c) for c in values])
 
 

@@ -8,18 +8,28 @@ arrives. The matching ``*_table`` function reads the stored table back.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.instants import instant_text_millis
-from ..operators.tables import VersionedTable, apply_batch, latest_by_key
+from ..operators.tables import PartedTable, key_bucket
 from ..plans import balances, customers, files, network, preferences, words
 from ..session import ship_package
-from ..sources.records import arrival_struct, distinct_records
+from ..sources.records import distinct_records
 from . import state as S
-from .io import ChangelogSink, compact_changelog, latest_per_key, read_batches, read_changelog, run_all_to_end
+from .io import ChangelogSink, latest_per_key, read_batches, read_changelog, run_all_to_end
 
 STREAM_TIMES = "partition int, stream_ms long"
+WINDOW_COUNTS = "username string, ws long, we long, filecounts long"
+DAY_MS = 24 * 3600 * 1000
+
+# Versions that a part of a stored table gathers before they are folded into one.
+FOLDED_VERSIONS = 8
+
+# Buckets of the join's stored values. More of them let a micro-batch with few keys read less.
+STATE_BUCKETS = 64
 
 
 def _changelog(updates: DataFrame, out: str, ckpt: str, transform=None):
@@ -123,30 +133,33 @@ def preference_table(spark: SparkSession, out_dir: str) -> DataFrame:
 # Customer-order join --------------------------------------------------------------------------
 
 
-def run_join_stream(cust: DataFrame, orders: DataFrame, out_dir: str, ckpt_dir: str) -> None:
+def run_join_stream(cust: DataFrame, orders: DataFrame, out_dir: str, ckpt_dir: str, buckets: int = STATE_BUCKETS) -> None:
     """Log every joined row and delete, and keep each side's current value per key.
 
     A micro-batch's records are put behind the values that earlier ones left,
     and go through the chunked scan of the batch job, so a hot key spreads
-    over tasks. Each log must arrive in order; where both arrive in merge
+    over tasks. The values lie in ``buckets`` by key, and only those with a key of the
+    micro-batch are opened. Each log must arrive in order; where both arrive in merge
     order, the log is the same for every split.
     """
-    spark = cust.sparkSession
     merged = customers.merged_logs(cust, orders)
-    log, sides = ChangelogSink(f"{out_dir}/customer_quantity"), ChangelogSink(f"{ckpt_dir}/sides")
-    kept = spark.createDataFrame([], merged.schema).select("key", "c", "o")
+    log = ChangelogSink(f"{out_dir}/customer_quantity")
+    sides = PartedTable(cust.sparkSession, f"{ckpt_dir}/sides", "key string, " + ", ".join(
+        f"{name} {merged.schema[name].dataType.simpleString()}" for name in ("c", "o")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier = kept if sides.is_empty(spark) else latest_per_key(
-            read_changelog(spark, sides.path).where(F.col("batch_id") < batch_id), ["key"])
-        batch = batch.persist()
-        before = earlier.join(batch.select("key"), "key", "left_semi")
-        log(customers.changes_after(before, batch), batch_id)
-        sides(customers.sides_after(before, batch), batch_id)
+        batch = batch.withColumn("part", key_bucket("key", buckets)).persist()
+        touched = [r["part"] for r in batch.select("part").distinct().collect()]
+        folded = sides.crowded(FOLDED_VERSIONS).intersection(touched)
+        keys = batch.select("key").distinct()
+        before = latest_per_key(sides.read(touched).join(keys, "key", "left_semi").drop("part"), ["key"], "version")
+        log(customers.changes_after(before, batch.drop("part")), batch_id)
+        others = latest_per_key(sides.read(folded).join(keys, "key", "left_anti").drop("part"), ["key"], "version")
+        now = customers.sides_after(before, batch.drop("part")).unionByName(others).withColumn("part", key_bucket("key", buckets))
+        sides.commit(batch_id, now.repartition("part"), folded)
         batch.unpersist()
 
     run_all_to_end([(merged.writeStream.foreachBatch(write), f"{ckpt_dir}/records")])
-    compact_changelog(spark, sides.path, ["key"])
 
 
 def join_changes_log(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -165,44 +178,47 @@ def join_table(spark: SparkSession, out_dir: str) -> DataFrame:
 # File activity windows -----------------------------------------------------------------------------
 
 
-def _latest_counts(log: DataFrame, retention_ms: int | None) -> DataFrame:
-    """Each window's records over all batches, without the windows past retention."""
-    t = log.groupBy("username", "ws", "we").agg(F.sum("filecounts").alias("filecounts"), F.max("stream_ms").alias("stream_ms"))
-    if retention_ms is None:
-        return t
-    return t.filter(F.col("ws") > log.select(F.max("stream_ms")).scalar() - F.lit(retention_ms))
-
-
 def _run_window_stream(records: DataFrame, path: str, ckpt_dir: str, size_ms: int, advance_ms: int, grace_ms: int,
                        retention_ms: int | None) -> None:
-    """Write what each micro-batch adds to the windows, late records left out.
+    """Add each micro-batch's records to the stored windows, late ones left out.
 
     Stream time within a micro-batch is the batch job's chunked running
     maximum, so one source partition spreads over tasks; what earlier ones
-    reached is a stored row per partition. At the end the additions are
-    summed up, and windows past retention are gone from what is read on.
+    reached is committed with the counts. The windows lie in a part per day. A micro-batch adds to the days it has
+    records for, and drops those past retention, table and files alike.
     """
     spark = records.sparkSession
     events = files.user_events(files.parse_file_events(records, ("username",)))
-    counts = ChangelogSink(path)
-    times = VersionedTable(spark, f"{ckpt_dir}/stream_times", STREAM_TIMES)
+    table = PartedTable(spark, path, WINDOW_COUNTS)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        reached = times.read()
-        windows = files.grace_windows(batch, grace_ms, size_ms, advance_ms, reached).filter("counted")
+        reached = {int(partition): ms for partition, ms in json.loads(table.note or "{}").items()}
+        windows = files.grace_windows(batch, grace_ms, size_ms, advance_ms, spark.createDataFrame(list(reached.items()), STREAM_TIMES)).filter("counted")
         added = windows.groupBy("partition", "username", "ws", "we").agg(
-            F.count(F.lit(1)).alias("filecounts"), F.max("stream_ms").alias("stream_ms"))
-        counts(added, batch_id)
+            F.count(F.lit(1)).alias("filecounts"), F.max("stream_ms").alias("stream_ms")).persist()
         # The record that sets the time is never late itself, so the counted ones tell it.
-        stored = read_batches(spark, path).where(F.col("batch_id") == batch_id).select("partition", "stream_ms")
-        times.commit(batch_id, reached.unionByName(stored).groupBy("partition").agg(F.max("stream_ms").alias("stream_ms")))
+        for partition, ms in added.groupBy("partition").agg(F.max("stream_ms")).collect():
+            reached[partition] = max(ms, reached.get(partition, ms))
+        oldest = _first_kept(reached, retention_ms)
+        expired = {part for _, part in table.versions if (part + 1) * DAY_MS <= oldest}
+        folded = table.crowded(FOLDED_VERSIONS) - expired
+        rows = table.read(folded).select("username", "ws", "we", "filecounts").unionByName(added.select("username", "ws", "we", "filecounts"))
+        counts = rows.filter(F.col("ws") >= oldest).groupBy("username", "ws", "we").agg(F.sum("filecounts").alias("filecounts"))
+        table.commit(batch_id, counts.withColumn("part", F.floor(F.col("ws") / DAY_MS).cast("int")), folded | expired, json.dumps(reached))
+        added.unpersist()
 
     run_all_to_end([(events.writeStream.foreachBatch(write), f"{ckpt_dir}/records")])
-    compact_changelog(spark, path, fold=lambda log: _latest_counts(log, retention_ms).withColumn("partition", F.lit(None).cast("int")))
+
+
+def _first_kept(reached: dict, retention_ms: int | None) -> int:
+    """The first start of a window that is kept once the source partitions have ``reached`` these times."""
+    return max(reached.values()) - retention_ms + 1 if reached and retention_ms is not None else -(2**62)
 
 
 def _window_table(spark: SparkSession, path: str, retention_ms: int | None) -> DataFrame:
-    return _latest_counts(read_changelog(spark, path), retention_ms).select("username", "ws", "we", "filecounts")
+    table = PartedTable(spark, path, WINDOW_COUNTS)
+    kept = table.read().filter(F.col("ws") >= _first_kept(json.loads(table.note or "{}"), retention_ms))
+    return kept.groupBy("username", "ws", "we").agg(F.sum("filecounts").alias("filecounts"))
 
 
 def run_tumbling_stream(records: DataFrame, out_dir: str, ckpt_dir: str, grace_ms: int = 24 * 3600 * 1000,
@@ -235,18 +251,13 @@ def hopping_table(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_customer_merge_stream(records: DataFrame, table_dir: str, ckpt_dir: str) -> None:
     """Merge each micro-batch of the customer log into a stored table as upserts and deletes.
 
-    The table is versioned per batch id, so a replayed micro-batch is a no-op.
-    The latest record per key within a batch is a ``max_by``, which exact
-    copies cannot change.
+    Only the buckets that hold a key of the micro-batch are rewritten, and a
+    replayed micro-batch is a no-op. The latest record per key within a batch is a
+    ``max_by``, which exact copies cannot change.
     """
-    table = VersionedTable(records.sparkSession, table_dir, customers.CUSTOMER_SCHEMA)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = latest_by_key(batch, "key", "value", arrival_struct())
-        table.commit(batch_id, apply_batch(table.read(), latest, "key", customers.CUSTOMER_FIELDS))
-
-    run_all_to_end([(records.writeStream.foreachBatch(merge), ckpt_dir)])
+    table = customers.merged_table(records.sparkSession, table_dir)
+    run_all_to_end([(records.writeStream.foreachBatch(lambda batch, batch_id: customers.merge_batch(table, batch, batch_id)), ckpt_dir)])
 
 
 def customer_merge_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    return VersionedTable(spark, table_dir, customers.CUSTOMER_SCHEMA).read()
+    return customers.merged_rows(customers.merged_table(spark, table_dir))
