@@ -33,7 +33,7 @@ LINKED_PERCENT = 80
 MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 # Bits of a bitmap for each shingle, rounded up to a power of two, and the fewest bits.
-SHINGLE_BITS = 4
+SHINGLE_BITS = 2
 LEAST_BITS = 1024
 
 # Shingles are counted in this many slots. A slot is common if some task finds in it COMMON times the mean and COMMON shingles at least.
@@ -195,14 +195,22 @@ def link_groups(members: DataFrame, whole_sets: bool) -> DataFrame:
 
 def possible_links(texts: DataFrame) -> DataFrame:
     """Links (a, b) that connect all rows of ``texts`` which can be linked by what their signatures tell."""
-    shared = texts.select("row", F.explode("first_shingles").alias("shingle"))
+    shared = texts.select("row", "n_shingles", F.explode("first_shingles").alias("shingle"))
     frequent = broadcast_if_small(stored(shared.groupBy("shingle").count().where(F.col("count") > GROUP_DOCUMENTS).select("shingle"), "frequent-shingles"))
     often = stored(shared.join(frequent, "shingle"), "rows-of-frequent-shingles")
     first = broadcast_if_small(stored(often.groupBy("shingle").agg(F.min("row").alias("first")), "first-rows"))
     stars = often.join(first, "shingle").where("row <> first").select(F.col("first").alias("a"), F.col("row").alias("b"))
+    found = F.sort_array(F.collect_list(F.struct("n_shingles", "row")))
+    groups = shared.join(frequent, "shingle", "left_anti").repartition("shingle").groupBy("shingle").agg(found.alias("found")).where(F.size("found") > 1)
+
+    def near_size(member, at):
+        """Whether the next smaller or larger set of the group is near enough in size."""
+        before, after = F.get("found", at - 1)["n_shingles"], F.get("found", at + 1)["n_shingles"]
+        size = member["n_shingles"]
+        return F.coalesce(100 * before >= LINKED_PERCENT * size, F.lit(False)) | F.coalesce(100 * size >= LINKED_PERCENT * after, F.lit(False))
+
     # Near copies share most of their first shingles, which then have the same rows.
-    groups = (shared.join(frequent, "shingle", "left_anti").repartition("shingle").groupBy("shingle").agg(F.sort_array(F.collect_list("row")).alias("rows"))
-              .where(F.size("rows") > 1).select("rows").distinct())
+    groups = groups.select(F.transform(F.filter("found", near_size), lambda member: member["row"]).alias("rows")).where(F.size("rows") > 1).distinct()
     signed = groups.select(F.xxhash64("rows").alias("group"), F.explode("rows").alias("row")).join(texts.select("row", "n_shingles", "bitmap"), "row")
     return link_groups(signed.groupBy("group").agg(F.collect_list(F.struct("row", "n_shingles", "bitmap")).alias("members")), False).unionByName(stars)
 
