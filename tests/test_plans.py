@@ -7,7 +7,7 @@ import io
 from pyspark.sql import functions as F
 
 from tributary.operators.scan import Running, running
-from tributary.plans import balances, network, preferences
+from tributary.plans import balances, customers, network, preferences, words
 from tributary.sources.records import offset_chunk
 
 from .helpers import assert_same, rows
@@ -55,3 +55,21 @@ def test_bucketed_log_removes_copies_without_a_shuffle(spark, odd_dir):
     plan = _plan(df)
     assert plan.count("Exchange hashpartitioning") == 1 and "hashpartitioning(key" in plan
     assert_same(rows(df), rows(balances.account_balance(spark, odd_dir)))
+
+
+def test_word_count_shuffles_no_lines(spark, odd_dir):
+    plan = _plan(words.word_count(spark, odd_dir))
+    # Lines meet the ids of copied records by broadcast; what finds those ids reads nothing else.
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    ids = plan[plan.index("hashpartitioning(partition"):].splitlines()
+    assert "value" not in next(line for line in ids if "FileScan" in line)
+
+
+def test_first_changes_come_from_a_beginning_of_the_logs(spark, odd_dir):
+    logs = [customers.read_log(spark, odd_dir, topic) for topic in (customers.CUSTOMERS, customers.ORDERS)]
+    everything = customers.join_changes(*logs).orderBy(*customers.MERGE_ORDER)
+    for n in (1, 3, 40, 10**6):
+        assert customers.first_join_changes(*logs, n, 1000).collect() == everything.limit(n).collect()
+    last = max(log.agg({"timestamp": "max"}).first()[0] for log in logs)
+    plan = _plan(customers.first_join_changes(*logs, 3))
+    assert "LessThan(timestamp," in plan and f"LessThan(timestamp,{last:%Y-%m-%d}" not in plan

@@ -112,6 +112,24 @@ def join_changes(customers: DataFrame, orders: DataFrame, chunk_micros: int = CH
     return _changes(merged_logs(customers, orders), MERGE_ORDER, time_chunk(F.col("timestamp"), chunk_micros))
 
 
+def first_join_changes(customers: DataFrame, orders: DataFrame, n: int, micros: int = CHANGE_CHUNK_MICROS) -> DataFrame:
+    """The first ``n`` changes of the join in merge order, from as short a beginning of both logs as has them.
+
+    Changes only depend on earlier records. The first ``micros`` of broker time are tried, then ever
+    longer beginnings; the time filter reaches the scan.
+    """
+    times = customers.select("timestamp").unionByName(orders.select("timestamp"))
+    first, last = times.agg(F.min(F.unix_micros("timestamp")), F.max(F.unix_micros("timestamp"))).first()
+    upto = (first or 0) + micros
+    while True:
+        begun = [side.filter(F.col("timestamp") < F.timestamp_micros(F.lit(upto))) for side in (customers, orders)]
+        changes = join_changes(*begun)
+        if last is None or upto > last or changes.limit(n).count() == n:
+            return changes.orderBy(*MERGE_ORDER).limit(n)
+        micros *= 4
+        upto += micros
+
+
 def _behind(before: DataFrame, merged: DataFrame) -> DataFrame:
     """Earlier values (key, c, o) put in front of newer records; ``fresh`` marks those."""
     return merged.withColumn("fresh", F.lit(1)).unionByName(before.withColumn("fresh", F.lit(0)), allowMissingColumns=True)
@@ -202,8 +220,7 @@ def customer_quantity_changes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_quantity_first_changes(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """The first ``n`` changes of the join in merge order (a top-n, not a sample)."""
-    ch = join_changes(read_log(spark, base_dir, CUSTOMERS), read_log(spark, base_dir, ORDERS))
-    return ch.orderBy(*MERGE_ORDER).limit(n).select(*CHANGE_COLUMNS)
+    return first_join_changes(read_log(spark, base_dir, CUSTOMERS), read_log(spark, base_dir, ORDERS), n).select(*CHANGE_COLUMNS)
 
 
 def customer_table_changes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ..streaming.copies import first_arrivals
 
 RECORD_ID = ("partition", "offset")
+# Records whose ids are broadcast at most.
+BROADCAST_RECORDS = 1_000_000
 ENVELOPE = ("key", "value", "partition", "offset", "timestamp")
 
 
@@ -78,6 +80,15 @@ def once_per_record(df: DataFrame, group_cols: list[str], value_cols: list[str])
     return df.groupBy(*group_cols).agg(*[F.max(c).alias(c) for c in value_cols])
 
 
+def repeated_records(df: DataFrame) -> DataFrame:
+    """partition, offset and ``copies`` of the records stored more than once; only ids are shuffled for it.
+
+    Such records are few as a rule. The table is then broadcast, and joined as Spark sees fit otherwise.
+    """
+    found = df.groupBy(*RECORD_ID).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    return F.broadcast(found) if found.limit(BROADCAST_RECORDS + 1).count() <= BROADCAST_RECORDS else found
+
+
 def offset_chunk(size: int, offset: str = "offset") -> Column:
     """Bucket of ``size`` consecutive offsets; buckets follow arrival order."""
     return F.floor(F.col(offset) / F.lit(size)).cast("long")
