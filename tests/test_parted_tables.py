@@ -91,3 +91,12 @@ def test_join_opens_only_the_buckets_of_its_keys(spark, scratch, monkeypatch):
     assert len(read(everything).inputFiles()) > 50
     assert_same(rows(jobs.join_table(spark, f"{scratch}/out")), [("7", 7, "name 7", 400), ("8", 8, "name 8", 401)])
     assert spark.range(1).select(key_bucket("id", 64)).first()[0] in range(64)
+
+
+def test_users_change_colour_over_many_batches(spark, scratch):
+    """Made-up votes: a user with many of them, colours left without users, and votes that come twice."""
+    votes = ["ann,red", "bob,blue", "ann,green", "ann,blue", "cid,red", "ann,red", "bob,black", "cid,black", "dan,green", "ann,black", "bob,red", "dan,red"]
+    batches = [[(None, vote, k)] * (1 + k % 2) for k, vote in enumerate(votes)]
+    batches[3] += batches[0]
+    jobs.run_preference_stream(_staged(spark, scratch, batches), f"{scratch}/out", f"{scratch}/ckpt", buckets=2)
+    assert rows(jobs.preference_table(spark, f"{scratch}/out")) == [("black", 2), ("blue", 0), ("green", 0), ("red", 2)]

@@ -16,9 +16,7 @@ from pyspark.sql import functions as F
 from ..functions.instants import instant_text_millis
 from ..operators.tables import PartedTable, key_bucket
 from ..plans import balances, customers, files, network, preferences, words
-from ..session import ship_package
 from ..sources.records import distinct_records
-from . import state as S
 from .io import ChangelogSink, latest_per_key, read_batches, read_changelog, run_all_to_end
 
 STREAM_TIMES = "partition int, stream_ms long"
@@ -112,18 +110,42 @@ def netmask_table(spark: SparkSession, out_dir: str) -> DataFrame:
 # Colour preferences ---------------------------------------------------------------------------
 
 
-def run_preference_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
-    """Cleaned votes written keyed by user; latest colour per user in state; counts with retraction."""
+def run_preference_stream(records: DataFrame, out_dir: str, ckpt_dir: str, buckets: int = STATE_BUCKETS) -> None:
+    """Cleaned votes written keyed by user; latest colour per user kept in buckets; counts with retraction.
+
+    Of a user's votes in a micro-batch only the last can change the counts, and it is found by an aggregate that
+    is combined before the shuffle, so a user with many votes is no burden on one task, and copies
+    change nothing. The counts themselves are a number for each valid colour, committed with the users.
+    """
     s = preferences.split_votes(records)
     kept = s.filter(F.col("kept")).select("partition", "offset", "user", "colour")
     votes = _appended(distinct_records(kept), f"{out_dir}/user_votes", f"{ckpt_dir}/user_votes")
     rejected = s.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
     rejects = _appended(distinct_records(rejected), f"{out_dir}/color_vote_rejects", f"{ckpt_dir}/rejects")
-    ship_package(records.sparkSession)
-    moves = kept.groupBy("user").applyInPandasWithState(
-        S.regroup_with_retraction, S.PREFERENCE_OUT, S.PREFERENCE_STATE, "append", "NoTimeout")
-    counts = moves.groupBy("colour").agg(F.sum("weight").alias("users"))
-    run_all_to_end([votes, rejects, _changelog(counts, f"{out_dir}/color_count", f"{ckpt_dir}/counts")])
+    log = ChangelogSink(f"{out_dir}/color_count")
+    users = PartedTable(records.sparkSession, f"{ckpt_dir}/users", "user string, vote struct<offset:bigint,partition:int,colour:string>")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        vote = F.max(F.struct("offset", "partition", "colour")).alias("vote")
+        latest = batch.groupBy("user").agg(vote).withColumn("part", key_bucket("user", buckets)).persist()
+        touched = [r["part"] for r in latest.select("part").distinct().collect()]
+        before = latest_per_key(users.read(touched).drop("part"), ["user"], "version").withColumnRenamed("vote", "old")
+        moved = latest.join(before, "user", "left").where("old IS NULL OR vote > old").persist()
+        counts = json.loads(users.note or "{}")
+        steps = moved.select(F.explode(F.array(F.struct(F.col("old.colour"), F.lit(-1).alias("n")), F.struct(F.col("vote.colour"), F.lit(1).alias("n")))).alias("step"))
+        changes = {r["colour"]: r["n"] for r in steps.select("step.*").where("colour IS NOT NULL").groupBy("colour").agg(F.sum("n").alias("n")).collect()}
+        # A colour that was voted for in between has a row too.
+        named = {r["colour"] for r in batch.select("colour").distinct().collect()}
+        changed = {colour: counts.get(colour, 0) + changes.get(colour, 0) for colour in changes.keys() | named - counts.keys()}
+        log(batch.sparkSession.createDataFrame(list(changed.items()), "colour string, users long"), batch_id)
+        folded = users.crowded(FOLDED_VERSIONS).intersection(touched)
+        others = latest_per_key(users.read(folded), ["user"], "version").join(moved.select("user"), "user", "left_anti")
+        rows = moved.select("user", "vote", "part").unionByName(others)
+        users.commit(batch_id, rows.repartition("part"), folded, json.dumps(counts | changed))
+        latest.unpersist()
+        moved.unpersist()
+
+    run_all_to_end([votes, rejects, (kept.writeStream.foreachBatch(write), f"{ckpt_dir}/counts")])
 
 
 def preference_table(spark: SparkSession, out_dir: str) -> DataFrame:
