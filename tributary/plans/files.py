@@ -40,8 +40,8 @@ def read_file_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_topic(spark, base_dir, TOPIC, ["key", "value", "partition", "offset"])
 
 
-def parse_file_events(records: DataFrame, text: tuple[str, ...] = ("key", "username", "filename")) -> DataFrame:
-    """Typed file events, one per record: the ``text`` columns, filecount, event_time.
+def parse_file_events(records: DataFrame, text: tuple[str, ...] = ("key", "username", "filename"), more: tuple[str, ...] = ()) -> DataFrame:
+    """Typed file events, one per record: the ``text`` columns, filecount, event_time, and ``more`` (numbers or times of the record).
 
     The value is parsed once into a VARIANT and its entries listed once;
     fields are found in that list regardless of case. Copies collapse in a
@@ -59,7 +59,7 @@ def parse_file_events(records: DataFrame, text: tuple[str, ...] = ("key", "usern
         return J.entry_any_case(F.col("_e"), name)
 
     typed = entries.select(
-        "partition", "offset", "key",
+        "partition", "offset", "key", *more,
         J.as_text(pick("USERNAME")).alias("username"),
         J.as_text(pick("FILENAME")).alias("filename"),
         J.integer_or_null(pick("FILECOUNT")).alias("filecount"),
@@ -67,7 +67,7 @@ def parse_file_events(records: DataFrame, text: tuple[str, ...] = ("key", "usern
     )
     typed = typed.withColumn("has_username", F.col("username").isNotNull())
     once = once_per_record(typed, ["partition", "offset", *text],
-                           ["filecount", "event_time", "has_username"])
+                           ["filecount", "event_time", "has_username", *more])
     return once.filter(F.col("event_time").isNotNull())
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.text import split_drop_trailing
@@ -29,9 +29,9 @@ VALID_COLOURS = ("red", "green", "blue", "black")
 CHANGE_CHUNK_OFFSETS = 1 << 14
 
 
-def read_votes(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_votes(spark: SparkSession, base_dir: str, *more: str) -> DataFrame:
     use_utc(spark)
-    return read_topic(spark, base_dir, TOPIC, ["value", "partition", "offset"])
+    return read_topic(spark, base_dir, TOPIC, ["value", "partition", "offset", *more])
 
 
 def split_votes(records: DataFrame) -> DataFrame:
@@ -118,6 +118,27 @@ def colour_changes(kept: DataFrame, chunk_offsets: int = CHANGE_CHUNK_OFFSETS) -
     return counted.select("partition", "offset", "seq", "colour", "users")
 
 
+def daily_colours(votes: DataFrame) -> DataFrame:
+    """Users per colour at the end of each day: day, colour, users; ``votes`` has day, user, colour, partition and offset.
+
+    A user's votes of one day are first reduced to the last of them and the colours named, which copies
+    don't change. A user then has at most a row per day, and so has a colour once the moves are added up.
+    """
+    vote = F.struct("offset", "partition", "colour")
+    days = votes.groupBy("user", "day").agg(F.max(vote).alias("last"), F.collect_set("colour").alias("named"))
+    # Records of an earlier day can arrive after those of a later one, so the last vote so far is a maximum.
+    so_far = Window.partitionBy("user").orderBy("day")
+    now = F.max("last").over(so_far.rowsBetween(Window.unboundedPreceding, 0))["colour"]
+    before = F.max("last").over(so_far.rowsBetween(Window.unboundedPreceding, -1))["colour"]
+    moves = days.select("day", "named", before.alias("before"), now.alias("now"))
+    # Each colour gets a row for each day, so that days on which it gains and loses nobody count too.
+    colours = F.array(*[F.struct(F.lit(c).alias("colour"), (F.count_if(F.col("now") == c) - F.count_if(F.col("before") == c)).alias("gained"),
+                                 F.max(F.array_contains("named", c)).alias("named")) for c in VALID_COLOURS])
+    steps = moves.groupBy("day").agg(colours.alias("colours")).select("day", F.inline("colours"))
+    until = Window.partitionBy("colour").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    return steps.select("day", "colour", F.sum("gained").over(until).alias("users"), F.max("named").over(until).alias("known")).filter("known").drop("known")
+
+
 def log_change(row) -> None:
     """Side action for each colour change: one line in the log of the executor."""
     print("colour change", row, file=sys.stderr)
@@ -146,6 +167,12 @@ def color_preference_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return colour_counts(valid_votes(read_votes(spark, base_dir)))
 
 
+def color_preference_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Number of users whose latest valid vote was each colour, at the end of each day (UTC, by broker time) with a valid vote."""
+    kept = split_votes(read_votes(spark, base_dir, "timestamp")).filter(F.col("kept"))
+    return daily_colours(kept.select(F.to_date("timestamp").alias("day"), "user", "colour", "partition", "offset"))
+
+
 def color_preference_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every change of the colour count table, retractions included."""
     return colour_changes(kept_votes(read_votes(spark, base_dir)))
@@ -211,6 +238,17 @@ FROM (SELECT DISTINCT colour FROM kept) c LEFT JOIN latest l ON l.colour = c.col
 GROUP BY c.colour
 """
 
+COLOR_PREFERENCE_DAILY_SQL = _VOTES_SQL + """
+, dated AS (
+  SELECT DISTINCT k.*, CAST(v.timestamp AS DATE) AS day FROM kept k JOIN color_votes v ON v."partition" = k."partition" AND v."offset" = k."offset"),
+held AS (
+  SELECT d.day, k."user", arg_max(k.colour, (k."offset", k."partition")) AS colour
+  FROM (SELECT DISTINCT day FROM dated) d JOIN dated k ON k.day <= d.day GROUP BY ALL),
+named AS (SELECT DISTINCT d.day, k.colour FROM dated d JOIN (SELECT colour, min(day) AS day FROM dated GROUP BY colour) k ON k.day <= d.day)
+SELECT n.day, n.colour, count(h."user") AS users
+FROM named n LEFT JOIN held h ON h.day = n.day AND h.colour = n.colour GROUP BY ALL
+"""
+
 COLOR_PREFERENCE_CHANGES_SQL = _VOTES_SQL + """
 , o AS (
   SELECT *, lag(colour) OVER (PARTITION BY "user" ORDER BY "offset", "partition") AS old FROM kept),
