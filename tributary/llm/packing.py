@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +33,6 @@ RANKED_PIECES = 50_000
 # exp(WEIGHT_STEP) as the share of its pieces that wait grows from 0 to 1.
 WEIGHT_STEP = 0.1
 
-# Rounds of the solver, each a knapsack of some 20 ms; best-fit packs what they leave.
-SOLVER_ROUNDS = 200
-
 Configuration = tuple[tuple[int, int], ...]  # (length, how many of it), longest first
 
 
@@ -66,20 +64,27 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKE
     return map_batches(docs.select("doc_id", "text"), cut_batches, schema)
 
 
-def best_configuration(lengths: np.ndarray, worth: np.ndarray, capacity: int) -> dict[int, int]:
-    """Knapsack by dynamic programming: positions in ``lengths`` (ascending), and how many of each, worth most together."""
+def full_configurations(lengths: np.ndarray, worth: np.ndarray, capacity: int) -> Iterator[dict[int, int]]:
+    """Knapsack by dynamic programming: positions in ``lengths`` (ascending), and how many of each, worth most together.
+
+    The best configuration comes first. The same table tells the best one with any given piece in it; of those,
+    the ones that fill a sequence as well follow, from the most worth down.
+    """
     best, taken = np.zeros(capacity + 1), np.full(capacity + 1, -1)
     for room in range(int(lengths[0]), capacity + 1):
         n = np.searchsorted(lengths, room, "right")
         values = best[room - lengths[:n]] + worth[:n]
         k = int(values.argmax())
         best[room], taken[room] = values[k], k
-    chosen: Counter[int] = Counter()
-    room = capacity
-    while room >= lengths[0] and (k := int(taken[room])) >= 0:
-        chosen[k] += 1
-        room -= int(lengths[k])
-    return dict(chosen)
+    filled = 0
+    for first in np.argsort(-(best[capacity - lengths] + worth), kind="stable").tolist():
+        chosen, room = Counter([first]), capacity - int(lengths[first])
+        while room >= lengths[0] and (k := int(taken[room])) >= 0:
+            chosen[k] += 1
+            room -= int(lengths[k])
+        if capacity - room >= filled:
+            filled = filled or capacity - room
+            yield dict(chosen)
 
 
 def best_fit(counts: dict[int, int], capacity: int) -> list[tuple[Configuration, int]]:
@@ -106,17 +111,20 @@ def configurations(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> l
     lengths = np.array(sorted(counts), np.int64)
     total = np.array([counts[x] for x in lengths.tolist()], np.float64)
     waiting, used = total.copy(), Counter()
-    for _ in range(SOLVER_ROUNDS):
-        if not (some := np.flatnonzero(waiting >= 1)).size:
-            break
+    # Each round's best configuration uses up a length, so there are no more rounds than lengths.
+    while (some := np.flatnonzero(waiting >= 1)).size:
         worth = lengths[some] * np.exp(WEIGHT_STEP * (waiting[some] / total[some] + lengths[some] / capacity))
-        chosen = {some[k]: n for k, n in best_configuration(lengths[some], worth, capacity).items()}
-        if sum(int(lengths[k]) * n for k, n in chosen.items()) < capacity * (1 - WEIGHT_STEP):
-            break
-        copies = min(waiting[k] / n for k, n in chosen.items())
-        for k, n in chosen.items():
-            waiting[k] -= n * copies
-        used[tuple(sorted(((int(lengths[k]), n) for k, n in chosen.items()), reverse=True))] += copies
+        for k, found in enumerate(full_configurations(lengths[some], worth, capacity)):
+            chosen = {some[j]: n for j, n in found.items()}
+            if k == 0 and sum(int(lengths[j]) * n for j, n in chosen.items()) < capacity * (1 - WEIGHT_STEP):
+                waiting[:] = 0  # what is left can't fill sequences
+                break
+            copies = min(waiting[j] / n for j, n in chosen.items())
+            if k and copies < 1:
+                continue
+            for j, n in chosen.items():
+                waiting[j] -= n * copies
+            used[tuple(sorted(((int(lengths[j]), n) for j, n in chosen.items()), reverse=True))] += copies
     left, plan = Counter(counts), Counter()
     for filled, copies in used.items():
         whole = min(int(copies), *(left[length] // n for length, n in filled))

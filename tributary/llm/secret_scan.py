@@ -33,6 +33,9 @@ ASSIGNED_CHARS = 6
 BARE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}")
 BARE_ENTROPY = 3.5
 
+# The name that an assignment without blanks puts before a bare string.
+NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_-]*=(?=[^=])")
+
 # A string held by this many owners is a copied example.
 EXAMPLE_OWNERS = 3
 
@@ -46,6 +49,11 @@ def looks_random(value: str) -> bool:
             and any(c.islower() for c in value) and any(c.isupper() for c in value))
 
 
+def secret_value(found: str) -> str:
+    """What a string is known by wherever it stands: without the name it is assigned to and the full stop behind it."""
+    return NAME.sub("", found, count=1).rstrip(".") if NAME.match(found) else found.rstrip(".")
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, str]]:
     """Kind, start, end and secret value of each candidate; positions are code points, the end exclusive."""
     found = [("assign", *m.span(), m[2]) for m in ASSIGN.finditer(text) if len(m[2]) >= ASSIGNED_CHARS]
@@ -61,7 +69,7 @@ def candidates(docs: DataFrame, repository: str, owner: str) -> DataFrame:
     """doc_id, repository, owner and candidate spans of every document, values replaced by their SHA-256."""
     def scan_batches(batches):
         for batch in batches:
-            spans = [[{"kind": kind, "start": start, "end": end, "digest": hashlib.sha256(value.encode()).digest()}
+            spans = [[{"kind": kind, "start": start, "end": end, "digest": hashlib.sha256(secret_value(value).encode()).digest()}
                       for kind, start, end, value in find_spans(text or "")] for text in batch["text"].to_pylist()]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("digest", pa.binary())]))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["repository"], batch["owner"], pa.array(spans, kind)],
