@@ -95,12 +95,14 @@ def balance_changes(accepted: DataFrame, chunk_offsets: int = CHANGE_CHUNK_OFFSE
 def transfer_rejects(records: DataFrame) -> DataFrame:
     """Keyed records the balance job cannot fold, value unchanged, with the first reason.
 
-    Accepted records leave their text behind before copies are removed, so only rejects shuffle it.
+    Accepted records are dropped before copies are removed, so only rejects are shuffled. They go as
+    empty arrays, since a filter would be moved below the parse and repeat it.
     """
-    d = transfer_facts(records.filter(F.col("key").isNotNull())).withColumn("value", F.when(F.col("code") > 0, F.col("value")))
-    once = once_per_record(d, ["partition", "offset", "key", "value"], ["code"])
-    return once.filter(F.col("code") > 0).select("partition", "offset", "key", "value",
-                                                  reason_text(F.col("code")).alias("reason"))
+    facts = transfer_facts(records.filter(F.col("key").isNotNull()))
+    reject = F.struct("partition", "offset", "key", "value", "code")
+    rejects = facts.select(F.inline(F.filter(F.array(reject), lambda r: r["code"] > 0)))
+    once = once_per_record(rejects, ["partition", "offset", "key", "value"], ["code"])
+    return once.select("partition", "offset", "key", "value", reason_text(F.col("code")).alias("reason"))
 
 
 def typed_transfers(records: DataFrame) -> DataFrame:
