@@ -297,6 +297,17 @@ def test_neighbours_of_odd_vectors(spark):
     assert neighbours.nearest(table.limit(0), lambda vec_id: vec_id == 0).count() == 0
 
 
+def test_neighbours_are_of_the_same_length(spark):
+    rng = np.random.default_rng(2)
+    vectors = {k: rng.normal(size=3 if k % 5 == 0 else 8) for k in range(300)}
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in vectors.items()], "vec_id bigint, embedding array<double>")
+    out = neighbours.nearest(table, lambda vec_id: vec_id % 15 < 2, 5).collect()
+    cosine = lambda a, b: a @ b / np.sqrt(a @ a * (b @ b))
+    asked = [q for q in vectors if q % 15 < 2]
+    exact = {(q, c) for q in asked for c in sorted((c for c in vectors if c != q and len(vectors[c]) == len(vectors[q])), key=lambda c: -cosine(vectors[q], vectors[c]))[:5]}
+    assert len(out) == len(exact) and len({(r["query_id"], r["vec_id"]) for r in out} & exact) >= 0.9 * len(exact)
+
+
 def test_every_operator_takes_an_empty_table(spark):
     none = documents(spark, [])
     assert simhash.distinct_documents(none).count() == 0 and exact_dedup.distinct_documents(none).count() == 0

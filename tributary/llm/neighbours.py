@@ -9,6 +9,7 @@ ranked by the cosine of the original vectors.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -31,6 +32,9 @@ ROTATION_STEPS = 30
 # The radius holds this share of the true neighbours within the sample, which lie further off than those in the whole.
 SAMPLED_RECALL = 0.98
 
+# A length of which the sample has fewer vectors gets no codes; its vectors are all compared.
+LEAST_FITTED = 2 * CODE_BITS
+
 # Vectors and queries that meet in one task.
 INDEX_BLOCK, QUERY_BLOCK = 10_000, 2_000
 
@@ -83,18 +87,24 @@ def within_radius(queries: np.ndarray, codes: np.ndarray, radius: int) -> np.nda
     return found
 
 
-def nearest_in_block(queries: pd.DataFrame, block: pd.DataFrame, coder: BinaryCoder, k: int) -> pd.DataFrame:
-    """The k best of a block for each query among codes within the radius, which grows where it holds fewer than k."""
+def nearest_in_block(queries: pd.DataFrame, block: pd.DataFrame, coder: BinaryCoder | None, k: int) -> pd.DataFrame:
+    """The k best of a block for each query among codes within the radius, which grows where it holds fewer than k.
+
+    Without a coder, the k best of all.
+    """
     asked, vectors = (np.stack(x["vector"].to_numpy()).astype(float) for x in (queries, block))
-    asked_codes, codes = coder.codes(asked), coder.codes(vectors)
-    near = within_radius(asked_codes, codes, coder.radius)
+    if coder:
+        asked_codes, codes = coder.codes(asked), coder.codes(vectors)
+        near = within_radius(asked_codes, codes, coder.radius)
+    else:
+        near = np.ones((len(asked), len(vectors)), bool)
     ids, rows = block["vec_id"].to_numpy(), []
     near &= ids != queries["vec_id"].to_numpy()[:, None]
     asked, vectors = units(asked), units(vectors)
     likeness = asked @ vectors.T
     for q, query_id in enumerate(queries["vec_id"]):
         some = np.flatnonzero(near[q])
-        if len(some) < k:
+        if coder and len(some) < k:
             distance = np.bitwise_count(asked_codes[q] ^ codes).sum(1, dtype=int) + (ids == query_id) * 2 * CODE_BITS
             some = np.argsort(distance, kind="stable")[:k]
             some = some[distance[some] <= CODE_BITS]
@@ -111,7 +121,7 @@ def nearest(vectors: DataFrame, is_query: Callable[[Column], Column], k: int = 5
 
     ``vectors`` has vec_id and embedding; ``is_query`` says by vec_id which rows ask. Ties go to the
     smaller vec_id. Null ids, and vectors that are null, empty, zero or hold a null or non-finite
-    component or have another length than most of the sample, take no part. A query with fewer
+    component, take no part. Vectors are compared with those of their own length. A query with fewer
     than k others gets them all. A repeated row is another candidate, not for its own id.
     """
     spark = vectors.sparkSession
@@ -120,10 +130,9 @@ def nearest(vectors: DataFrame, is_query: Callable[[Column], Column], k: int = 5
         F.col("vec_id").isNotNull() & whole & F.exists("vector", lambda x: x != 0))
     valid = stored(valid, "vectors")
     sample = [r["vector"] for r in valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FITTED_VECTORS).collect()]
-    lengths = [len(x) for x in sample]
-    length = max(set(lengths), key=lengths.count, default=0)
-    coder = fit(np.array([x for x in sample if len(x) == length]), k) if sample else None
-    valid = valid.where(F.size("vector") == length)
+    lengths = Counter(map(len, sample))
+    coders = {length: fit(np.array([x for x in sample if len(x) == length]), k) for length, n in lengths.items() if n >= LEAST_FITTED}
+    valid = valid.withColumn("length", F.size("vector"))
     queries = valid.where(is_query(F.col("vec_id")))
     blocks, parts = valid.count() // INDEX_BLOCK + 1, queries.count() // QUERY_BLOCK + 1
 
@@ -132,13 +141,13 @@ def nearest(vectors: DataFrame, is_query: Callable[[Column], Column], k: int = 5
         return rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")).withColumn(other, every)
 
     ship_package(spark)
-    asked = dealt(queries, "part", parts, "block", blocks).groupBy("block", "part")
-    index = dealt(valid, "block", blocks, "part", parts).groupBy("block", "part")
+    asked = dealt(queries, "part", parts, "block", blocks).groupBy("length", "block", "part")
+    index = dealt(valid, "block", blocks, "part", parts).groupBy("length", "block", "part")
 
     def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-        return nearest_in_block(left.drop_duplicates("vec_id"), right, coder, k)
+        return nearest_in_block(left.drop_duplicates("vec_id"), right, coders.get(int(left["length"].iloc[0])), k)
 
     found = asked.cogroup(index).applyInPandas(search, "query_id bigint, vec_id bigint, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id"))
