@@ -279,6 +279,18 @@ def test_viterbi_against_all_paths():
         assert value(language.best_path(scores, 1.5)) == pytest.approx(max(value(np.array(np.unravel_index(k, (3,) * 6))) for k in range(3**6)))
 
 
+def test_probing_substrings_finds_every_code_within_the_radius():
+    rng = np.random.default_rng(5)
+    codes = rng.integers(0, 1 << 16, (500, 3)).astype("<u2")
+    codes[250:] = codes[:250] ^ (1 << rng.integers(0, 16, (250, 3))).astype("<u2")
+    codes[-20:] = codes[0]
+    for radius in (0, 2, 7, 20, 48):
+        index = neighbours.SubstringIndex(codes, radius)
+        for query in codes[::25]:
+            apart = [sum((int(a) ^ int(b)).bit_count() for a, b in zip(query, code)) for code in codes]
+            assert index.within_radius(query).tolist() == [k for k, n in enumerate(apart) if n <= radius]
+
+
 def test_neighbours_recall(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     duckdb.sql(f"CREATE OR REPLACE VIEW embeddings AS FROM '{folder}/embeddings.parquet'")

@@ -76,40 +76,48 @@ def fit(sample: np.ndarray, k: int) -> BinaryCoder:
     return BinaryCoder(mean, axes @ rotation, int(np.quantile(distance, SAMPLED_RECALL)) if distance.size else 0)
 
 
-def within_radius(queries: np.ndarray, codes: np.ndarray, radius: int) -> np.ndarray:
-    """Which codes (columns) lie within ``radius`` of each query (rows), by probing an index of each substring."""
-    found = np.zeros((len(queries), len(codes)), bool)
-    for k in range(codes.shape[1]):
-        keys, bucket = np.unique(codes[:, k], return_inverse=True)
-        found |= (np.bitwise_count(queries[:, k, None] ^ keys) <= radius // codes.shape[1])[:, bucket]
-    query, row = np.nonzero(found)
-    found[query, row] = np.bitwise_count(queries[query] ^ codes[row]).sum(1, dtype=int) <= radius
-    return found
+class SubstringIndex:
+    """Codes by the value of each of their substrings, so that a search opens only the values it probes."""
+
+    def __init__(self, codes: np.ndarray, radius: int):
+        self.codes, self.radius = codes, radius
+        values = np.arange(1 << SUBSTRING_BITS)
+        self.flips = values[np.bitwise_count(values) <= radius // codes.shape[1]]
+        self.rows = [np.argsort(part, kind="stable") for part in codes.T]
+        self.first = [np.searchsorted(part[rows], np.arange(len(values) + 1)) for part, rows in zip(codes.T, self.rows, strict=True)]
+
+    def within_radius(self, query: np.ndarray) -> np.ndarray:
+        """Rows of all codes within the radius of a query's code, in order."""
+        found = np.zeros(len(self.codes), bool)
+        for value, rows, first in zip(query.astype(int), self.rows, self.first, strict=True):
+            probes = value ^ self.flips
+            begin, held = first[probes], first[probes + 1] - first[probes]
+            found[rows[np.repeat(begin - np.cumsum(held) + held, held) + np.arange(held.sum())]] = True
+        some = np.flatnonzero(found)
+        return some[hamming(query, self.codes[some]) <= self.radius]
+
+
+def hamming(code: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(code ^ codes).sum(1, dtype=int)
 
 
 def nearest_in_block(queries: pd.DataFrame, block: pd.DataFrame, coder: BinaryCoder | None, k: int) -> pd.DataFrame:
     """The k best of a block for each query among codes within the radius, which grows where it holds fewer than k.
 
-    Without a coder, the k best of all.
+    Cosines are computed for those alone. Without a coder, the k best of all.
     """
     asked, vectors = (np.stack(x["vector"].to_numpy()).astype(float) for x in (queries, block))
     if coder:
         asked_codes, codes = coder.codes(asked), coder.codes(vectors)
-        near = within_radius(asked_codes, codes, coder.radius)
-    else:
-        near = np.ones((len(asked), len(vectors)), bool)
+        index = SubstringIndex(codes, coder.radius)
     ids, rows = block["vec_id"].to_numpy(), []
-    near &= ids != queries["vec_id"].to_numpy()[:, None]
     asked, vectors = units(asked), units(vectors)
-    likeness = asked @ vectors.T
     for q, query_id in enumerate(queries["vec_id"]):
-        some = np.flatnonzero(near[q])
+        some = index.within_radius(asked_codes[q]) if coder else np.arange(len(ids))
+        some = some[ids[some] != query_id]
         if coder and len(some) < k:
-            distance = np.bitwise_count(asked_codes[q] ^ codes).sum(1, dtype=int) + (ids == query_id) * 2 * CODE_BITS
-            some = np.argsort(distance, kind="stable")[:k]
-            some = some[distance[some] <= CODE_BITS]
-        if len(some) > k:  # matrix products round differently in each block: near ties are told apart below
-            some = some[likeness[q, some] >= np.partition(likeness[q, some], -k)[-k] - 1e-9]
+            others = np.flatnonzero(ids != query_id)
+            some = others[np.argsort(hamming(asked_codes[q], codes[others]), kind="stable")[:k]]
         score = (asked[q] * vectors[some]).sum(1)
         best = np.lexsort((ids[some], -score))[:k]
         rows += [(query_id, int(ids[some[b]]), float(score[b])) for b in best]
