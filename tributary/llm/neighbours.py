@@ -81,24 +81,26 @@ class SubstringIndex:
 
     def __init__(self, codes: np.ndarray, radius: int):
         self.codes, self.radius = codes, radius
-        values = np.arange(1 << SUBSTRING_BITS)
+        values = np.arange(1 << SUBSTRING_BITS, dtype=codes.dtype)
         self.flips = values[np.bitwise_count(values) <= radius // codes.shape[1]]
         self.rows = [np.argsort(part, kind="stable") for part in codes.T]
-        self.first = [np.searchsorted(part[rows], np.arange(len(values) + 1)) for part, rows in zip(codes.T, self.rows, strict=True)]
+        self.held = [np.bincount(part, minlength=len(values)) for part in codes.T]
+        self.first = [np.cumsum(held) - held for held in self.held]
 
     def within_radius(self, query: np.ndarray) -> np.ndarray:
         """Rows of all codes within the radius of a query's code, in order."""
         found = np.zeros(len(self.codes), bool)
-        for value, rows, first in zip(query.astype(int), self.rows, self.first, strict=True):
+        for value, rows, first, held in zip(query, self.rows, self.first, self.held, strict=True):
             probes = value ^ self.flips
-            begin, held = first[probes], first[probes + 1] - first[probes]
-            found[rows[np.repeat(begin - np.cumsum(held) + held, held) + np.arange(held.sum())]] = True
+            probes = probes[held[probes] > 0]
+            n = held[probes]
+            found[rows[np.repeat(first[probes] - np.cumsum(n) + n, n) + np.arange(n.sum())]] = True
         some = np.flatnonzero(found)
         return some[hamming(query, self.codes[some]) <= self.radius]
 
 
 def hamming(code: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(code ^ codes).sum(1, dtype=int)
+    return sum(np.bitwise_count(a ^ b) for a, b in zip(code, codes.T, strict=True))
 
 
 def nearest_in_block(queries: pd.DataFrame, block: pd.DataFrame, coder: BinaryCoder | None, k: int) -> pd.DataFrame:
@@ -118,7 +120,7 @@ def nearest_in_block(queries: pd.DataFrame, block: pd.DataFrame, coder: BinaryCo
         if coder and len(some) < k:
             others = np.flatnonzero(ids != query_id)
             some = others[np.argsort(hamming(asked_codes[q], codes[others]), kind="stable")[:k]]
-        score = (asked[q] * vectors[some]).sum(1)
+        score = np.einsum("ij,j->i", vectors[some], asked[q])
         best = np.lexsort((ids[some], -score))[:k]
         rows += [(query_id, int(ids[some[b]]), float(score[b])) for b in best]
     return pd.DataFrame(rows, columns=["query_id", "vec_id", "score"])
