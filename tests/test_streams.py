@@ -2,13 +2,14 @@
 checkpoint, and a replayed micro-batch all give the batch result."""
 
 import datetime as dt
+import glob
 import os
 
 import pyarrow.parquet as pq
 
 from tributary.plans import balances, customers, files, preferences, words
 from tributary.streaming import jobs
-from tributary.streaming.io import ChangelogSink, read_changelog, read_log_stream
+from tributary.streaming.io import ChangelogSink, latest_per_key, read_changelog, read_log_stream
 
 from .helpers import assert_same, rows
 from .records import ENVELOPE, log
@@ -192,3 +193,30 @@ def test_compacted_changelog_reads_the_same_table(spark, scratch, odd_dir):
     assert_same(rows(jobs.balance_table(spark, out)), expected)
     assert compact_changelog(spark, f"{out}/balance_changes", ["key"]) == 3
     assert_same(rows(jobs.balance_table(spark, out)), expected)
+
+
+def test_folded_log_keeps_few_batches_and_its_readers(spark, scratch):
+    """A log of 20 batches in two runs, folded every 3; each batch updates one shared key and adds one."""
+    path = f"{scratch}/log"
+
+    def counts(batch_id):
+        return spark.createDataFrame([("all", batch_id), (f"k{batch_id}", batch_id)], "key string, n long")
+
+    def stored():
+        return {kind: glob.glob(f"{path}/{kind}=*") for kind in ("batch_id", "_commits/batch_id", "_snapshots/rows/upto", "_snapshots/done/upto")}
+
+    for run in (range(10), range(10, 20)):
+        sink = ChangelogSink(path, keys=["key"], folded_after=3)
+        earlier = {name for names in stored().values() for name in names}
+        for batch_id in run:
+            if batch_id % 10 == 7:
+                reader = latest_per_key(read_changelog(spark, path), ["key"])  # planned here, read two batches later
+            sink(counts(batch_id), batch_id)
+            sink(counts(batch_id).selectExpr("key", "-1L AS n"), batch_id)  # a replay changes nothing
+            new = {kind: set(names) - earlier for kind, names in stored().items()}
+            assert len(new["batch_id"]) <= 6 and len(new["_commits/batch_id"]) <= 6
+            assert len(new["_snapshots/rows/upto"]) <= 2 and len(new["_snapshots/done/upto"]) <= 2
+            if batch_id % 10 == 9:
+                assert dict(reader.collect()) == {"all": batch_id - 3} | {f"k{b}": b for b in range(batch_id - 2)}
+        assert earlier <= {name for names in stored().values() for name in names}  # another run's files stay
+        assert dict(latest_per_key(read_changelog(spark, path), ["key"]).collect()) == {"all": batch_id} | {f"k{b}": b for b in range(batch_id + 1)}

@@ -28,7 +28,7 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str]:
 def account_balance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The balance job run as a stream to the end of the log; the stored balance table."""
     out, ckpt = _dirs(spark, "account_balance_stream")
-    jobs.run_balance_stream(topic_log_stream(spark, base_dir, "fund_transfers"), out, ckpt)
+    jobs.run_balance_stream(topic_log_stream(spark, base_dir, "fund_transfers"), out, ckpt, keep_updates=False)
     return jobs.balance_table(spark, out)
 
 

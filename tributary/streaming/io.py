@@ -4,7 +4,8 @@ A changelog sink stores each micro-batch's updates under ``batch_id=<id>``
 and then records the id in ``_commits``. A replayed micro-batch whose id is
 already committed is skipped, and an interrupted one is rewritten, so a
 restart neither loses nor repeats an update. Readers take, per key, the row
-of the latest committed batch.
+of the latest committed batch. A log that only describes a table can be folded
+into snapshots as it grows.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.tables import read_if_there
+from ..session import remove_path
 from ..sources.records import topic_path
 
 
@@ -33,31 +35,61 @@ def topic_stream(spark: SparkSession, base_dir: str, topic: str, schema, **kw) -
 
 
 class ChangelogSink:
-    """``foreachBatch`` target writing each micro-batch once, keyed by its batch id."""
+    """``foreachBatch`` target writing each micro-batch once, keyed by its batch id.
 
-    def __init__(self, path: str, transform=None):
+    With ``keys`` (of a table of which the log holds the updates), ``folded_after`` batches at most
+    follow the newest snapshot: then the log is folded into another. What the snapshot before it
+    covers is removed at that point, so readers that have planned their scan have the time between two
+    snapshots to finish. A run removes only what it wrote itself.
+    """
+
+    def __init__(self, path: str, transform=None, keys: list[str] | None = None, folded_after: int = 32):
         self.path = path.rstrip("/")
-        self.transform = transform
-        self._commits: set[int] | None = None
+        self.transform, self.keys, self.folded_after = transform, keys, folded_after
+        self._last: int | None = None  # the last committed batch, once read
+        self._waiting = 0  # committed batches that no snapshot covers
+        self._batches: list[int] = []  # of this run, not yet removed
+        self._snapshots: list[int] = []
 
     def is_empty(self, spark: SparkSession) -> bool:
         return _committed_ids(spark, self.path).isEmpty()
 
-    def _committed(self, spark: SparkSession, batch_id: int) -> bool:
-        """Whether this batch was committed; the stored markers are read once per run."""
-        if self._commits is None:
-            self._commits = {r["batch_id"] for r in _committed_ids(spark, self.path).collect()}
-        return batch_id in self._commits
+    def _resume(self, spark: SparkSession) -> None:
+        upto = _latest_snapshot(spark, self.path)
+        after = F.count_if(F.col("batch_id") > (-1 if upto is None else upto))
+        last, self._waiting = _committed_ids(spark, self.path).agg(F.max("batch_id"), after).first()
+        self._last = -1 if last is None else last
 
     def __call__(self, df: DataFrame, batch_id: int) -> None:
         spark = df.sparkSession
-        if self._committed(spark, batch_id):
+        if self._last is None:
+            self._resume(spark)
+        if batch_id <= self._last:
             return
         out = self.transform(df) if self.transform else df
         out.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
         spark.createDataFrame([(batch_id,)], "committed long").write.mode("overwrite") \
             .parquet(f"{self.path}/_commits/batch_id={batch_id}")
-        self._commits.add(batch_id)
+        self._last = batch_id
+        self._batches.append(batch_id)
+        self._waiting += 1
+        if self.keys and self._waiting >= self.folded_after:
+            self._fold(spark)
+
+    def _fold(self, spark: SparkSession) -> None:
+        before = _latest_snapshot(spark, self.path)
+        self._snapshots.append(compact_changelog(spark, self.path, self.keys))
+        self._waiting = 0
+        if before is None:
+            return
+        for batch_id in [b for b in self._batches if b <= before]:
+            remove_path(spark, f"{self.path}/_commits/batch_id={batch_id}")
+            remove_path(spark, f"{self.path}/batch_id={batch_id}")
+            self._batches.remove(batch_id)
+        for upto in [s for s in self._snapshots if s < before]:
+            remove_path(spark, f"{self.path}/_snapshots/done/upto={upto}")
+            remove_path(spark, f"{self.path}/_snapshots/rows/upto={upto}")
+            self._snapshots.remove(upto)
 
 
 def _committed_ids(spark: SparkSession, path: str) -> DataFrame:
@@ -69,11 +101,13 @@ def _latest_snapshot(spark: SparkSession, path: str) -> int | None:
     return marks.agg(F.max("upto").alias("m")).first()["m"]
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Every committed micro-batch's rows as written, with their ``batch_id`` (no snapshot)."""
+def read_batches(spark: SparkSession, path: str, after: int = -1) -> DataFrame:
+    """The rows of every stored and committed micro-batch ``after`` one, as written, with their ``batch_id`` (no snapshot)."""
     path = path.rstrip("/")
     rows = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
-    return rows.join(_committed_ids(spark, path), on="batch_id", how="left_semi")
+    # Both sides are filtered, as neither rows nor markers of earlier batches need be there any more.
+    later = F.col("batch_id") > after
+    return rows.where(later).join(_committed_ids(spark, path).where(later), on="batch_id", how="left_semi")
 
 
 def read_changelog(spark: SparkSession, path: str) -> DataFrame:
@@ -84,12 +118,11 @@ def read_changelog(spark: SparkSession, path: str) -> DataFrame:
     read; the batch folder filter prunes the rest before any file is opened.
     """
     path = path.rstrip("/")
-    committed = read_batches(spark, path)
     upto = _latest_snapshot(spark, path)
     if upto is None:
-        return committed
+        return read_batches(spark, path)
     snap = spark.read.parquet(f"{path}/_snapshots/rows/upto={upto}")
-    return snap.unionByName(committed.filter(F.col("batch_id") > upto))
+    return snap.unionByName(read_batches(spark, path, upto))
 
 
 def compact_changelog(spark: SparkSession, path: str, keys: list[str]) -> int | None:
@@ -97,7 +130,7 @@ def compact_changelog(spark: SparkSession, path: str, keys: list[str]) -> int |
 
     Returns the batch id the snapshot reaches. The snapshot is written first
     and marked done after, so a failure part-way leaves reads unchanged.
-    Batch folders stay in place; reads simply start from the snapshot.
+    It removes nothing; reads simply start from the snapshot.
     """
     path = path.rstrip("/")
     if _committed_ids(spark, path).isEmpty():

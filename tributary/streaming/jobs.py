@@ -30,9 +30,9 @@ FOLDED_VERSIONS = 8
 STATE_BUCKETS = 64
 
 
-def _changelog(updates: DataFrame, out: str, ckpt: str, transform=None):
-    """An update-mode query writing a changelog, with its checkpoint."""
-    return updates.writeStream.outputMode("update").foreachBatch(ChangelogSink(out, transform)), ckpt
+def _changelog(updates: DataFrame, out: str, ckpt: str, transform=None, keys: list[str] | None = None):
+    """An update-mode query writing a changelog, with its checkpoint. With ``keys`` the log is folded as it grows."""
+    return updates.writeStream.outputMode("update").foreachBatch(ChangelogSink(out, transform, keys)), ckpt
 
 
 def _appended(rows: DataFrame, out: str, ckpt: str):
@@ -40,15 +40,19 @@ def _appended(rows: DataFrame, out: str, ckpt: str):
     return rows.writeStream.outputMode("append").format("parquet").option("path", out), ckpt
 
 
-def _changelog_query(updates: DataFrame, out: str, ckpt: str, transform=None) -> None:
-    run_all_to_end([_changelog(updates, out, ckpt, transform)])
+def _table_query(updates: DataFrame, out: str, ckpt: str, key: str, transform=None) -> None:
+    """Keep a table of one row per key, stored as a changelog that is folded as it grows."""
+    run_all_to_end([_changelog(updates, out, ckpt, transform, [key])])
 
 
 # Balances ------------------------------------------------------------------------------------
 
 
-def run_balance_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
-    """Balances kept in state per key; rejects quarantined by a second query running alongside."""
+def run_balance_stream(records: DataFrame, out_dir: str, ckpt_dir: str, keep_updates: bool = True) -> None:
+    """Balances kept in state per key; rejects quarantined by a second query running alongside.
+
+    Every micro-batch's updates stay readable, unless ``keep_updates`` is false and only the table is wanted.
+    """
     rejects = _appended(balances.transfer_rejects(records),
                         f"{out_dir}/transfer_rejects", f"{ckpt_dir}/rejects")
     updates = balances.accepted_transfers(records).groupBy("key").agg(
@@ -60,7 +64,8 @@ def run_balance_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
     def render(df):
         return df.select("key", "count", "balance", instant_text_millis(F.greatest("max_ms", F.lit(0))).alias("time"))
 
-    run_all_to_end([rejects, _changelog(updates, f"{out_dir}/balance_changes", f"{ckpt_dir}/balances", render)])
+    run_all_to_end([rejects, _changelog(updates, f"{out_dir}/balance_changes", f"{ckpt_dir}/balances", render,
+                                         None if keep_updates else ["key"])])
 
 
 def balance_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -78,7 +83,7 @@ def balance_trigger_updates(spark: SparkSession, out_dir: str) -> DataFrame:
 def run_word_count_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
     """Word counts kept in state."""
     tokens = words.tokenize(records)
-    _changelog_query(words.word_counts(tokens), f"{out_dir}/word_count", ckpt_dir)
+    _table_query(words.word_counts(tokens), f"{out_dir}/word_count", ckpt_dir, "word")
 
 
 def word_count_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -91,7 +96,7 @@ def run_word_fold_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> Non
         return df.select("word", words.fold_text(F.col("word"), F.col("count")).alias("folded"))
 
     tokens = words.tokenize(records)
-    _changelog_query(words.word_counts(tokens), f"{out_dir}/word_fold", ckpt_dir, render)
+    _table_query(words.word_counts(tokens), f"{out_dir}/word_fold", ckpt_dir, "word", render)
 
 
 def word_fold_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -100,7 +105,7 @@ def word_fold_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def run_netmask_stream(records: DataFrame, out_dir: str, ckpt_dir: str) -> None:
     """Records per netmask kept in state."""
-    _changelog_query(network.netmask_counts(records), f"{out_dir}/netmask_count", ckpt_dir)
+    _table_query(network.netmask_counts(records), f"{out_dir}/netmask_count", ckpt_dir, "netmask")
 
 
 def netmask_table(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -122,7 +127,7 @@ def run_preference_stream(records: DataFrame, out_dir: str, ckpt_dir: str, bucke
     votes = _appended(distinct_records(kept), f"{out_dir}/user_votes", f"{ckpt_dir}/user_votes")
     rejected = s.filter(F.col("reason").isNotNull()).select("partition", "offset", "value", "reason")
     rejects = _appended(distinct_records(rejected), f"{out_dir}/color_vote_rejects", f"{ckpt_dir}/rejects")
-    log = ChangelogSink(f"{out_dir}/color_count")
+    log = ChangelogSink(f"{out_dir}/color_count", keys=["colour"])
     users = PartedTable(records.sparkSession, f"{ckpt_dir}/users", "user string, vote struct<offset:bigint,partition:int,colour:string>")
 
     def write(batch: DataFrame, batch_id: int) -> None:
